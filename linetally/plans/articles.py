@@ -51,13 +51,18 @@ def ranked_lines(lines: DataFrame) -> DataFrame:
     return lines.select(cols["user_count"].alias("user_count"), cols["payload"].alias("payload"))
 
 
-def top_articles(lines: DataFrame, n: int = TOP_ARTICLES_N) -> DataFrame:
-    """``(user_count, payload, pos)``: lines with fewer than ``n`` lines strictly larger, largest first.
+def top_ranked(rows: DataFrame, n: int = TOP_ARTICLES_N) -> DataFrame:
+    """``(user_count, payload, pos)``: rows with fewer than ``n`` rows of strictly larger user_count.
 
     pos orders by user_count descending, then payload by its UTF-8 bytes.
     """
-    kept = top_n_with_ties(ranked_lines(lines), "user_count", n).select("user_count", "payload")
-    return with_position(kept, [F.col("user_count").desc(), F.col("payload").asc()])
+    kept = top_n_with_ties(rows.select("user_count", "payload"), "user_count", n)
+    return with_position(kept.select("user_count", "payload"), [F.col("user_count").desc(), F.col("payload").asc()])
+
+
+def top_articles(lines: DataFrame, n: int = TOP_ARTICLES_N) -> DataFrame:
+    """``(user_count, payload, pos)``: audience lines with fewer than ``n`` lines strictly larger, largest first."""
+    return top_ranked(ranked_lines(lines), n)
 
 
 def write_top_articles(lines: DataFrame, output: str, n: int = TOP_ARTICLES_N) -> DataFrame:

@@ -255,4 +255,6 @@ CLUSTER_COSTS_BY_ACCOUNT_SQL = (
     f"SELECT account, count(*) AS n, CAST(1 AS BIGINT) AS n_files FROM ({_GOOD}) GROUP BY account"
 )
 
+GOOD_RECORDS_SQL = f"SELECT source_file, byte_offset, account, cost FROM ({_GOOD})"
+
 SUM_BY_KEY_SQL = f"SELECT account, sum(cost) AS total FROM ({_GOOD}) GROUP BY account"

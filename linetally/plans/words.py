@@ -203,3 +203,7 @@ TEXT_LINE_REPLAYS_SQL = (
 )
 
 SORT_WORDS_SQL = f"SELECT word, row_number() OVER (ORDER BY word) AS pos FROM ({WORD_COUNT_SQL})"
+
+DISTINCT_LINES_SQL = (
+    "SELECT DISTINCT ON (source_file, byte_offset) source_file, byte_offset, line, file_time FROM text_lines"
+)
