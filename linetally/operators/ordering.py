@@ -7,10 +7,11 @@ whole input:
     Gives each row its 1-based position in a total order without a global
     ``row_number()`` window (which would pull every row into one task). The
     rows are range-partitioned and sorted by ``orderBy``; each task tags its
-    rows with the partition id and a per-partition row index; the row counts
-    per partition (one small row per partition) are turned into starting
-    offsets and broadcast back. Positions are exact and the output keeps the
-    sorted partitioning, so writing it produces globally ordered part files.
+    rows with the partition id and a per-partition row index, and the tagged
+    rows are checkpointed once; the row counts per partition (one small row
+    per partition) are turned into starting offsets and broadcast back.
+    Positions are exact and the output keeps the sorted partitioning, so
+    writing it produces globally ordered part files.
 
 ``top_n_with_ties``
     Keeps the rows whose rank -- 1 plus the number of rows strictly ahead in
@@ -32,6 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linetally.functions.columns import ColumnOrName, as_column
+from linetally.session import checkpoint_root
 
 # Largest number of rows a rank table may have and still be broadcast. The rank
 # table of a global top-N holds at most ``n`` rows, so ``n`` is its size bound.
@@ -55,15 +57,20 @@ def sort_by_metric_desc(df: DataFrame, metric: str, *tiebreak: ColumnOrName) ->
 def with_position(df: DataFrame, order: Sequence[ColumnOrName], pos: str = "pos") -> DataFrame:
     """``df`` in the given total order with a 1-based ``pos`` column.
 
-    Rows equal in every ordering column take their positions in any order; list
-    every output column in ``order`` when positions must be reproducible.
+    The sorted, tagged rows are saved once with a reliable ``checkpoint`` in the
+    session's checkpoint folder, and both the per-partition counts and the
+    positioned rows read that one copy. (Two separate evaluations of the sort
+    could sample different range boundaries and disagree on partition sizes.)
+    Rows equal in every ordering column take their positions in any order;
+    list every output column in ``order`` when positions must be reproducible.
     """
+    checkpoint_root(df.sparkSession)
     columns = df.columns
     tagged = df.orderBy(*_orderings(order)).select(
         *columns,
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_row"),
-    )
+    ).checkpoint(eager=True)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
