@@ -37,6 +37,7 @@ from linetally.operators.records import (
     scan_key_amounts,
     strict_costs,
     valid_costs,
+    with_members,
 )
 from linetally.operators.sketches import approx_distinct, approx_distinct_by, approx_quantiles_by, heavy_hitters
 from linetally.operators.tokenize import tokenize_with_position, tokenize_words, word_count, word_file_frequency
@@ -77,6 +78,7 @@ __all__ = [
     "top_n_with_ties",
     "valid_costs",
     "value_summary",
+    "with_members",
     "with_position",
     "word_count",
     "word_file_frequency",

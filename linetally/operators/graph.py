@@ -9,12 +9,16 @@ its items. Instead labels propagate over the bipartite item-member edge list:
    partial aggregation, so a member on a large share of lines is combined per
    map task);
 3. each item takes the smallest label among its members and its own;
-4. repeat until no label changes.
+4. each item then also takes the label of its label (pointer jumping: a label
+   is always an item of the same component, so this only shortcuts chains);
+5. repeat until no label changes.
 
 Members seen with only one item link nothing and are dropped up front. Each
 round's labels are checkpointed to the session's checkpoint folder, which cuts
 the lineage so rounds neither grow the plan nor recompute earlier rounds after
-a lost executor. The number of rounds is bounded by the graph's diameter.
+a lost executor. Pointer jumping halves label chains each round, so the number
+of rounds grows with the logarithm of the component diameter. Joins on a hot
+label (a giant component) are split by AQE's skew-join handling.
 """
 
 from __future__ import annotations
@@ -37,8 +41,7 @@ def connected_components(
     ``edges`` holds (item, member) pairs; ``items`` optionally adds items that
     have no edges, which become their own component.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(edges.sparkSession)
     pairs = edges.select(item, member).where(F.col(item).isNotNull() & F.col(member).isNotNull()).distinct()
     linking = pairs.groupBy(member).agg(F.count(F.lit(1)).alias("_items")).where(F.col("_items") >= 2).select(member)
     links = pairs.join(linking, member, "left_semi").checkpoint(eager=True)
@@ -46,18 +49,24 @@ def connected_components(
     all_items = pairs.select(item)
     if items is not None:
         all_items = all_items.unionByName(items.select(item).where(F.col(item).isNotNull()))
-    labels = all_items.select(item).distinct().select(item, F.col(item).alias("label")).checkpoint(eager=True)
+    labels = all_items.distinct().select(item, F.col(item).alias("label")).checkpoint(eager=True)
 
     for _ in range(max_rounds):
         member_labels = links.join(labels, item).groupBy(member).agg(F.min("label").alias("_m"))
         offered = links.join(member_labels, member).groupBy(item).agg(F.min("_m").alias("_offer"))
-        updated = labels.join(offered, item, "left").select(
+        propagated = labels.join(offered, item, "left").select(
             item,
+            F.col("label").alias("_prev"),
             F.least(F.col("label"), F.coalesce(F.col("_offer"), F.col("label"))).alias("label"),
-            (F.col("_offer") < F.col("label")).alias("_changed"),
+        )
+        parents = propagated.select(F.col(item).alias("_parent"), F.col("label").alias("_grand"))
+        jumped = propagated.join(parents, propagated["label"] == parents["_parent"], "left").select(
+            item,
+            "_prev",
+            F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label"))).alias("label"),
         ).checkpoint(eager=True)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.select(item, "label")
+        changed = jumped.where(F.col("label") < F.col("_prev")).limit(1).count()
+        labels = jumped.select(item, "label")
         if changed == 0:
             break
     return labels.select(item, F.col("label").alias("component"))

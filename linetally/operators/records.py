@@ -24,31 +24,38 @@ from linetally.functions import (
     java_double,
     java_trim,
     redelimit,
-    tail_fields,
 )
 
 MISSING_COST = "missing cost"
 BAD_COST = "bad cost"
 
 
-def cost_columns(line: str = "line") -> dict[str, Column]:
-    """Expressions for ``account``, ``cost`` and ``reason`` (null for a good record) of a cost line."""
-    f = fields(line, TAB)
-    n_fields = F.size(f)
-    account = java_trim(F.get(f, 0))
-    cost = java_double(java_trim(F.get(f, 1)))
-    reason = (
-        F.when(F.col(line).isNull() | (n_fields < 2), F.lit(MISSING_COST))
-        .when(cost.isNull(), F.lit(BAD_COST))
+def _split_costs(lines: DataFrame, line: str, keep: tuple[str, ...]) -> DataFrame:
+    """``(*keep, line, _n, account, _cost_text)``: each line split once, its first two fields Java-trimmed.
+
+    The split sits in its own projection so it runs once per line; Catalyst
+    does not merge projections when that would repeat a non-trivial expression.
+    """
+    split = lines.select(*keep, line, fields(line, TAB).alias("_f"))
+    return split.select(
+        *keep,
+        line,
+        F.size("_f").alias("_n"),
+        java_trim(F.get(F.col("_f"), 0)).alias("account"),
+        java_trim(F.get(F.col("_f"), 1)).alias("_cost_text"),
     )
-    return {"account": account, "cost": cost, "reason": reason}
 
 
 def parse_cost_lines(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ("source_file", "byte_offset")) -> DataFrame:
     """Every line with ``account``, ``cost`` and ``reason`` (null when the line is a valid record)."""
-    cols = cost_columns(line)
-    base = [F.col(c) for c in keep if c in lines.columns]
-    return lines.select(*base, F.col(line), cols["account"].alias("account"), cols["cost"].alias("cost"), cols["reason"].alias("reason"))
+    kept = tuple(c for c in keep if c in lines.columns)
+    split = _split_costs(lines, line, kept)
+    typed = split.select(*kept, line, "_n", "account", java_double("_cost_text").alias("cost"))
+    reason = (
+        F.when(F.col(line).isNull() | (F.col("_n") < 2), F.lit(MISSING_COST))
+        .when(F.col("cost").isNull(), F.lit(BAD_COST))
+    )
+    return typed.select(*kept, line, "account", "cost", reason.alias("reason"))
 
 
 def valid_costs(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -83,21 +90,26 @@ def scan_key_amounts(lines: DataFrame, line: str = "line") -> DataFrame:
 
 
 def audience_columns(line: str = "line") -> dict[str, Column]:
-    """Expressions over an audience line: ``article_id``, ``members``, ``user_count`` and ``payload``."""
+    """Expressions over an audience line that need no split: ``article_id``, ``user_count``, ``payload``."""
     n_fields = field_count(line, TAB)
     return {
         "article_id": first_field(line, TAB),
-        "members": tail_fields(line, TAB),
         "user_count": F.greatest(n_fields - F.lit(1), F.lit(0)).cast("long"),
         "payload": redelimit(line, TAB, ","),
     }
 
 
+def with_members(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = (), with_line: bool = False) -> DataFrame:
+    """``(*keep, article_id, members[, line])``: members are the fields after the first, split once per line."""
+    kept = [c for c in keep if c in lines.columns]
+    extra = [line] if with_line else []
+    split = lines.select(*kept, first_field(line, TAB).alias("article_id"), fields(line, TAB).alias("_f"), *extra)
+    return split.select(*kept, "article_id", F.slice("_f", 2, F.size("_f")).alias("members"), *extra)
+
+
 def scan_id_lists(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ("source_file", "byte_offset")) -> DataFrame:
     """Ragged ``id<TAB>member...`` lines as ``(*keep, article_id, members, line)``."""
-    cols = audience_columns(line)
-    base = [F.col(c) for c in keep if c in lines.columns]
-    return lines.select(*base, cols["article_id"].alias("article_id"), cols["members"].alias("members"), F.col(line))
+    return with_members(lines, line, keep, with_line=True)
 
 
 def list_size(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ("source_file", "byte_offset")) -> DataFrame:
@@ -117,20 +129,15 @@ def article_user_pairs(lines: DataFrame, line: str = "line", keep: tuple[str, ..
 
     Empty fields and repeats are kept; ``member_pos`` is 1-based.
     """
-    cols = audience_columns(line)
-    base = [F.col(c) for c in keep if c in lines.columns]
-    staged = lines.select(*base, cols["article_id"].alias("article_id"), cols["members"].alias("_members"))
-    return staged.select(
-        *[F.col(c) for c in keep if c in lines.columns],
-        "article_id",
-        F.posexplode("_members").alias("_pos", "user_id"),
-    ).select(*[c for c in keep if c in lines.columns], "article_id", (F.col("_pos") + 1).cast("long").alias("member_pos"), "user_id")
+    kept = [c for c in keep if c in lines.columns]
+    staged = with_members(lines, line, tuple(kept))
+    exploded = staged.select(*kept, "article_id", F.posexplode("members").alias("_pos", "user_id"))
+    return exploded.select(*kept, "article_id", (F.col("_pos") + 1).cast("long").alias("member_pos"), "user_id")
 
 
 def article_users(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """``(*keep, article_id, user_id)`` for every non-empty user field; lines without fields are left out."""
-    cols = audience_columns(line)
-    base = [F.col(c) for c in keep if c in lines.columns]
-    staged = lines.select(*base, cols["article_id"].alias("article_id"), cols["members"].alias("_members"))
-    exploded = staged.where(F.col("article_id").isNotNull()).select(*base, "article_id", F.explode("_members").alias("user_id"))
+    kept = [c for c in keep if c in lines.columns]
+    staged = with_members(lines, line, tuple(kept)).where(F.col("article_id").isNotNull())
+    exploded = staged.select(*kept, "article_id", F.explode("members").alias("user_id"))
     return exploded.where(F.col("user_id") != F.lit(""))

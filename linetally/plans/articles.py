@@ -30,7 +30,7 @@ from linetally.operators import (
     top_n_with_ties,
     with_position,
 )
-from linetally.operators.records import audience_columns
+from linetally.operators.records import audience_columns, with_members
 from linetally.plans.common import ARTICLE_USER_LINES, AUDIENCE_FIELDS_SQL, table
 from linetally.session import work_dir
 from linetally.sinks import read_text_lines, sink_overwrite, tab_line
@@ -79,10 +79,8 @@ def top_articles_files(spark: SparkSession, input_path: str, output_path: str, n
 
 def user_line_counts(lines: DataFrame) -> DataFrame:
     """``(user_id, lines, articles)``: rows listing each user (once per row) and its distinct articles."""
-    cols = audience_columns("line")
-    per_row = lines.select(
-        cols["article_id"].alias("article_id"),
-        F.array_distinct(F.filter(cols["members"], lambda u: u != F.lit(""))).alias("_users"),
+    per_row = with_members(lines).select(
+        "article_id", F.array_distinct(F.filter("members", lambda u: u != F.lit(""))).alias("_users")
     )
     exploded = per_row.select("article_id", F.explode("_users").alias("user_id"))
     return exploded.groupBy("user_id").agg(
@@ -177,12 +175,8 @@ def article_user_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_users_per_article(spark: SparkSession, folder: str) -> DataFrame:
     """``(article_id, users)``: an estimate of each article's distinct users (0 when it has none)."""
-    cols = audience_columns("line")
-    lines = _lines(spark, folder)
-    per_line = lines.select(cols["article_id"].alias("article_id"), cols["members"].alias("_m")).where(
-        F.col("article_id").isNotNull()
-    )
-    users = per_line.select("article_id", F.explode_outer(F.filter("_m", lambda u: u != F.lit(""))).alias("user_id"))
+    per_line = with_members(_lines(spark, folder)).where(F.col("article_id").isNotNull())
+    users = per_line.select("article_id", F.explode_outer(F.filter("members", lambda u: u != F.lit(""))).alias("user_id"))
     return approx_distinct_by(users, "article_id", "user_id", "users")
 
 
