@@ -33,7 +33,7 @@ from linetally.operators import (
 from linetally.operators.records import audience_columns, with_members
 from linetally.plans.common import ARTICLE_USER_LINES, AUDIENCE_FIELDS_SQL, table
 from linetally.session import work_dir
-from linetally.sinks import read_text_lines, sink_overwrite, tab_line
+from linetally.sinks import check_output_path, read_text_lines, sink_overwrite, tab_line
 from linetally.sources import scan_text_lines
 
 TOP_ARTICLES_N = 100
@@ -67,6 +67,7 @@ def top_articles(lines: DataFrame, n: int = TOP_ARTICLES_N) -> DataFrame:
 
 def write_top_articles(lines: DataFrame, output: str, n: int = TOP_ARTICLES_N) -> DataFrame:
     """Write the top lines as ``user_count<TAB>payload`` text in rank order; returns them with positions."""
+    check_output_path(lines, output)
     top = top_articles(lines, n)
     sink_overwrite(top.select(tab_line("user_count", "payload").alias("line")), output)
     return top

@@ -33,7 +33,7 @@ from linetally.operators import (
 )
 from linetally.plans.common import COST_LINES, COST_RECORDS_SQL, table
 from linetally.session import work_dir
-from linetally.sinks import read_text_lines, sink_key_clustered, sink_overwrite, tab_line
+from linetally.sinks import check_output_path, read_text_lines, sink_key_clustered, sink_overwrite, tab_line
 from linetally.sources import scan_text_lines
 
 LOWEST_COSTS_K = 3
@@ -51,6 +51,7 @@ def secondary_sort(records: DataFrame) -> DataFrame:
 
 def write_sorted_costs(records: DataFrame, output: str) -> DataFrame:
     """Write ``account<TAB>cost`` lines in sorted order, replacing ``output``; returns the sorted rows."""
+    check_output_path(records, output)
     ordered = secondary_sort(records)
     sink_overwrite(ordered.select(tab_line("account", "cost").alias("line")), output)
     return ordered
@@ -68,6 +69,8 @@ def secondary_sort_files(spark: SparkSession, input_path: str, output_path: str)
 
 def sort_with_quarantine(lines: DataFrame, output: str, quarantine: str) -> DataFrame:
     """Write bad lines with their reason to the ``quarantine`` table and good records sorted to ``output``."""
+    check_output_path(lines, output)
+    check_output_path(lines, quarantine)
     bad = bad_cost_lines(lines)
     bad.write.mode("overwrite").parquet(quarantine)
     return write_sorted_costs(valid_costs(lines), output)

@@ -30,7 +30,7 @@ from linetally.operators import (
 )
 from linetally.plans.common import TEXT_LINES, TOKENS_SQL, table
 from linetally.session import work_dir
-from linetally.sinks import sink_overwrite, tab_line
+from linetally.sinks import check_output_path, sink_overwrite, tab_line
 from linetally.sources import scan_text_lines
 
 # ---------------------------------------------------------------------------
@@ -48,6 +48,7 @@ def write_word_counts(lines: DataFrame, output: str) -> DataFrame:
     Returns the counts with their positions. The output folder is replaced; one
     that holds an input file is refused before anything is written.
     """
+    check_output_path(lines, output)
     counted = count_words_sorted(lines)
     sink_overwrite(counted.select(tab_line("word", "n").alias("line")), output)
     return counted
@@ -63,6 +64,14 @@ def ranked_word_frequencies(lines: DataFrame) -> DataFrame:
     return with_position(word_count(lines), [F.col("n").desc(), F.col("word").asc()])
 
 
+def write_ranked_word_frequencies(lines: DataFrame, output: str) -> DataFrame:
+    """Write ``word<TAB>n`` lines from most to least frequent; returns the ranking with positions."""
+    check_output_path(lines, output)
+    ranked = ranked_word_frequencies(lines)
+    sink_overwrite(ranked.select(tab_line("word", "n").alias("line")), output)
+    return ranked
+
+
 def daily_word_counts(lines: DataFrame) -> DataFrame:
     """``(day, word, n)``: token counts per UTC calendar day of ``file_time``."""
     dated = lines.select(utc_day("file_time").alias("day"), "line")
@@ -137,9 +146,7 @@ def daily_top_words_with_ties(spark: SparkSession, folder: str, n: int = 10) ->
 
 def word_frequency_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """``(word, n, pos)``: all words by falling frequency, written as ``word<TAB>n`` lines in that order."""
-    ranked = ranked_word_frequencies(table(spark, folder, TEXT_LINES))
-    sink_overwrite(ranked.select(tab_line("word", "n").alias("line")), work_dir(spark, "word-ranking"))
-    return ranked
+    return write_ranked_word_frequencies(table(spark, folder, TEXT_LINES), work_dir(spark, "word-ranking"))
 
 
 def text_line_replays(spark: SparkSession, folder: str) -> DataFrame:
