@@ -100,8 +100,10 @@ def start_windowed_word_count(
     """Hourly ``(window_start, window_end, word, n)`` over file time, each hour emitted once when closed.
 
     The watermark trails the largest file time seen by ``lateness``; an hour is
-    written when the watermark passes its end, and rows that arrive after their
-    hour was closed are dropped by Spark's state management.
+    written once, when the watermark passes its end, and is never rewritten.
+    Spark drops a row whose hour ended before the watermark of the previous
+    batch; a row between that and the current watermark still counts, in an
+    hour written in the same batch.
     """
     windows = AppendTable(lines.sparkSession, f"{state}/windows")
     tokens = lines.withWatermark("file_time", lateness).select(
