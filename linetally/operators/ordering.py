@@ -16,10 +16,11 @@ whole input:
 ``top_n_with_ties``
     Keeps the rows whose rank -- 1 plus the number of rows strictly ahead in
     the same group -- is at most ``n``, so a tie at the cut-off is kept whole.
-    Without groups, the cut-off value is found by a per-partition top-``n``
-    (``TakeOrderedAndProject``), applied as a scalar filter, and the ranks are
-    computed over the at most ``n`` distinct kept values; a huge tie at the
-    cut-off is thus never sorted in one task. With groups, a ``rank()`` filter
+    Without groups, rows are first counted per distinct value (combined
+    map-side, so a huge tie is one row), the ``n`` best distinct values are
+    taken with a per-partition top-``n`` (``TakeOrderedAndProject``), ranked,
+    and joined back to the rows as a broadcast table of at most ``n`` rows;
+    no task ever sorts the rows themselves. With groups, a ``rank()`` filter
     lets Spark trim every map partition to the top ``n`` of each group before
     the shuffle (``WindowGroupLimit``), so even a group holding a third of all
     rows reaches its reducer already cut down.
@@ -109,20 +110,20 @@ def top_n_with_ties(
 
 def _global_top(df: DataFrame, metric: str, n: int, descending: bool, rank_col: str, weight: str | None) -> DataFrame:
     order = _metric_order(metric, descending)
-    edge = F.min if descending else F.max
-    cutoff = df.select(metric).orderBy(order).limit(n).agg(edge(metric).alias("_cutoff")).scalar()
-    kept = df.where(F.col(metric) >= cutoff) if descending else df.where(F.col(metric) <= cutoff)
     w = F.col(weight) if weight else F.lit(1)
-    # Every distinct kept value occurs among the top n rows, so there are at most n of them.
-    per_value = kept.groupBy(metric).agg(F.sum(w).alias("_w"))
+    # Rows per distinct value, combined map-side: a tie of any size is one row here.
+    per_value = df.groupBy(metric).agg(F.sum(w).alias("_w"))
+    # A value of rank <= n is among the n best distinct values (each counts at least
+    # once), so a per-partition top-n over the distinct values finds them all.
+    best = per_value.orderBy(order).limit(n)
     ahead = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = per_value.select(
+    ranks = best.select(
         metric,
         (F.lit(1) + F.coalesce(F.sum("_w").over(ahead), F.lit(0))).cast("long").alias(rank_col),
     ).where(F.col(rank_col) <= n)
     if n <= BROADCAST_ROW_LIMIT:
         ranks = F.broadcast(ranks)
-    return kept.join(ranks, metric)
+    return df.join(ranks, metric)
 
 
 def _grouped_top(df: DataFrame, metric: str, n: int, by: list[str], descending: bool, rank_col: str, weight: str | None) -> DataFrame:

@@ -62,9 +62,17 @@ def sort_cost_lines(lines: DataFrame, output: str) -> DataFrame:
     return write_sorted_costs(strict_costs(lines, keep=()), output)
 
 
-def secondary_sort_files(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """The file-to-file job: cost text files in, sorted ``account<TAB>cost`` text out."""
-    return sort_cost_lines(scan_text_lines(spark, input_path), output_path)
+def secondary_sort_files(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """The file-to-file job: cost text files in, ``account<TAB>cost`` text out, ordered by account, then cost.
+
+    Records are range-sorted and written straight from the sort, so even an
+    account holding a large share of the rows is split over several tasks; a
+    bad line fails the job before any part file is committed.
+    """
+    lines = scan_text_lines(spark, input_path)
+    check_output_path(lines, output_path)
+    ordered = strict_costs(lines, keep=()).orderBy(F.col("account").asc(), F.col("cost").asc())
+    sink_overwrite(ordered.select(tab_line("account", "cost").alias("line")), output_path)
 
 
 def sort_with_quarantine(lines: DataFrame, output: str, quarantine: str) -> DataFrame:

@@ -54,9 +54,16 @@ def write_word_counts(lines: DataFrame, output: str) -> DataFrame:
     return counted
 
 
-def word_count_files(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """The file-to-file word count: text files in, ``word<TAB>n`` text files out."""
-    return write_word_counts(scan_text_lines(spark, input_path), output_path)
+def word_count_files(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """The file-to-file word count: text files in, ``word<TAB>n`` text files out, in byte order of the word.
+
+    The counts are range-sorted and written straight from the sort; part files
+    read in name order are globally ordered.
+    """
+    lines = scan_text_lines(spark, input_path)
+    check_output_path(lines, output_path)
+    counts = word_count(lines).orderBy(F.col("word").asc())
+    sink_overwrite(counts.select(tab_line("word", "n").alias("line")), output_path)
 
 
 def ranked_word_frequencies(lines: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def spread(df: DataFrame) -> DataFrame:
     through unchanged. Column pruning and filters still reach the scan.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df._jdf.rdd().getNumPartitions() < slots:
+    if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
     return df
 

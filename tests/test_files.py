@@ -84,10 +84,9 @@ def test_word_count_file_to_file(spark, scratch):
     with open(os.path.join(src, "part.txt"), "w", encoding="utf-8") as fh:
         fh.write("b a  a\nB\n\n   \nzé a\n")
     out = os.path.join(scratch, "counts")
-    result = word_count_files(spark, src, out)
+    word_count_files(spark, src, out)
     lines = read_parts(out)
     assert lines == ["\t2", "B\t1", "a\t3", "b\t1", "zé\t1"]
-    assert [r.pos for r in result.orderBy("pos").collect()] == [1, 2, 3, 4, 5]
     with pytest.raises(OutputOverlapsInput):
         word_count_files(spark, src, src)
     assert os.path.exists(os.path.join(src, "part.txt"))
