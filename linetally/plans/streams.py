@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 
 from linetally.operators import word_count
 from linetally.plans.common import ARTICLE_USER_LINES, COST_LINES, KV_LOOKUPS, KV_STORE, KV_UPDATES, TEXT_LINES, table
-from linetally.plans.words import merge_word_totals
 from linetally.session import work_dir
 from linetally.streaming import jobs
-from linetally.streaming.tables import VersionedTable
+from linetally.streaming.tables import AdditiveTable
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -98,17 +97,14 @@ def incremental_text_load(spark: SparkSession, folder: str) -> DataFrame:
 MERGE_CUT = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
 
 
-def merge_into_totals(totals: VersionedTable, lines: DataFrame, version: int) -> DataFrame:
-    """Count ``lines`` and merge the counts into the newest totals as ``version``; returns that version."""
-    counts = word_count(lines)
-    current = totals.read()
-    totals.write(counts if current is None else merge_word_totals(current, counts), version)
-    return totals.read(version)
-
-
 def word_totals_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """``(word, n)``: totals built from lines before the cut, then the later lines' counts merged in."""
+    """``(word, n)``: totals built from lines before the cut, then the later lines' counts merged in.
+
+    The totals table keeps additive deltas: merging the new lines' counts
+    writes only those counts, never the existing totals; reading sums per word.
+    """
     lines = table(spark, folder, TEXT_LINES)
-    totals = VersionedTable(spark, work_dir(spark, "word-totals"), jobs.WORD_COUNT_SCHEMA)
-    merge_into_totals(totals, lines.where(F.col("file_time") < F.lit(MERGE_CUT)), 0)
-    return merge_into_totals(totals, lines.where(F.col("file_time") >= F.lit(MERGE_CUT)), 1)
+    totals = AdditiveTable(spark, work_dir(spark, "word-totals"), ("word",), ("n",))
+    totals.add(word_count(lines.where(F.col("file_time") < F.lit(MERGE_CUT))), 0)
+    totals.add(word_count(lines.where(F.col("file_time") >= F.lit(MERGE_CUT))), 1)
+    return totals.read()

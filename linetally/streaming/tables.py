@@ -17,6 +17,10 @@ same batch id and the same rows. The tables here make that rerun harmless:
     each written with mode ``overwrite``, so a rerun replaces its own folder and
     never adds rows twice. Used for row-level outputs: typed records, lookups
     answers, quarantined lines.
+
+``AdditiveTable``
+    Running totals kept as appended deltas: merging new counts writes only the
+    new counts (one ``AppendTable`` batch), and reading sums the deltas per key.
 """
 
 from __future__ import annotations
@@ -96,3 +100,22 @@ class AppendTable:
         if before_batch is not None:
             rows = rows.where(F.col(_BATCH_COLUMN) < F.lit(before_batch))
         return rows.drop(_BATCH_COLUMN)
+
+
+class AdditiveTable:
+    """Additive totals per key, stored as deltas and summed on read."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: tuple[str, ...], values: tuple[str, ...]):
+        self.deltas = AppendTable(spark, path)
+        self.keys = keys
+        self.values = values
+
+    def add(self, counts: DataFrame, batch_id: int) -> None:
+        """Merge ``counts`` into the totals as delta ``batch_id``; rewriting the same id replaces it."""
+        self.deltas.write_batch(counts.select(*self.keys, *self.values), batch_id)
+
+    def read(self) -> DataFrame | None:
+        rows = self.deltas.read()
+        if rows is None:
+            return None
+        return rows.groupBy(*self.keys).agg(*[F.sum(v).alias(v) for v in self.values])
