@@ -46,18 +46,18 @@ def connected_components(
     linking = pairs.groupBy(member).agg(F.count(F.lit(1)).alias("_items")).where(F.col("_items") >= 2).select(member)
     links = pairs.join(linking, member, "left_semi").checkpoint(eager=True)
 
-    all_items = pairs.select(item)
-    if items is not None:
-        all_items = all_items.unionByName(items.select(item).where(F.col(item).isNotNull()))
-    labels = all_items.distinct().select(item, F.col(item).alias("label")).checkpoint(eager=True)
+    # First round straight from the links: each member's smallest item, then each
+    # item's smallest offer (never above its own id, since it offers itself).
+    first = links.groupBy(member).agg(F.min(item).alias("_m"))
+    labels = links.join(first, member).groupBy(item).agg(F.min("_m").alias("label"))
 
     for _ in range(max_rounds):
         member_labels = links.join(labels, item).groupBy(member).agg(F.min("label").alias("_m"))
         offered = links.join(member_labels, member).groupBy(item).agg(F.min("_m").alias("_offer"))
-        propagated = labels.join(offered, item, "left").select(
+        propagated = labels.join(offered, item).select(
             item,
             F.col("label").alias("_prev"),
-            F.least(F.col("label"), F.coalesce(F.col("_offer"), F.col("label"))).alias("label"),
+            F.least(F.col("label"), F.col("_offer")).alias("label"),
         )
         parents = propagated.select(F.col(item).alias("_parent"), F.col("label").alias("_grand"))
         jumped = propagated.join(parents, propagated["label"] == parents["_parent"], "left").select(
@@ -69,4 +69,11 @@ def connected_components(
         labels = jumped.select(item, "label")
         if changed == 0:
             break
-    return labels.select(item, F.col("label").alias("component"))
+
+    all_items = pairs.select(item)
+    if items is not None:
+        all_items = all_items.unionByName(items.select(item).where(F.col(item).isNotNull()))
+    # Items without a linking member are their own component.
+    return all_items.distinct().join(labels, item, "left").select(
+        item, F.coalesce(F.col("label"), F.col(item)).alias("component")
+    )
