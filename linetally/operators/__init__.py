@@ -2,6 +2,7 @@
 
 from linetally.operators.aggregate import (
     count_and_total,
+    expand_counts,
     group_sorted_values,
     lower_median,
     sum_by_key,
@@ -55,6 +56,7 @@ __all__ = [
     "count_and_total",
     "distinct_lines",
     "distinct_writes",
+    "expand_counts",
     "group_sorted_values",
     "heavy_hitters",
     "kv_get",

@@ -66,3 +66,26 @@ def lower_median(df: DataFrame, key: str, value: str, median: str = "median") ->
     target = F.floor((F.col("n") + F.lit(1)) / F.lit(2))
     hit = running.where((F.col("_before") < target) & (F.col("_upto") >= target))
     return hit.select(key, F.col("n").cast("long").alias("n"), F.col(value).alias(median))
+
+
+# Largest number of rows one generated array may hold when expanding counts.
+EXPAND_CHUNK = 10_000
+
+
+def expand_counts(df: DataFrame, count: str) -> DataFrame:
+    """One row per unit of ``count`` for each row of ``df`` (``count`` dropped).
+
+    Rows are expanded in chunks of at most ``EXPAND_CHUNK`` copies, and the
+    chunk descriptors are spread round-robin before the final expansion, so a
+    row standing for a billion equal records never builds one large array or
+    lands on one task.
+    """
+    columns = [c for c in df.columns if c != count]
+    chunks = df.select(
+        *columns,
+        F.col(count).cast("long").alias("_c"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col(count) - 1) / F.lit(EXPAND_CHUNK)).cast("long"))).alias("_k"),
+    )
+    sized = chunks.select(*columns, F.least(F.lit(EXPAND_CHUNK).cast("long"), F.col("_c") - F.col("_k") * F.lit(EXPAND_CHUNK)).alias("_n"))
+    spread_out = sized.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    return spread_out.select(*columns, F.explode(F.array_repeat(F.lit(True), F.col("_n").cast("int"))).alias("_copy")).drop("_copy")

@@ -22,6 +22,7 @@ from linetally.operators import (
     bad_cost_lines,
     count_and_total,
     distinct_lines,
+    expand_counts,
     group_sorted_values,
     lower_median,
     strict_costs,
@@ -95,8 +96,7 @@ def lowest_costs(records: DataFrame, k: int = LOWEST_COSTS_K) -> DataFrame:
         F.min("cost").alias("cost"), F.count(F.lit(1)).alias("_w")
     )
     ranked = top_n_with_ties(distinct_costs, "cost", k, by=("account",), descending=False, weight="_w")
-    copies = F.explode(F.array_repeat(F.lit(1), F.col("_w").cast("int")))
-    return ranked.select("account", "cost", "rank", copies.alias("_copy")).drop("_copy")
+    return expand_counts(ranked.select("account", "cost", "rank", "_w"), "_w")
 
 
 def top_accounts_by_total(records: DataFrame, n: int = TOP_ACCOUNTS_N) -> DataFrame:

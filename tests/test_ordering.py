@@ -99,3 +99,11 @@ def test_lowest_costs_keep_ties_and_records(spark):
     assert got == sorted([("a", 1.0, 1), ("a", 1.0, 1), ("a", 2.0, 3), ("a", 2.0, 3), ("b", -0.0, 1), ("b", 0.0, 1), ("b", 5.0, 3)])
     signs = sorted(str(r.cost) for r in lowest_costs(df, 3).collect() if r.account == "b" and r.cost == 0)
     assert signs == ["-0.0", "0.0"]
+
+
+def test_expand_counts_makes_one_row_per_unit(spark):
+    from linetally.operators import expand_counts
+
+    df = spark.createDataFrame([("a", 1), ("b", 25_003), ("c", 10_000)], "k string, w bigint")
+    got = {r.k: r["count"] for r in expand_counts(df, "w").groupBy("k").count().collect()}
+    assert got == {"a": 1, "b": 25_003, "c": 10_000}
