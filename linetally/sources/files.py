@@ -39,33 +39,7 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
 
 
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    """Names of the files directly under ``path``; empty when it does not exist."""
+def delete_tree(spark: SparkSession, path: str) -> None:
+    """Delete a folder the caller created itself in this run (never pass a path from input)."""
     fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isFile()]
-
-
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create (or replace) a small file holding ``text``."""
-    fs, hpath = _fs(spark, path)
-    out = fs.create(hpath, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_marker(spark: SparkSession, path: str) -> str | None:
-    """The text of a small file written by :func:`write_marker`, or None when absent."""
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return None
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(hpath)
-    try:
-        data = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-    return str(data)
+    fs.delete(hpath, True)

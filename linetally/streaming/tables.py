@@ -10,7 +10,9 @@ same batch id and the same rows. The tables here make that rerun harmless:
     mode ``overwrite`` to ``v=<b>``. Rerunning batch ``b`` recomputes the same
     version from the same predecessor. Readers take the newest complete
     version (one with Spark's ``_SUCCESS`` marker). Used for merged state:
-    counts, totals, upserted stores, rankings.
+    counts, totals, upserted stores, rankings. A table object removes versions
+    that it wrote itself once two newer ones exist; versions from earlier runs
+    are left alone.
 
 ``AppendTable``
     An append-only table with one partition folder per batch, ``batch=<b>``,
@@ -30,7 +32,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.sources.files import exists, list_dirs
+from linetally.sources.files import delete_tree, exists, list_dirs
 
 _VERSION_PREFIX = "v="
 _BATCH_COLUMN = "batch"
@@ -39,10 +41,12 @@ _BATCH_COLUMN = "batch"
 class VersionedTable:
     """A Parquet table stored as complete numbered versions under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keep: int = 2):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.keep = max(keep, 2)
+        self._written: list[int] = []
 
     def _version_path(self, version: int) -> str:
         return f"{self.path}/{_VERSION_PREFIX}{version}"
@@ -74,6 +78,12 @@ class VersionedTable:
 
     def write(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(self._version_path(version))
+        if version not in self._written:
+            self._written.append(version)
+        newest = sorted(self.versions())[-self.keep:]
+        for old in [v for v in self._written if newest and v < newest[0]]:
+            delete_tree(self.spark, self._version_path(old))
+            self._written.remove(old)
 
     def apply_batch(self, batch_id: int, step: Callable[[DataFrame | None, DataFrame], DataFrame], batch: DataFrame) -> None:
         """Write version ``batch_id`` as ``step(previous version or None, batch)``."""

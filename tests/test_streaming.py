@@ -91,6 +91,9 @@ def test_rerun_of_a_batch_rewrites_the_same_version(spark, scratch):
     table.apply_batch(1, step, batch)
     assert rows_of(table.read()) == first
     assert table.versions() == [0, 1]
+    table.apply_batch(2, step, batch)
+    table.apply_batch(3, step, batch)
+    assert table.versions() == [2, 3]
 
 
 def test_kv_upsert_is_independent_of_arrival_order(spark, scratch):
