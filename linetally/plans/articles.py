@@ -32,7 +32,7 @@ from linetally.operators import (
 )
 from linetally.operators.records import audience_columns, with_members
 from linetally.plans.common import ARTICLE_USER_LINES, AUDIENCE_FIELDS_SQL, table
-from linetally.session import work_dir
+from linetally.session import materialize, work_dir
 from linetally.sinks import check_output_path, read_text_lines, sink_overwrite, tab_line
 from linetally.sources import scan_text_lines
 
@@ -152,7 +152,7 @@ def user_article_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_users_with_ties(spark: SparkSession, folder: str, n: int = TOP_USERS_N) -> DataFrame:
     """``(user_id, lines, rank)``: the ``n`` users on the most lines, ties at the cut-off kept."""
-    counts = user_line_counts(_lines(spark, folder)).select("user_id", "lines")
+    counts = materialize(user_line_counts(_lines(spark, folder)).select("user_id", "lines"))
     return top_n_with_ties(counts, "lines", n).select("user_id", "lines", "rank")
 
 

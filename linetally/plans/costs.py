@@ -33,7 +33,7 @@ from linetally.operators import (
     with_position,
 )
 from linetally.plans.common import COST_LINES, COST_RECORDS_SQL, table
-from linetally.session import work_dir
+from linetally.session import materialize, work_dir
 from linetally.sinks import check_output_path, read_text_lines, sink_key_clustered, sink_overwrite, tab_line
 from linetally.sources import scan_text_lines
 
@@ -101,7 +101,7 @@ def lowest_costs(records: DataFrame, k: int = LOWEST_COSTS_K) -> DataFrame:
 
 def top_accounts_by_total(records: DataFrame, n: int = TOP_ACCOUNTS_N) -> DataFrame:
     """``(account, total, rank)``: accounts with fewer than ``n`` accounts of strictly larger total; NaN totals excluded."""
-    totals = records.groupBy("account").agg(F.sum("cost").alias("total")).where(~F.isnan("total"))
+    totals = materialize(records.groupBy("account").agg(F.sum("cost").alias("total")).where(~F.isnan("total")))
     return top_n_with_ties(totals, "total", n).select("account", "total", "rank")
 
 

@@ -29,7 +29,7 @@ from linetally.operators import (
     write_counts,
 )
 from linetally.plans.common import KV_LOOKUPS, KV_STORE, KV_UPDATES, table
-from linetally.session import work_dir
+from linetally.session import materialize, work_dir
 from linetally.sinks import check_output_path, read_text_lines, sink_kv_text
 
 HOT_KEYS_N = 20
@@ -111,7 +111,8 @@ def kv_conflicting_writes(spark: SparkSession, folder: str) -> DataFrame:
 
 def kv_hot_keys(spark: SparkSession, folder: str, n: int = HOT_KEYS_N) -> DataFrame:
     """``(k, writes, rank)``: the ``n`` most written keys, ties kept."""
-    return top_n_with_ties(write_counts(table(spark, folder, KV_UPDATES)), "writes", n).select("k", "writes", "rank")
+    counts = materialize(write_counts(table(spark, folder, KV_UPDATES)))
+    return top_n_with_ties(counts, "writes", n).select("k", "writes", "rank")
 
 
 def kv_lookup_daily_hits(spark: SparkSession, folder: str) -> DataFrame:

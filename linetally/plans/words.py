@@ -29,7 +29,7 @@ from linetally.operators import (
     word_file_frequency,
 )
 from linetally.plans.common import TEXT_LINES, TOKENS_SQL, table
-from linetally.session import work_dir
+from linetally.session import materialize, work_dir
 from linetally.sinks import check_output_path, sink_overwrite, tab_line
 from linetally.sources import scan_text_lines
 
@@ -141,7 +141,7 @@ def daily_word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_words_with_ties(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
     """``(word, n, rank)``: the ``n`` most frequent words, every word tied with the last kept."""
-    counts = corpus_word_count(spark, folder)
+    counts = materialize(corpus_word_count(spark, folder))
     return top_n_with_ties(counts, "n", n).select("word", "n", "rank")
 
 
@@ -172,7 +172,7 @@ HEAVY_HITTER_SHARE = 0.005
 
 def approx_heavy_hitter_words(spark: SparkSession, folder: str) -> DataFrame:
     """``(word, n_est)``: words that are at least half a percent of all tokens."""
-    counts = corpus_word_count(spark, folder)
+    counts = materialize(corpus_word_count(spark, folder))
     return heavy_hitters(counts, "word", "n", HEAVY_HITTER_SHARE)
 
 

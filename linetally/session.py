@@ -63,3 +63,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the checkpoint folder for one run of a job."""
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """``df`` saved once with a reliable checkpoint, for results read more than once.
+
+    Used on aggregates that are much smaller than their input (word counts,
+    per-key totals) and feed two branches of a plan: both branches then read
+    the saved rows instead of each re-scanning and re-shuffling the input.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
