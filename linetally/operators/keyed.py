@@ -9,8 +9,12 @@ task to the shuffle. The result does not depend on row order or batching, and
 applying a batch twice changes nothing.
 
 ``kv_get`` is a left join from the lookups to the store. Keys match exactly;
-a null key never matches. Spark chooses the join strategy at run time (AQE),
-and its skew-join handling splits a lookup key that many reads ask for.
+a null key never matches. A left join can only broadcast the store, so when
+the lookups are few (a micro-batch, a daily batch) and the store is large, the
+distinct lookup keys are counted first: under ``BROADCAST_KEYS_LIMIT`` they are
+broadcast and the store is streamed past them without being shuffled, and the
+few hits are attached back to the lookups. Beyond the limit, the plain shuffle
+join is used and AQE's skew handling splits a key that many reads ask for.
 """
 
 from __future__ import annotations
@@ -20,6 +24,9 @@ from pyspark.sql import functions as F
 
 KV_COLUMNS = ("k", "v", "seq")
 
+# Largest number of distinct lookup keys sent to every task instead of shuffling the store.
+BROADCAST_KEYS_LIMIT = 2_000_000
+
 
 def _candidates(store: DataFrame, updates: DataFrame) -> DataFrame:
     return store.select(*KV_COLUMNS).unionByName(updates.select(*KV_COLUMNS))
@@ -36,10 +43,27 @@ def kv_put(store: DataFrame, updates: DataFrame) -> DataFrame:
     return latest_per_key(_candidates(store, updates))
 
 
-def kv_get(keys: DataFrame, store: DataFrame, key: str = "k", with_seq: bool = False) -> DataFrame:
-    """Every row of ``keys`` with the stored ``v`` (and ``seq``) of its key, null when absent."""
+def kv_get(
+    keys: DataFrame,
+    store: DataFrame,
+    key: str = "k",
+    with_seq: bool = False,
+    broadcast_keys_limit: int | None = BROADCAST_KEYS_LIMIT,
+) -> DataFrame:
+    """Every row of ``keys`` with the stored ``v`` (and ``seq``) of its key, null when absent.
+
+    Store keys are unique. With ``broadcast_keys_limit`` set, the distinct
+    lookup keys are counted (one scan of the lookups) to pick the plan.
+    """
     wanted = ["v", "seq"] if with_seq else ["v"]
     found = store.select(F.col("k").alias("_k"), *wanted)
+    if broadcast_keys_limit:
+        asked = keys.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+        if asked.count() <= broadcast_keys_limit:
+            # At most one store row per asked key, so the hits share the keys' size bound.
+            hits = found.join(F.broadcast(asked), "_k")
+            joined = keys.join(F.broadcast(hits), keys[key] == hits["_k"], "left")
+            return joined.drop("_k")
     joined = keys.join(found, keys[key] == found["_k"], "left")
     return joined.drop("_k")
 
@@ -107,6 +131,6 @@ def write_counts(updates: DataFrame) -> DataFrame:
 
 def lookup_hits(lookups: DataFrame, store: DataFrame, key: str = "k") -> DataFrame:
     """Every lookup with ``hit``: whether some store row has exactly its key (a null key never hits)."""
-    keys = store.select(F.col("k").alias("_k"), F.lit(True).alias("_found"))
-    joined = lookups.join(keys, lookups[key] == keys["_k"], "left")
-    return joined.withColumn("hit", F.coalesce(F.col("_found"), F.lit(False))).drop("_k", "_found")
+    marked = store.select("k").withColumn("v", F.lit(True))
+    checked = kv_get(lookups, marked, key=key)
+    return checked.withColumn("hit", F.coalesce(F.col("v"), F.lit(False))).drop("v")
