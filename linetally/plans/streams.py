@@ -19,7 +19,7 @@ from linetally.operators import word_count
 from linetally.plans.common import ARTICLE_USER_LINES, COST_LINES, KV_LOOKUPS, KV_STORE, KV_UPDATES, TEXT_LINES, table
 from linetally.session import work_dir
 from linetally.streaming import jobs
-from linetally.streaming.tables import AdditiveTable
+from linetally.streaming.tables import DeltaTable, summed
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -100,11 +100,12 @@ MERGE_CUT = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
 def word_totals_merge(spark: SparkSession, folder: str) -> DataFrame:
     """``(word, n)``: totals built from lines before the cut, then the later lines' counts merged in.
 
-    The totals table keeps additive deltas: merging the new lines' counts
-    writes only those counts, never the existing totals; reading sums per word.
+    The totals table keeps a base and additive deltas: merging the new lines'
+    counts writes only those counts, never the existing totals; reading sums
+    per word.
     """
     lines = table(spark, folder, TEXT_LINES)
-    totals = AdditiveTable(spark, work_dir(spark, "word-totals"), ("word",), ("n",))
-    totals.add(word_count(lines.where(F.col("file_time") < F.lit(MERGE_CUT))), 0)
-    totals.add(word_count(lines.where(F.col("file_time") >= F.lit(MERGE_CUT))), 1)
+    totals = DeltaTable(spark, work_dir(spark, "word-totals"), jobs.WORD_COUNT_SCHEMA, summed(("word",), ("n",)))
+    totals.write_batch(word_count(lines.where(F.col("file_time") < F.lit(MERGE_CUT))), 0)
+    totals.write_batch(word_count(lines.where(F.col("file_time") >= F.lit(MERGE_CUT))), 1)
     return totals.read()

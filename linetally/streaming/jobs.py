@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linetally.functions import SPACE, fields
-from linetally.operators import bad_cost_lines, kv_get, kv_put, valid_costs, word_count
+from linetally.operators import bad_cost_lines, kv_get, latest_per_key, valid_costs, word_count
 from linetally.plans.articles import TOP_ARTICLES_N, ranked_lines, top_ranked
 from linetally.plans.words import daily_word_counts
-from linetally.streaming.tables import AppendTable, VersionedTable
+from linetally.streaming.tables import AppendTable, DeltaTable, VersionedTable, summed
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -56,38 +56,33 @@ def run_to_end(query: StreamingQuery) -> None:
 # Word counts
 
 
-def _merged_counts(count, keys: tuple[str, ...]):
-    """A batch step adding ``count(batch)`` to the prior totals, keyed by ``keys`` and the word."""
-
-    def step(prior: DataFrame | None, batch: DataFrame) -> DataFrame:
-        fresh = count(batch)
-        if prior is None:
-            return fresh
-        return prior.unionByName(fresh).groupBy(*keys, "word").agg(F.sum("n").alias("n"))
-
-    return step
+def word_totals_table(spark: SparkSession, state: str) -> DeltaTable:
+    """The ``(word, n)`` totals of a word-count job: per-batch counts, summed on read."""
+    return DeltaTable(spark, f"{state}/totals", WORD_COUNT_SCHEMA, summed(("word",), ("n",)))
 
 
 def start_word_count(lines: DataFrame, state: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep ``(word, n)`` totals of a stream of text lines in ``<state>/totals``."""
-    totals = VersionedTable(lines.sparkSession, f"{state}/totals", WORD_COUNT_SCHEMA)
-    step = _merged_counts(word_count, ())
-    return _start(lines, lambda batch, batch_id: totals.apply_batch(batch_id, step, batch), state, trigger)
+    totals = word_totals_table(lines.sparkSession, state)
+    return _start(lines, lambda batch, batch_id: totals.write_batch(word_count(batch), batch_id), state, trigger)
 
 
 def word_count_result(spark: SparkSession, state: str) -> DataFrame:
-    return VersionedTable(spark, f"{state}/totals", WORD_COUNT_SCHEMA).read_or_empty()
+    return word_totals_table(spark, state).read()
+
+
+def _daily_table(spark: SparkSession, state: str) -> DeltaTable:
+    return DeltaTable(spark, f"{state}/daily", DAILY_WORD_COUNT_SCHEMA, summed(("day", "word"), ("n",)))
 
 
 def start_daily_word_count(lines: DataFrame, state: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep ``(day, word, n)`` totals; a late row always adds to the day of its file time."""
-    totals = VersionedTable(lines.sparkSession, f"{state}/daily", DAILY_WORD_COUNT_SCHEMA)
-    step = _merged_counts(daily_word_counts, ("day",))
-    return _start(lines, lambda batch, batch_id: totals.apply_batch(batch_id, step, batch), state, trigger)
+    totals = _daily_table(lines.sparkSession, state)
+    return _start(lines, lambda batch, batch_id: totals.write_batch(daily_word_counts(batch), batch_id), state, trigger)
 
 
 def daily_word_count_result(spark: SparkSession, state: str) -> DataFrame:
-    return VersionedTable(spark, f"{state}/daily", DAILY_WORD_COUNT_SCHEMA).read_or_empty()
+    return _daily_table(spark, state).read()
 
 
 def start_windowed_word_count(
@@ -175,41 +170,46 @@ def cost_ingest_result(spark: SparkSession, state: str) -> DataFrame:
     return found.select("source_file", "byte_offset", "account", "cost")
 
 
+def _account_table(spark: SparkSession, state: str) -> DeltaTable:
+    return DeltaTable(spark, f"{state}/totals", ACCOUNT_TOTALS_SCHEMA, summed(("account",), ("n", "total")))
+
+
 def start_account_totals(lines: DataFrame, state: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep ``(account, n, total)`` over the valid records of a stream of cost lines."""
-    totals = VersionedTable(lines.sparkSession, f"{state}/totals", ACCOUNT_TOTALS_SCHEMA)
+    totals = _account_table(lines.sparkSession, state)
 
-    def step(prior: DataFrame | None, batch: DataFrame) -> DataFrame:
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = valid_costs(batch).groupBy("account").agg(F.count(F.lit(1)).alias("n"), F.sum("cost").alias("total"))
-        if prior is None:
-            return fresh
-        return prior.unionByName(fresh).groupBy("account").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+        totals.write_batch(fresh, batch_id)
 
-    return _start(lines, lambda batch, batch_id: totals.apply_batch(batch_id, step, batch), state, trigger)
+    return _start(lines, on_batch, state, trigger)
 
 
 def account_totals_result(spark: SparkSession, state: str) -> DataFrame:
-    return VersionedTable(spark, f"{state}/totals", ACCOUNT_TOTALS_SCHEMA).read_or_empty()
+    return _account_table(spark, state).read()
 
 
 # ---------------------------------------------------------------------------
 # Key-value store
 
 
-def start_kv_upsert(updates: DataFrame, store: DataFrame, state: str, trigger: dict | None = None) -> StreamingQuery:
-    """Merge each batch of writes into the store, starting from ``store``; the newest version wins."""
-    versions = VersionedTable(updates.sparkSession, f"{state}/store", STORE_SCHEMA)
+def _store_table(spark: SparkSession, state: str, store: DataFrame) -> DeltaTable:
+    return DeltaTable(spark, f"{state}/store", STORE_SCHEMA, latest_per_key, initial=store)
 
-    def step(prior: DataFrame | None, batch: DataFrame) -> DataFrame:
-        return kv_put(prior if prior is not None else store, batch)
 
-    return _start(updates, lambda batch, batch_id: versions.apply_batch(batch_id, step, batch), state, trigger)
+def start_kv_upsert(updates: DataFrame, store: DataFrame, state: str, trigger: dict | None = None) -> StreamingQuery:
+    """Merge each batch of writes into the store, starting from ``store``; the newest version wins.
+
+    A batch stores only its own winning writes; reads and periodic compactions
+    apply them to the store, so the result does not depend on arrival order.
+    """
+    versions = _store_table(updates.sparkSession, state, store)
+    return _start(updates, lambda batch, batch_id: versions.write_batch(batch, batch_id), state, trigger)
 
 
 def kv_upsert_result(spark: SparkSession, state: str, store: DataFrame) -> DataFrame:
-    """The current store: the newest version, or ``store`` when no batch has been applied."""
-    current = VersionedTable(spark, f"{state}/store", STORE_SCHEMA).read()
-    return current if current is not None else store.select("k", "v", "seq")
+    """The current store: ``store`` with every applied batch merged in."""
+    return _store_table(spark, state, store).read()
 
 
 def start_kv_get(lookups: DataFrame, store: DataFrame, state: str, trigger: dict | None = None) -> StreamingQuery:

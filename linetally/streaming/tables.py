@@ -20,9 +20,10 @@ same batch id and the same rows. The tables here make that rerun harmless:
     never adds rows twice. Used for row-level outputs: typed records, lookups
     answers, quarantined lines.
 
-``AdditiveTable``
-    Running totals kept as appended deltas: merging new counts writes only the
-    new counts (one ``AppendTable`` batch), and reading sums the deltas per key.
+``DeltaTable``
+    A keyed table kept as a compacted base plus per-batch deltas and merged on
+    read (a sum for counters, newest-version-wins for a store): a batch writes
+    only its own delta, so its cost follows the batch, not the table.
 """
 
 from __future__ import annotations
@@ -104,28 +105,85 @@ class AppendTable:
 
     def read(self, before_batch: int | None = None) -> DataFrame | None:
         """All rows, or the rows of batches before ``before_batch``; None when nothing was written."""
-        if not exists(self.spark, self.path) or not list_dirs(self.spark, self.path):
-            return None
-        rows = self.spark.read.parquet(self.path)
-        if before_batch is not None:
-            rows = rows.where(F.col(_BATCH_COLUMN) < F.lit(before_batch))
-        return rows.drop(_BATCH_COLUMN)
-
-
-class AdditiveTable:
-    """Additive totals per key, stored as deltas and summed on read."""
-
-    def __init__(self, spark: SparkSession, path: str, keys: tuple[str, ...], values: tuple[str, ...]):
-        self.deltas = AppendTable(spark, path)
-        self.keys = keys
-        self.values = values
+        return self.read_range(upto=before_batch - 1 if before_batch is not None else None)
 
-    def add(self, counts: DataFrame, batch_id: int) -> None:
-        """Merge ``counts`` into the totals as delta ``batch_id``; rewriting the same id replaces it."""
-        self.deltas.write_batch(counts.select(*self.keys, *self.values), batch_id)
+    def read_range(self, after: int | None = None, upto: int | None = None) -> DataFrame | None:
+        """Rows of batches in ``(after, upto]`` (open ends when None); None when there are none.
 
-    def read(self) -> DataFrame | None:
-        rows = self.deltas.read()
-        if rows is None:
+        Only the folders of those batches are read.
+        """
+        batches = []
+        for name in list_dirs(self.spark, self.path):
+            if name.startswith(_BATCH_COLUMN + "="):
+                number = int(name[len(_BATCH_COLUMN) + 1:])
+                if (after is None or number > after) and (upto is None or number <= upto):
+                    batches.append(number)
+        if not batches:
             return None
-        return rows.groupBy(*self.keys).agg(*[F.sum(v).alias(v) for v in self.values])
+        paths = [f"{self.path}/{_BATCH_COLUMN}={b}" for b in sorted(batches)]
+        return self.spark.read.option("basePath", self.path).parquet(*paths).drop(_BATCH_COLUMN)
+
+
+class DeltaTable:
+    """A keyed table kept as a compacted base plus per-batch deltas, merged on read.
+
+    ``combine`` reduces any union of rows to one row per key and must not care
+    how the rows are grouped into batches: a sum for counters, "newest version
+    wins" for a store. Writing batch ``b`` stores only ``b``'s delta, so a
+    batch costs the size of the batch, not of the table. Every
+    ``compact_every`` batches, a new base ``v=<b>`` is written as the combine of
+    the previous base (or ``initial``) and the deltas after it; readers take the
+    newest complete base and the deltas after it. Rerunning a batch rewrites
+    the same delta and, at a compaction point, the same base.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        combine: Callable[[DataFrame], DataFrame],
+        initial: DataFrame | None = None,
+        compact_every: int = 10,
+    ):
+        self.spark = spark
+        self.bases = VersionedTable(spark, f"{path.rstrip('/')}/base", schema)
+        self.deltas = AppendTable(spark, f"{path.rstrip('/')}/delta")
+        self.schema = schema
+        self.combine = combine
+        self.initial = initial
+        self.compact_every = max(compact_every, 1)
+
+    def _columns(self) -> list[str]:
+        return [c.strip().split(" ")[0] for c in self.schema.split(",")]
+
+    def _merged(self, upto: int | None) -> DataFrame:
+        """Combine of the newest base older than batch ``upto`` (newest of all when None) and later deltas up to ``upto``."""
+        base_version = self.bases.latest_before(upto)
+        if base_version is not None:
+            start = self.bases.read(base_version)
+        elif self.initial is not None:
+            start = self.initial.select(*self._columns())
+        else:
+            start = self.spark.createDataFrame([], self.schema)
+        deltas = self.deltas.read_range(after=base_version, upto=upto)
+        rows = start if deltas is None else start.unionByName(deltas.select(*self._columns()))
+        return self.combine(rows)
+
+    def write_batch(self, delta: DataFrame, batch_id: int) -> None:
+        """Store ``delta`` as batch ``batch_id``; compact when the batch id is a compaction point."""
+        self.deltas.write_batch(self.combine(delta.select(*self._columns())), batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            self.bases.write(self._merged(batch_id), batch_id)
+
+    def read(self) -> DataFrame:
+        return self._merged(None)
+
+
+def summed(keys: tuple[str, ...], values: tuple[str, ...]) -> Callable[[DataFrame], DataFrame]:
+    """A ``DeltaTable`` combine that adds ``values`` per ``keys``."""
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+
+    return combine

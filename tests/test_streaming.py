@@ -137,3 +137,18 @@ def test_windowed_counts_drop_rows_behind_the_watermark(spark, scratch):
     assert got[(10, "x")] == 2 and got[(10, "y")] == 1 and got[(15, "z")] == 1 and got[(14, "v")] == 1
     assert (9, "x") not in got
     assert (19, "w") not in got
+
+
+def test_delta_table_compacts_and_reruns_idempotently(spark, scratch):
+    from linetally.operators import latest_per_key
+    from linetally.streaming.tables import DeltaTable
+
+    initial = spark.createDataFrame([("k1", "old", 1), ("k2", "keep", 5)], "k string, v string, seq bigint")
+    table = DeltaTable(spark, os.path.join(scratch, "store"), "k string, v string, seq bigint", latest_per_key, initial=initial, compact_every=2)
+    batches = [[("k1", "new", 2)], [("k3", "x", 4)], [("k3", "y", 4), ("k2", "stale", 3)], [("k4", "z", 1)], [("k1", "newest", 9)]]
+    for batch_id, rows in enumerate(batches):
+        table.write_batch(spark.createDataFrame(rows, "k string, v string, seq bigint"), batch_id)
+    table.write_batch(spark.createDataFrame(batches[3], "k string, v string, seq bigint"), 3)
+    expected = [("k1", "newest", 9), ("k2", "keep", 5), ("k3", "y", 4), ("k4", "z", 1)]
+    assert rows_of(table.read()) == expected
+    assert table.bases.versions() == [1, 3]
