@@ -59,8 +59,9 @@ def test_article_components_match_union_find(spark):
     assert got == union_find_components(pairs, items)
 
 
-def test_distinct_estimates_within_tolerance(spark):
-    folder = scale_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_distinct_estimates_within_tolerance(spark, scale):
+    folder = scale_dir(scale)
     exact_words = words.corpus_word_count(spark, folder).count()
     est_words = words.approx_distinct_words(spark, folder).first().distinct_words
     assert abs(est_words - exact_words) <= 0.02 * exact_words
@@ -73,8 +74,9 @@ def test_distinct_estimates_within_tolerance(spark):
     assert abs(articles.approx_distinct_users_total(spark, folder).first().users - users) <= 0.02 * users
 
 
-def test_quantiles_within_rank_error(spark):
-    folder = scale_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quantiles_within_rank_error(spark, scale):
+    folder = scale_dir(scale)
     lists = {r.account: [c for c in r.costs if c == c] for r in costs.account_sorted_costs(spark, folder).collect()}
     for r in costs.approx_cost_quantiles_per_account(spark, folder).collect():
         values = lists[r.account]
@@ -84,8 +86,9 @@ def test_quantiles_within_rank_error(spark):
             assert values[low] <= got <= values[high], (r.account, q)
 
 
-def test_heavy_hitters_bounds(spark):
-    folder = scale_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_heavy_hitters_bounds(spark, scale):
+    folder = scale_dir(scale)
     counts = {r.word: r.n for r in words.corpus_word_count(spark, folder).collect()}
     total = sum(counts.values())
     got = {r.word: r.n_est for r in words.approx_heavy_hitter_words(spark, folder).collect()}
