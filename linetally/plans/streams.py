@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.operators import word_count
-from linetally.plans.common import ARTICLE_USER_LINES, COST_LINES, KV_LOOKUPS, KV_STORE, KV_UPDATES, TEXT_LINES, table
+from linetally.plans.common import ARTICLE_USER_LINES, COST_LINES, KV_LOOKUPS, KV_STORE, KV_UPDATES, TEXT_LINES, TOKENS_SQL, table
 from linetally.session import work_dir
 from linetally.streaming import jobs
 from linetally.streaming.tables import DeltaTable, summed
@@ -109,3 +109,15 @@ def word_totals_merge(spark: SparkSession, folder: str) -> DataFrame:
     totals.write_batch(word_count(lines.where(F.col("file_time") < F.lit(MERGE_CUT))), 0)
     totals.write_batch(word_count(lines.where(F.col("file_time") >= F.lit(MERGE_CUT))), 1)
     return totals.read()
+
+
+# DuckDB statement of the hourly counts when the whole table arrives in one batch:
+# every hour that ended at least the lateness allowance (2 hours) before the latest
+# file time is closed and written; later hours stay open.
+WINDOWED_WORD_COUNT_ONE_BATCH_SQL = (
+    "SELECT window_start, window_end, word, n FROM ("
+    "SELECT date_trunc('hour', timezone('UTC', file_time)) AS window_start, "
+    "date_trunc('hour', timezone('UTC', file_time)) + INTERVAL 1 HOUR AS window_end, word, count(*) AS n "
+    f"FROM ({TOKENS_SQL}) GROUP BY ALL) "
+    "WHERE window_end <= (SELECT max(timezone('UTC', file_time)) FROM text_lines) - INTERVAL 2 HOUR"
+)

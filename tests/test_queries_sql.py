@@ -60,6 +60,7 @@ CASES = [
     (streams.streaming_kv_get, keyvalue.KV_GET_SQL),
     (streams.incremental_text_load, words.DISTINCT_LINES_SQL),
     (streams.word_totals_merge, words.WORD_COUNT_SQL),
+    (streams.streaming_windowed_word_count_with_watermark, streams.WINDOWED_WORD_COUNT_ONE_BATCH_SQL),
 ]
 
 
