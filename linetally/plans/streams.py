@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from linetally.operators import word_count
 from linetally.plans.common import ARTICLE_USER_LINES, COST_LINES, KV_LOOKUPS, KV_STORE, KV_UPDATES, TEXT_LINES, TOKENS_SQL, table
 from linetally.session import work_dir
+from linetally.sources import landed_files
 from linetally.streaming import jobs
 from linetally.streaming.tables import DeltaTable, summed
 
@@ -25,7 +26,7 @@ from linetally.streaming.tables import DeltaTable, summed
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The Parquet file of table ``name`` in ``folder`` read as a stream of landed files."""
     schema = table(spark, folder, name).schema
-    return jobs.landed_files(spark, folder, f"{name}.parquet", schema, max_files_per_trigger)
+    return landed_files(spark, folder, f"{name}.parquet", schema, max_files_per_trigger)
 
 
 def streaming_word_count(spark: SparkSession, folder: str) -> DataFrame:

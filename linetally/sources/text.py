@@ -49,9 +49,18 @@ def scan_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     )
 
 
-def line_table_stream(spark: SparkSession, folder: str, file_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Line-table Parquet files landing in ``folder`` whose names match ``file_glob``, read as a stream."""
-    reader = spark.readStream.schema(LINE_TABLE_SCHEMA).option("pathGlobFilter", file_glob)
+def landed_files(
+    spark: SparkSession,
+    folder: str,
+    file_glob: str,
+    schema=LINE_TABLE_SCHEMA,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Parquet files landing in ``folder`` whose names match ``file_glob``, read as a stream.
+
+    Files are taken oldest first; ``max_files_per_trigger`` bounds each micro-batch.
+    """
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

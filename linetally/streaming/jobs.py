@@ -23,6 +23,7 @@ from linetally.functions import SPACE, fields
 from linetally.operators import bad_cost_lines, kv_get, latest_per_key, valid_costs, word_count
 from linetally.plans.articles import TOP_ARTICLES_N, ranked_lines, top_ranked
 from linetally.plans.words import daily_word_counts
+from linetally.sources import landed_files
 from linetally.streaming.tables import AppendTable, DeltaTable, VersionedTable, summed
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -34,14 +35,6 @@ RANKING_SCHEMA = "user_count bigint, payload string, pos bigint"
 STORE_SCHEMA = "k string, v string, seq bigint"
 
 
-def landed_files(spark: SparkSession, folder: str, file_glob: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files landing in ``folder`` whose names match ``file_glob``, read as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
-
-
 def _start(stream: DataFrame, on_batch, state: str, trigger: dict | None, output_mode: str = "append") -> StreamingQuery:
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).option("checkpointLocation", f"{state}/checkpoint")
     return writer.trigger(**(trigger or AVAILABLE_NOW)).start()

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from linetally.operators import kv_put, word_count
+from linetally.sources import landed_files
 from linetally.streaming import jobs
 from linetally.streaming.tables import VersionedTable
 
@@ -48,7 +49,7 @@ SPARK_SCHEMAS = {
 
 
 def stream_of(spark, folder, glob, schema):
-    return jobs.landed_files(spark, folder, glob, SPARK_SCHEMAS[id(schema)], max_files_per_trigger=1)
+    return landed_files(spark, folder, glob, SPARK_SCHEMAS[id(schema)], max_files_per_trigger=1)
 
 
 def rows_of(df):
