@@ -23,7 +23,7 @@ from linetally.functions import SPACE, fields
 from linetally.operators import bad_cost_lines, kv_get, latest_per_key, valid_costs, word_count
 from linetally.plans.articles import TOP_ARTICLES_N, ranked_lines, top_ranked
 from linetally.plans.words import daily_word_counts
-from linetally.sources import landed_files
+from linetally.sources import landed_files, spread
 from linetally.streaming.tables import AppendTable, DeltaTable, VersionedTable, summed
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -36,7 +36,11 @@ STORE_SCHEMA = "k string, v string, seq bigint"
 
 
 def _start(stream: DataFrame, on_batch, state: str, trigger: dict | None, output_mode: str = "append") -> StreamingQuery:
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).option("checkpointLocation", f"{state}/checkpoint")
+    def spread_batch(batch: DataFrame, batch_id: int) -> None:
+        # A batch read from one large landed file is a single partition; spread it first.
+        on_batch(spread(batch), batch_id)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(spread_batch).option("checkpointLocation", f"{state}/checkpoint")
     return writer.trigger(**(trigger or AVAILABLE_NOW)).start()
 
 
