@@ -55,6 +55,18 @@ def sort_by_metric_desc(df: DataFrame, metric: str, *tiebreak: ColumnOrName) ->
     return df.orderBy(F.col(metric).desc(), *_orderings(tiebreak))
 
 
+# Seed of the tie-breaking key appended to sorts. Rows equal in every ordering column
+# may appear in any order; a random last key lets range partitioning split a long run
+# of equal keys (one hot key with one repeated value) over many tasks. The scan order
+# is fixed, so the seeded values repeat when a task is retried.
+TIE_SPLIT_SEED = 20261231
+
+
+def spread_ties(order: Sequence[ColumnOrName]) -> list[Column]:
+    """The orderings followed by a seeded random key that only orders rows equal in all of them."""
+    return _orderings(order) + [F.rand(TIE_SPLIT_SEED).asc()]
+
+
 def with_position(df: DataFrame, order: Sequence[ColumnOrName], pos: str = "pos") -> DataFrame:
     """``df`` in the given total order with a 1-based ``pos`` column.
 
@@ -67,7 +79,7 @@ def with_position(df: DataFrame, order: Sequence[ColumnOrName], pos: str = "pos"
     """
     checkpoint_root(df.sparkSession)
     columns = df.columns
-    tagged = df.orderBy(*_orderings(order)).select(
+    tagged = df.orderBy(*spread_ties(order)).select(
         *columns,
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_row"),

@@ -34,6 +34,7 @@ from linetally.operators import (
 )
 from linetally.plans.common import COST_LINES, COST_RECORDS_SQL, table
 from linetally.session import materialize, work_dir
+from linetally.operators.ordering import spread_ties
 from linetally.sinks import check_output_path, read_text_lines, sink_key_clustered, sink_overwrite, tab_line
 from linetally.sources import scan_text_lines
 
@@ -72,7 +73,7 @@ def secondary_sort_files(spark: SparkSession, input_path: str, output_path: str)
     """
     lines = scan_text_lines(spark, input_path)
     check_output_path(lines, output_path)
-    ordered = strict_costs(lines, keep=()).orderBy(F.col("account").asc(), F.col("cost").asc())
+    ordered = strict_costs(lines, keep=()).orderBy(*spread_ties([F.col("account").asc(), F.col("cost").asc()]))
     sink_overwrite(ordered.select(tab_line("account", "cost").alias("line")), output_path)
 
 
