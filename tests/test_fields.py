@@ -88,15 +88,12 @@ def test_audience_rows(spark):
 
 
 def test_field_count_matches_split(spark):
-    df = spark.createDataFrame([(c[0],) for c in AUDIENCE_CASES], "line string")
-    for r in df.select(F_size_pair()).collect():
-        assert r.a == r.b
-
-
-def F_size_pair():
     from pyspark.sql import functions as F
 
-    return [F.size(fields("line", TAB)).cast("long").alias("a"), field_count("line", TAB).alias("b")]
+    df = spark.createDataFrame([(c[0],) for c in AUDIENCE_CASES], "line string")
+    sizes = df.select(F.size(fields("line", TAB)).cast("long").alias("a"), field_count("line", TAB).alias("b"))
+    for r in sizes.collect():
+        assert r.a == r.b
 
 
 def test_pairs_count_equals_user_count_sum(spark):
