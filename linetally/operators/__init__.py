@@ -40,7 +40,7 @@ from linetally.operators.records import (
     valid_costs,
     with_members,
 )
-from linetally.operators.sketches import approx_distinct, approx_distinct_by, approx_quantiles_by, heavy_hitters
+from linetally.operators.sketches import approx_distinct, approx_distinct_by, approx_quantiles_by, frequent_items, heavy_hitters
 from linetally.operators.tokenize import tokenize_with_position, tokenize_words, word_count, word_file_frequency
 
 __all__ = [
@@ -57,6 +57,7 @@ __all__ = [
     "distinct_lines",
     "distinct_writes",
     "expand_counts",
+    "frequent_items",
     "group_sorted_values",
     "heavy_hitters",
     "kv_get",

@@ -7,10 +7,13 @@
 * Quantiles use ``percentile_approx`` (a Greenwald-Khanna summary); with
   ``accuracy`` A the rank error is at most n / A and the answer is always one
   of the input values.
-* Heavy hitters are exact counts of the candidate words computed with partial
-  aggregation (memory per task is bounded by Spark's spilling hash aggregate),
-  filtered against a fraction of the total token count taken as a scalar
-  subquery. Exact counts satisfy any error bound on the estimates.
+* Heavy hitters take two passes. A seeded sample proposes candidates: items
+  whose share of the sample is at least ``candidate_share`` (there are at most
+  ``1 / candidate_share`` of them). A full pass then counts every candidate
+  exactly, folding all other items into one bucket that also yields the
+  total, so each task sends at most ``1 / candidate_share + 1`` rows to the
+  shuffle whatever the vocabulary size. Only the candidate proposal is
+  sampled; the reported counts cover every row.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linetally.session import materialize
+
 # Relative standard errors that keep a 2-sigma (95%) interval inside the
 # stated tolerance: 2% overall, 5% per group.
 TOTAL_RSD = 0.008
@@ -55,3 +60,33 @@ def heavy_hitters(counts: DataFrame, item: str, count: str, share: float, alias:
     total = counts.agg(F.sum(count).alias("_total")).scalar()
     keep = F.col(count) >= total * F.lit(share)
     return counts.where(keep).select(item, F.col(count).cast("double").alias(alias))
+
+
+def frequent_items(
+    items: DataFrame,
+    sample: DataFrame,
+    item: str,
+    share: float,
+    candidate_share: float,
+    alias: str = "n_est",
+) -> DataFrame:
+    """``(item, alias)``: items that are at least ``share`` of all rows of ``items``, with exact counts.
+
+    ``sample`` holds the same column for a random subset of the rows (or all of
+    them) and only proposes candidates; ``candidate_share`` below ``share``
+    leaves room for sampling error.
+    """
+    sampled = sample.groupBy(item).agg(F.count(F.lit(1)).alias("_c"))
+    sample_total = sample.agg(F.count(F.lit(1)).alias("_t")).scalar()
+    candidates = sampled.where(F.col("_c") >= sample_total * F.lit(candidate_share)).select(
+        F.col(item).alias("_candidate"), F.lit(True).alias("_is")
+    )
+    # At most 1 / candidate_share rows: every candidate holds that share of the sample.
+    marked = items.select(item).join(F.broadcast(candidates), F.col(item) == F.col("_candidate"), "left")
+    bucket = F.when(F.col("_is"), F.col(item))
+    counts = materialize(
+        marked.groupBy(bucket.alias("_bucket"), F.col("_is").isNotNull().alias("_known")).agg(F.count(F.lit(1)).alias("_n"))
+    )
+    total = counts.agg(F.sum("_n").alias("_total")).scalar()
+    found = counts.where(F.col("_known") & (F.col("_n") >= total * F.lit(share)))
+    return found.select(F.col("_bucket").alias(item), F.col("_n").cast("double").alias(alias))
