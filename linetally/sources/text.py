@@ -41,7 +41,8 @@ def scan_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Every line of a text file or folder of files, blank lines included, as a line table."""
     paths = [path] if isinstance(path, str) else list(path)
     raw = spark.read.text(paths)
-    return raw.select(
+    # A compressed file is read by one task; spread such scans before per-line work.
+    return spread(raw).select(
         F.col("_metadata.file_path").alias("source_file"),
         F.lit(None).cast("bigint").alias("byte_offset"),
         F.col("value").alias("line"),
