@@ -6,9 +6,10 @@ whole input:
 ``with_position``
     Gives each row its 1-based position in a total order without a global
     ``row_number()`` window (which would pull every row into one task). The
-    rows are range-partitioned and sorted by ``orderBy``; each task tags its
-    rows with the partition id and a per-partition row index, and the tagged
-    rows are checkpointed once; the row counts per partition (one small row
+    rows are range-partitioned and sorted by ``orderBy`` (with a seeded random
+    last key, so a long run of equal keys is split over several partitions);
+    each task tags its rows with the partition id and a per-partition row
+    index, and the tagged rows are checkpointed once; the row counts per partition (one small row
     per partition) are turned into starting offsets and broadcast back.
     Positions are exact and the output keeps the sorted partitioning, so
     writing it produces globally ordered part files.
