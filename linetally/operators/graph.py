@@ -4,29 +4,61 @@ Two items (articles) are linked when some member (user) appears with both. The
 item-item graph is never built: a popular member would produce all pairs of
 its items. Instead labels propagate over the bipartite item-member edge list:
 
-1. every item starts labelled with its own id;
+1. every item starts with the smallest item of its members;
 2. each member takes the smallest label among its items (a ``groupBy`` with
    partial aggregation, so a member on a large share of lines is combined per
    map task);
-3. each item takes the smallest label among its members and its own;
+3. each item takes the smallest label among its members;
 4. each item then also takes the label of its label (pointer jumping: a label
    is always an item of the same component, so this only shortcuts chains);
 5. repeat until no label changes.
 
-Members seen with only one item link nothing and are dropped up front. Each
-round's labels are checkpointed to the session's checkpoint folder, which cuts
-the lineage so rounds neither grow the plan nor recompute earlier rounds after
+Members seen with only one item link nothing and are dropped up front. The
+edge list is written once as two bucketed tables, by item and by member, with
+as many buckets as shuffle partitions; the joins of every round then read the
+edges in place and shuffle only the per-member and per-item minima, never the
+edges. Each round's labels are written as a bucketed table too, which also cuts
+the lineage, so rounds neither grow the plan nor recompute earlier rounds after
 a lost executor. Pointer jumping halves label chains each round, so the number
-of rounds grows with the logarithm of the component diameter. Joins on a hot
-label (a giant component) are split by AQE's skew-join handling.
+of rounds grows with the logarithm of the component diameter.
+
+The tables are external tables in the run's own work folder under the
+session's checkpoint location; their catalog entries are dropped when the
+components are computed, and the result reads the final label files directly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.session import checkpoint_root
+from linetally.session import work_dir
+
+
+class _BucketedTables:
+    """External bucketed tables written by one computation, dropped from the catalog at the end."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.folder = work_dir(spark, label)
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.names: list[str] = []
+
+    def write(self, df: DataFrame, key: str) -> tuple[DataFrame, str]:
+        name = f"linetally_{uuid.uuid4().hex}"
+        path = f"{self.folder}/{name}"
+        # Hash-partitioned on the bucket key first, so each task writes exactly one bucket file.
+        clustered = df.repartition(self.buckets, key)
+        clustered.write.bucketBy(self.buckets, key).sortBy(key).option("path", path).saveAsTable(name)
+        self.names.append(name)
+        return self.spark.table(name), path
+
+    def drop_all(self) -> None:
+        for name in self.names:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.names.clear()
 
 
 def connected_components(
@@ -41,39 +73,47 @@ def connected_components(
     ``edges`` holds (item, member) pairs; ``items`` optionally adds items that
     have no edges, which become their own component.
     """
-    checkpoint_root(edges.sparkSession)
-    pairs = edges.select(item, member).where(F.col(item).isNotNull() & F.col(member).isNotNull()).distinct()
-    linking = pairs.groupBy(member).agg(F.count(F.lit(1)).alias("_items")).where(F.col("_items") >= 2).select(member)
-    links = pairs.join(linking, member, "left_semi").checkpoint(eager=True)
-
-    # First round straight from the links: each member's smallest item, then each
-    # item's smallest offer (never above its own id, since it offers itself).
-    first = links.groupBy(member).agg(F.min(item).alias("_m"))
-    labels = links.join(first, member).groupBy(item).agg(F.min("_m").alias("label"))
-
-    for _ in range(max_rounds):
-        member_labels = links.join(labels, item).groupBy(member).agg(F.min("label").alias("_m"))
-        offered = links.join(member_labels, member).groupBy(item).agg(F.min("_m").alias("_offer"))
-        propagated = labels.join(offered, item).select(
-            item,
-            F.col("label").alias("_prev"),
-            F.least(F.col("label"), F.col("_offer")).alias("label"),
-        )
-        parents = propagated.select(F.col(item).alias("_parent"), F.col("label").alias("_grand"))
-        jumped = propagated.join(parents, propagated["label"] == parents["_parent"], "left").select(
-            item,
-            "_prev",
-            F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label"))).alias("label"),
-        ).checkpoint(eager=True)
-        changed = jumped.where(F.col("label") < F.col("_prev")).limit(1).count()
-        labels = jumped.select(item, "label")
-        if changed == 0:
-            break
+    spark = edges.sparkSession
+    tables = _BucketedTables(spark, "components")
+    try:
+        pairs = edges.select(item, member).where(F.col(item).isNotNull() & F.col(member).isNotNull()).distinct()
+        linking = pairs.groupBy(member).agg(F.count(F.lit(1)).alias("_items")).where(F.col("_items") >= 2).select(member)
+        links = pairs.join(linking, member, "left_semi")
+        by_item, _ = tables.write(links, item)
+        by_member, _ = tables.write(links, member)
+
+        # First round straight from the edges: each member's smallest item, then each
+        # item's smallest offer (never above its own id, since it offers itself).
+        first = by_member.groupBy(member).agg(F.min(item).alias("_m"))
+        start = by_member.join(first, member).groupBy(item).agg(F.min("_m").alias("label"))
+        labels, labels_path = tables.write(start, item)
+
+        for _ in range(max_rounds):
+            member_labels = by_item.join(labels, item).groupBy(member).agg(F.min("label").alias("_m"))
+            offered = by_member.join(member_labels, member).groupBy(item).agg(F.min("_m").alias("_offer"))
+            propagated = labels.join(offered, item).select(
+                item,
+                F.col("label").alias("_prev"),
+                F.least(F.col("label"), F.col("_offer")).alias("label"),
+            )
+            parents = propagated.select(F.col(item).alias("_parent"), F.col("label").alias("_grand"))
+            jumped = propagated.join(parents, propagated["label"] == parents["_parent"], "left").select(
+                item,
+                "_prev",
+                F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label"))).alias("label"),
+            )
+            written, labels_path = tables.write(jumped, item)
+            labels = written.select(item, "label")
+            if written.where(F.col("label") < F.col("_prev")).limit(1).count() == 0:
+                break
+    finally:
+        tables.drop_all()
 
+    final = spark.read.parquet(labels_path).select(item, "label")
     all_items = pairs.select(item)
     if items is not None:
         all_items = all_items.unionByName(items.select(item).where(F.col(item).isNotNull()))
     # Items without a linking member are their own component.
-    return all_items.distinct().join(labels, item, "left").select(
+    return all_items.distinct().join(final, item, "left").select(
         item, F.coalesce(F.col("label"), F.col(item)).alias("component")
     )
