@@ -45,7 +45,9 @@ def save_store_version(store: DataFrame, updates: DataFrame, output: str) -> Dat
     """
     check_output_path(store, output)
     check_output_path(updates, output)
-    kv_put(store, updates).write.mode("errorifexists").parquet(output)
+    # The upsert leaves rows hash-partitioned by key; sorting each partition by key
+    # gives every file narrow key ranges per row group for later selective reads.
+    kv_put(store, updates).sortWithinPartitions("k").write.mode("errorifexists").parquet(output)
     return store.sparkSession.read.parquet(output)
 
 
