@@ -85,12 +85,6 @@ def daily_word_counts(lines: DataFrame) -> DataFrame:
     return word_count(dated, by=("day",))
 
 
-def merge_word_totals(totals: DataFrame, new_counts: DataFrame) -> DataFrame:
-    """Totals with new counts merged in: existing words add up, new words are inserted."""
-    both = totals.select("word", "n").unionByName(new_counts.select("word", "n"))
-    return both.groupBy("word").agg(F.sum("n").alias("n"))
-
-
 # ---------------------------------------------------------------------------
 # Queries over a folder of tables
 
