@@ -118,3 +118,38 @@ def test_secondary_sort_file_to_file(spark, scratch):
     with pytest.raises(Exception, match="Invalid cost record"):
         secondary_sort_files(spark, src, bad_out)
     assert read_parts(bad_out) == []
+
+
+# List sizes of the 86 audience lines of the sample top-articles run, in the order the
+# saved result lists them (largest first).
+SAMPLE_LIST_SIZES = [
+    2274, 1051, 296, 261, 204, 194, 182, 180, 178, 162, 139, 134, 120, 111, 74, 72, 71, 69, 52, 46, 44, 39, 38, 34,
+    33, 27, 26, 25, 25, 24, 23, 22, 22, 22, 21, 19, 17, 17, 15, 15, 15, 14, 14, 14, 13, 12, 12, 11, 11, 10, 10, 10, 10, 10,
+    9, 9, 9, 8, 6, 6, 5, 4, 4, 3, 3, 3, 3, 3, 2, 2, 2, 2, 2, 1, 1, 1, 1, 1, 1, 1, 1, 1, 1, 1, 1, 1,
+]
+
+
+def test_top_articles_reproduces_the_sample_run_shape(spark, scratch):
+    # Made-up article and user ids with the sample's list sizes, in shuffled line order.
+    import random
+
+    rnd = random.Random(11)
+    lines = []
+    for i, size in enumerate(SAMPLE_LIST_SIZES):
+        prefix = "3_" if i % 3 else "7_"
+        users = [f"{rnd.getrandbits(60):015d}"[:15] for _ in range(size)]
+        lines.append("\t".join([f"{prefix}{100000 + i}"] + users))
+    rnd.shuffle(lines)
+    src = os.path.join(scratch, "sample")
+    os.makedirs(src)
+    with open(os.path.join(src, "word"), "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    out = os.path.join(scratch, "result")
+    top_articles_files(spark, src, out, n=100)
+    written = read_parts(out)
+    assert [int(line.split("\t")[0]) for line in written] == SAMPLE_LIST_SIZES
+    payloads = {line.replace("\t", ",") for line in lines}
+    assert {line.split("\t", 1)[1] for line in written} == payloads
+    for line in written:
+        count, payload = line.split("\t", 1)
+        assert payload.count(",") == int(count)
