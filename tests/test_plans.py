@@ -42,3 +42,24 @@ def test_no_python_evaluation(spark, query):
     plan = executed_plan(query(spark, scale_dir("sf0.001")))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in plan
+
+
+def test_a_hot_repeated_sort_key_is_split_across_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from linetally.operators import with_position
+
+    # A third of the rows share one account and one cost.
+    rows = spark.range(30_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 97).cast("string"))).alias("account"),
+        F.when(F.col("id") % 3 == 0, F.lit(1.0)).otherwise((F.col("id") % 13).cast("double")).alias("cost"),
+    )
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        positioned = with_position(rows, [F.col("account"), F.col("cost")])
+        hot_parts = positioned.where("account = 'hot'").select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert hot_parts >= 2
+    ordered = [r.pos for r in positioned.orderBy("pos").select("pos").collect()]
+    assert ordered == list(range(1, 30_001))
