@@ -23,7 +23,7 @@ from linetally.functions import SPACE, fields
 from linetally.operators import bad_cost_lines, kv_get, latest_per_key, valid_costs, word_count
 from linetally.plans.articles import TOP_ARTICLES_N, ranked_lines, top_ranked
 from linetally.plans.words import daily_word_counts
-from linetally.sources import landed_files, spread
+from linetally.sources import spread
 from linetally.streaming.tables import AppendTable, DeltaTable, VersionedTable, summed
 
 AVAILABLE_NOW = {"availableNow": True}
