@@ -23,7 +23,8 @@ same batch id and the same rows. The tables here make that rerun harmless:
 ``DeltaTable``
     A keyed table kept as a compacted base plus per-batch deltas and merged on
     read (a sum for counters, newest-version-wins for a store): a batch writes
-    only its own delta, so its cost follows the batch, not the table.
+    only its own delta, so its cost follows the batch, not the table. Deltas a
+    table object wrote are removed once two newer bases cover them.
 """
 
 from __future__ import annotations
@@ -103,6 +104,10 @@ class AppendTable:
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/{_BATCH_COLUMN}={batch_id}")
 
+    def delete_batch(self, batch_id: int) -> None:
+        """Remove one batch folder; only for folders the caller wrote in this run."""
+        delete_tree(self.spark, f"{self.path}/{_BATCH_COLUMN}={batch_id}")
+
     def read(self, before_batch: int | None = None) -> DataFrame | None:
         """All rows, or the rows of batches before ``before_batch``; None when nothing was written."""
         return self.read_range(upto=before_batch - 1 if before_batch is not None else None)
@@ -153,6 +158,7 @@ class DeltaTable:
         self.combine = combine
         self.initial = initial
         self.compact_every = max(compact_every, 1)
+        self._written: list[int] = []
 
     def _columns(self) -> list[str]:
         return [c.strip().split(" ")[0] for c in self.schema.split(",")]
@@ -171,10 +177,22 @@ class DeltaTable:
         return self.combine(rows)
 
     def write_batch(self, delta: DataFrame, batch_id: int) -> None:
-        """Store ``delta`` as batch ``batch_id``; compact when the batch id is a compaction point."""
+        """Store ``delta`` as batch ``batch_id``; compact when the batch id is a compaction point.
+
+        After a compaction, the deltas this object wrote that the previous base
+        already covers are removed: a rerun of this batch rebuilds its base from
+        the previous base and the deltas after it, which are kept.
+        """
         self.deltas.write_batch(self.combine(delta.select(*self._columns())), batch_id)
+        if batch_id not in self._written:
+            self._written.append(batch_id)
         if (batch_id + 1) % self.compact_every == 0:
+            previous = self.bases.latest_before(batch_id)
             self.bases.write(self._merged(batch_id), batch_id)
+            if previous is not None:
+                for old in [b for b in self._written if b <= previous]:
+                    self.deltas.delete_batch(old)
+                    self._written.remove(old)
 
     def read(self) -> DataFrame:
         return self._merged(None)

@@ -153,3 +153,6 @@ def test_delta_table_compacts_and_reruns_idempotently(spark, scratch):
     expected = [("k1", "newest", 9), ("k2", "keep", 5), ("k3", "y", 4), ("k4", "z", 1)]
     assert rows_of(table.read()) == expected
     assert table.bases.versions() == [1, 3]
+    # Deltas 0 and 1 are covered by base 1, the predecessor of base 3; later ones stay.
+    assert rows_of(table.deltas.read_range(upto=1) or spark.createDataFrame([], "k string, v string, seq bigint")) == []
+    assert table.deltas.read_range(after=1) is not None
