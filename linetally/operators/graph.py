@@ -14,15 +14,18 @@ its items. Instead labels propagate over the bipartite item-member edge list:
 5. repeat until no label changes.
 
 Members seen with only one item link nothing and are dropped up front. The
-edge list is written once as two bucketed tables, by item and by member, with
-as many buckets as shuffle partitions; the joins of every round then read the
-edges in place and shuffle only the per-member and per-item minima, never the
-edges. Each round's labels are written as a bucketed table too, which also cuts
-the lineage, so rounds neither grow the plan nor recompute earlier rounds after
-a lost executor. Pointer jumping halves label chains each round, so the number
-of rounds grows with the logarithm of the component diameter.
-
-The tables are external tables in the run's own work folder under the
+linking edges are saved once with a checkpoint and counted. From
+``BUCKETED_EDGES_FROM`` edges on, they are also written as two bucketed tables,
+by item and by member, with as many buckets as shuffle partitions; the joins of
+every round then read the edges in place and shuffle only the per-member and
+per-item minima, never the edges. Below that size the fixed cost of bucketed
+writes outweighs the shuffles, and checkpointed DataFrames are used instead.
+Each round's labels are saved the same way, which also cuts the lineage, so
+rounds neither grow the plan nor recompute earlier rounds after a lost
+executor. Pointer jumping halves label chains each round, so the number of
+rounds grows with the logarithm of the component diameter.
+
+Bucketed tables are external tables in the run's own work folder under the
 session's checkpoint location; their catalog entries are dropped when the
 components are computed, and the result reads the final label files directly.
 """
@@ -34,28 +37,57 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.session import work_dir
+from linetally.session import checkpoint_root, work_dir
+
+
+# Number of linking edges from which the edges and labels are kept in bucketed tables.
+BUCKETED_EDGES_FROM = 20_000_000
+
+
+class _Checkpoints:
+    """Saves DataFrames with reliable checkpoints; nothing to clean up."""
+
+    def edges(self, links: DataFrame, key: str) -> DataFrame:
+        return links
+
+    def save(self, df: DataFrame, key: str) -> DataFrame:
+        return df.checkpoint(eager=True)
+
+    def final(self, df: DataFrame) -> DataFrame:
+        return df
+
+    def close(self) -> None:
+        return None
 
 
 class _BucketedTables:
-    """External bucketed tables written by one computation, dropped from the catalog at the end."""
+    """Saves DataFrames as external bucketed tables, dropped from the catalog at the end."""
 
     def __init__(self, spark: SparkSession, label: str):
         self.spark = spark
         self.folder = work_dir(spark, label)
         self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.names: list[str] = []
+        self.last_path: str | None = None
 
-    def write(self, df: DataFrame, key: str) -> tuple[DataFrame, str]:
+    def edges(self, links: DataFrame, key: str) -> DataFrame:
+        return self.save(links, key)
+
+    def save(self, df: DataFrame, key: str) -> DataFrame:
         name = f"linetally_{uuid.uuid4().hex}"
         path = f"{self.folder}/{name}"
         # Hash-partitioned on the bucket key first, so each task writes exactly one bucket file.
         clustered = df.repartition(self.buckets, key)
         clustered.write.bucketBy(self.buckets, key).sortBy(key).option("path", path).saveAsTable(name)
         self.names.append(name)
-        return self.spark.table(name), path
+        self.last_path = path
+        return self.spark.table(name)
+
+    def final(self, df: DataFrame) -> DataFrame:
+        """The last saved table read from its files, usable after the catalog entries are gone."""
+        return self.spark.read.parquet(self.last_path).select(*df.columns)
 
-    def drop_all(self) -> None:
+    def close(self) -> None:
         for name in self.names:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.names.clear()
@@ -67,6 +99,7 @@ def connected_components(
     member: str,
     items: DataFrame | None = None,
     max_rounds: int = 1000,
+    bucketed_edges_from: int = BUCKETED_EDGES_FROM,
 ) -> DataFrame:
     """``(item, component)``: the smallest item id of each item's connected component.
 
@@ -74,19 +107,19 @@ def connected_components(
     have no edges, which become their own component.
     """
     spark = edges.sparkSession
-    tables = _BucketedTables(spark, "components")
+    checkpoint_root(spark)
+    pairs = edges.select(item, member).where(F.col(item).isNotNull() & F.col(member).isNotNull()).distinct()
+    linking = pairs.groupBy(member).agg(F.count(F.lit(1)).alias("_items")).where(F.col("_items") >= 2).select(member)
+    links = pairs.join(linking, member, "left_semi").checkpoint(eager=True)
+    store = _BucketedTables(spark, "components") if links.count() >= bucketed_edges_from else _Checkpoints()
     try:
-        pairs = edges.select(item, member).where(F.col(item).isNotNull() & F.col(member).isNotNull()).distinct()
-        linking = pairs.groupBy(member).agg(F.count(F.lit(1)).alias("_items")).where(F.col("_items") >= 2).select(member)
-        links = pairs.join(linking, member, "left_semi")
-        by_item, _ = tables.write(links, item)
-        by_member, _ = tables.write(links, member)
+        by_item, by_member = store.edges(links, item), store.edges(links, member)
 
         # First round straight from the edges: each member's smallest item, then each
         # item's smallest offer (never above its own id, since it offers itself).
         first = by_member.groupBy(member).agg(F.min(item).alias("_m"))
-        start = by_member.join(first, member).groupBy(item).agg(F.min("_m").alias("label"))
-        labels, labels_path = tables.write(start, item)
+        saved = store.save(by_member.join(first, member).groupBy(item).agg(F.min("_m").alias("label")), item)
+        labels = saved
 
         for _ in range(max_rounds):
             member_labels = by_item.join(labels, item).groupBy(member).agg(F.min("label").alias("_m"))
@@ -102,14 +135,14 @@ def connected_components(
                 "_prev",
                 F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label"))).alias("label"),
             )
-            written, labels_path = tables.write(jumped, item)
-            labels = written.select(item, "label")
-            if written.where(F.col("label") < F.col("_prev")).limit(1).count() == 0:
+            saved = store.save(jumped, item)
+            labels = saved.select(item, "label")
+            if saved.where(F.col("label") < F.col("_prev")).limit(1).count() == 0:
                 break
+        final = store.final(saved).select(item, "label")
     finally:
-        tables.drop_all()
+        store.close()
 
-    final = spark.read.parquet(labels_path).select(item, "label")
     all_items = pairs.select(item)
     if items is not None:
         all_items = all_items.unionByName(items.select(item).where(F.col(item).isNotNull()))

@@ -30,7 +30,8 @@ def union_find_components(pairs, items):
     return {i: find(i) for i in items}
 
 
-def test_components_on_chains_and_stars(spark):
+@pytest.mark.parametrize("bucketed_edges_from", [0, 10**12], ids=["bucketed", "checkpointed"])
+def test_components_on_chains_and_stars(spark, bucketed_edges_from):
     rnd = random.Random(3)
     # Made-up ids: a long chain a0-a1-...-a30 through users, two stars, isolated items.
     pairs = [(f"a{i:02d}", f"u{i}") for i in range(30)] + [(f"a{i + 1:02d}", f"u{i}") for i in range(30)]
@@ -40,8 +41,10 @@ def test_components_on_chains_and_stars(spark):
     items = sorted({p[0] for p in pairs} | {"lonely"})
     edges = spark.createDataFrame(pairs, "item string, member string")
     extra = spark.createDataFrame([(i,) for i in items], "item string")
-    got = {r.item: r.component for r in connected_components(edges, "item", "member", items=extra).collect()}
+    found = connected_components(edges, "item", "member", items=extra, bucketed_edges_from=bucketed_edges_from)
+    got = {r.item: r.component for r in found.collect()}
     assert got == union_find_components(pairs, items)
+    assert spark.catalog.listTables() == []
 
 
 def test_article_components_match_union_find(spark):
