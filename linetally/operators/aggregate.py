@@ -48,23 +48,23 @@ def value_summary(df: DataFrame, key: str, value: str) -> DataFrame:
 def lower_median(df: DataFrame, key: str, value: str, median: str = "median") -> DataFrame:
     """``(key, n, median)``: the value at 1-based position floor((n + 1) / 2) of each key's sorted values.
 
-    The values are first counted per distinct (key, value) -- partially
-    aggregated, so a key with many rows shrinks to its distinct values before
-    the shuffle -- and the median is found by a running count over those
-    distinct values. NaN sorts last; -0.0 and 0.0 count as one value.
+    Every row gets its position in the global order by (key, value) from a
+    range sort that splits even a key holding a third of all rows over many
+    tasks. Each key's first position and row count are partial aggregates, and
+    the median row is found by an equi-join on (key, position), a unique key, so
+    no task ever holds one key's values. NaN sorts last; -0.0 and 0.0 are equal
+    in the order and the median keeps its own sign.
     """
-    counts = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
-    ordered = Window.partitionBy(key).orderBy(F.col(value).asc())
-    whole = Window.partitionBy(key)
-    running = counts.select(
-        key,
-        value,
-        F.sum("_c").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_upto"),
-        (F.sum("_c").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_c")).alias("_before"),
-        F.sum("_c").over(whole).alias("n"),
+    from linetally.operators.ordering import with_position
+
+    positioned = with_position(df.select(key, value), [F.col(key).asc(), F.col(value).asc()], pos="_pos")
+    spans = positioned.groupBy(key).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("n"))
+    targets = spans.select(
+        F.col(key).alias("_key"),
+        "n",
+        (F.col("_first") + F.floor((F.col("n") + F.lit(1)) / F.lit(2)) - F.lit(1)).cast("long").alias("_target"),
     )
-    target = F.floor((F.col("n") + F.lit(1)) / F.lit(2))
-    hit = running.where((F.col("_before") < target) & (F.col("_upto") >= target))
+    hit = positioned.join(targets, (positioned[key] == targets["_key"]) & (positioned["_pos"] == targets["_target"]))
     return hit.select(key, F.col("n").cast("long").alias("n"), F.col(value).alias(median))
 
 
