@@ -21,10 +21,12 @@ whole input:
     map-side, so a huge tie is one row), the ``n`` best distinct values are
     taken with a per-partition top-``n`` (``TakeOrderedAndProject``), ranked,
     and joined back to the rows as a broadcast table of at most ``n`` rows;
-    no task ever sorts the rows themselves. With groups, a ``rank()`` filter
-    lets Spark trim every map partition to the top ``n`` of each group before
-    the shuffle (``WindowGroupLimit``), so even a group holding a third of all
-    rows reaches its reducer already cut down.
+    no task ever sorts the rows themselves. With groups, the same is done per
+    group: rows are counted per (group, value), a ``row_number()`` filter lets
+    Spark trim every map partition to the ``n`` best values of each group
+    before the shuffle (``WindowGroupLimit``), and the ranks are joined back
+    on (group, value), so neither a group holding a third of all rows nor a
+    huge tie at the cut-off ever lands whole in one task.
 """
 
 from __future__ import annotations
@@ -141,13 +143,23 @@ def _global_top(df: DataFrame, metric: str, n: int, descending: bool, rank_col:
 
 def _grouped_top(df: DataFrame, metric: str, n: int, by: list[str], descending: bool, rank_col: str, weight: str | None) -> DataFrame:
     order = _metric_order(metric, descending)
-    w = Window.partitionBy(*by).orderBy(order)
-    # rank() counts rows, so it never exceeds the weighted rank: filtering on it
-    # first is safe, and it lets Spark cut each map partition to the top n.
-    pre = df.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") <= n)
-    if weight is None:
-        return pre.withColumn(rank_col, F.col("_rank").cast("long")).drop("_rank") if rank_col != "_rank" else pre
-    upto = F.sum(weight).over(w.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    peers = F.sum(weight).over(w.rangeBetween(Window.currentRow, Window.currentRow))
-    ranked = pre.drop("_rank").withColumn(rank_col, (upto - peers + F.lit(1)).cast("long"))
-    return ranked.where(F.col(rank_col) <= n)
+    w = F.col(weight) if weight else F.lit(1)
+    # Rows per (group, value), combined map-side: a tie of any size is one row here.
+    per_value = df.groupBy(*by, metric).agg(F.sum(w).alias("_w"))
+    within = Window.partitionBy(*by).orderBy(order)
+    # A value of rank <= n is among its group's n best distinct values; the
+    # row_number() filter lets Spark cut each map partition to those per group.
+    best = per_value.withColumn("_i", F.row_number().over(within)).where(F.col("_i") <= n)
+    ahead = within.rowsBetween(Window.unboundedPreceding, -1)
+    ranks = best.select(
+        *[F.col(c).alias(f"_by_{i}") for i, c in enumerate(by)],
+        F.col(metric).alias("_value"),
+        (F.lit(1) + F.coalesce(F.sum("_w").over(ahead), F.lit(0))).cast("long").alias(rank_col),
+    ).where(F.col(rank_col) <= n)
+    # Rows keep their own values; the join key (group, value) of a huge tie is split by AQE.
+    matches = [df[c].eqNullSafe(ranks[f"_by_{i}"]) for i, c in enumerate(by)] + [df[metric] == ranks["_value"]]
+    condition = matches[0]
+    for extra in matches[1:]:
+        condition = condition & extra
+    joined = df.join(ranks, condition)
+    return joined.drop(*[f"_by_{i}" for i in range(len(by))], "_value")
