@@ -107,3 +107,18 @@ def test_expand_counts_makes_one_row_per_unit(spark):
     df = spark.createDataFrame([("a", 1), ("b", 25_003), ("c", 10_000)], "k string, w bigint")
     got = {r.k: r["count"] for r in expand_counts(df, "w").groupBy("k").count().collect()}
     assert got == {"a": 1, "b": 25_003, "c": 10_000}
+
+
+def test_operators_accept_empty_input(spark):
+    from linetally.operators import connected_components, frequent_items
+
+    empty = spark.createDataFrame([], "g string, v bigint")
+    assert with_position(empty, [F.col("v").asc()]).count() == 0
+    assert top_n_with_ties(empty, "v", 3).count() == 0
+    assert top_n_with_ties(empty, "v", 3, by=("g",)).count() == 0
+    assert lower_median(spark.createDataFrame([], "account string, cost double"), "account", "cost").count() == 0
+    no_edges = spark.createDataFrame([], "item string, member string")
+    items = spark.createDataFrame([("a",), ("b",)], "item string")
+    assert sorted(map(tuple, connected_components(no_edges, "item", "member", items=items).collect())) == [("a", "a"), ("b", "b")]
+    words = spark.createDataFrame([], "word string")
+    assert frequent_items(words, words, "word", 0.005, 0.003).count() == 0
