@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linetally.session import materialize
+
 KV_COLUMNS = ("k", "v", "seq")
 
 # Largest number of distinct lookup keys sent to every task instead of shuffling the store.
@@ -58,7 +60,10 @@ def kv_get(
     wanted = ["v", "seq"] if with_seq else ["v"]
     found = store.select(F.col("k").alias("_k"), *wanted)
     if broadcast_keys_limit:
-        asked = keys.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+        distinct_keys = keys.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+        # Saved once and never larger than the bound plus one row: it is both the
+        # size check and, when under the bound, the broadcast key set.
+        asked = materialize(distinct_keys.limit(broadcast_keys_limit + 1))
         if asked.count() <= broadcast_keys_limit:
             # At most one store row per asked key, so the hits share the keys' size bound.
             hits = found.join(F.broadcast(asked), "_k")
