@@ -135,14 +135,18 @@ def top_articles_per_prefix(spark: SparkSession, folder: str, n: int = PREFIX_TO
 
 
 def article_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
-    """``(article_id, lines, users)``: lines per article id and distinct users over all its lines."""
-    lines = _lines(spark, folder)
-    per_article = list_size(lines, keep=()).where(F.col("article_id").isNotNull()).groupBy("article_id").agg(
-        F.count(F.lit(1)).alias("lines")
+    """``(article_id, lines, users)``: lines per article id and distinct users over all its lines.
+
+    One pass: each line yields a null marker (counted as a line) and its
+    non-empty user fields (counted distinct; the distinct count skips nulls).
+    """
+    per_line = with_members(_lines(spark, folder)).where(F.col("article_id").isNotNull())
+    users = F.filter("members", lambda u: u != F.lit(""))
+    marked = per_line.select("article_id", F.explode(F.concat(F.array(F.lit(None).cast("string")), users)).alias("user_id"))
+    return marked.groupBy("article_id").agg(
+        F.count(F.when(F.col("user_id").isNull(), F.lit(1))).alias("lines"),
+        F.count_distinct("user_id").alias("users"),
     )
-    audiences = article_users(lines).distinct().groupBy("article_id").agg(F.count(F.lit(1)).alias("users"))
-    joined = per_article.join(audiences, "article_id", "left")
-    return joined.select("article_id", "lines", F.coalesce(F.col("users"), F.lit(0)).cast("long").alias("users"))
 
 
 def user_article_counts(spark: SparkSession, folder: str) -> DataFrame:
