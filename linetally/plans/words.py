@@ -100,6 +100,11 @@ def tokenize_lines(spark: SparkSession, folder: str) -> DataFrame:
     return tokenize_with_position(table(spark, folder, TEXT_LINES))
 
 
+def corpus_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """``(word)``: one row per token of the corpus, in no order."""
+    return tokenize_words(table(spark, folder, TEXT_LINES))
+
+
 def corpus_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """``(word, n)``: occurrences of every token of the corpus."""
     return word_count(table(spark, folder, TEXT_LINES))
@@ -189,6 +194,8 @@ def approx_heavy_hitter_words(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same results
 
+TOKENS_ONLY_SQL = f"SELECT word FROM ({TOKENS_SQL})"
+
 WORD_COUNT_SQL = f"SELECT word, count(*) AS n FROM ({TOKENS_SQL}) GROUP BY word"
 
 WORD_COUNT_JOB_SQL = f"SELECT word, n, row_number() OVER (ORDER BY word) AS pos FROM ({WORD_COUNT_SQL})"

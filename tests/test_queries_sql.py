@@ -17,6 +17,7 @@ CASES = [
     (words.word_frequency_ranking, words.WORD_FREQUENCY_RANKING_SQL),
     (words.text_line_replays, words.TEXT_LINE_REPLAYS_SQL),
     (words.sort_words, words.SORT_WORDS_SQL),
+    (words.corpus_tokens, words.TOKENS_ONLY_SQL),
     (articles.parse_article_lines, articles.PARSE_ARTICLE_LINES_SQL),
     (articles.article_user_counts, articles.ARTICLE_USER_COUNTS_SQL),
     (articles.article_ranking, articles.ARTICLE_RANKING_SQL),
