@@ -63,3 +63,16 @@ def test_a_hot_repeated_sort_key_is_split_across_partitions(spark):
     assert hot_parts >= 2
     ordered = [r.pos for r in positioned.orderBy("pos").select("pos").collect()]
     assert ordered == list(range(1, 30_001))
+
+
+def test_spread_scan_keeps_pushdown_and_pruning(spark):
+    from pyspark.sql import functions as F
+
+    from linetally.plans.common import ARTICLE_USER_LINES, table
+
+    lines = table(spark, scale_dir("sf0.01"), ARTICLE_USER_LINES)
+    assert lines.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    recent = lines.where(F.col("file_time") >= F.lit("2026-12-01").cast("timestamp")).select("line")
+    plan = recent._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(file_time), GreaterThanOrEqual(file_time" in plan
+    assert "ReadSchema: struct<line:string,file_time:timestamp>" in plan
