@@ -156,3 +156,15 @@ def test_delta_table_compacts_and_reruns_idempotently(spark, scratch):
     # Deltas 0 and 1 are covered by base 1, the predecessor of base 3; later ones stay.
     assert rows_of(table.deltas.read_range(upto=1) or spark.createDataFrame([], "k string, v string, seq bigint")) == []
     assert table.deltas.read_range(after=1) is not None
+
+
+def test_additive_delta_table_never_counts_a_batch_twice(spark, scratch):
+    from linetally.streaming.tables import DeltaTable, summed
+
+    table = DeltaTable(spark, os.path.join(scratch, "totals"), "word string, n bigint", summed(("word",), ("n",)), compact_every=2)
+    batches = [[("a", 1), ("b", 2)], [("a", 3)], [("c", 1), ("a", 1)], [("b", 5)], [("a", 10)]]
+    for batch_id, rows in enumerate(batches):
+        table.write_batch(spark.createDataFrame(rows, "word string, n bigint"), batch_id)
+    table.write_batch(spark.createDataFrame(batches[3], "word string, n bigint"), 3)
+    table.write_batch(spark.createDataFrame(batches[4], "word string, n bigint"), 4)
+    assert rows_of(table.read()) == [("a", 15), ("b", 7), ("c", 1)]
