@@ -1,152 +1,76 @@
-"""Connected components of items linked through shared members.
-
-Two items (articles) are linked when some member (user) appears with both. The
-item-item graph is never built: a popular member would produce all pairs of
-its items. Instead labels propagate over the bipartite item-member edge list:
-
-1. every item starts with the smallest item of its members;
-2. each member takes the smallest label among its items (a ``groupBy`` with
-   partial aggregation, so a member on a large share of lines is combined per
-   map task);
-3. each item takes the smallest label among its members;
-4. each item then also takes the label of its label (pointer jumping: a label
-   is always an item of the same component, so this only shortcuts chains);
-5. repeat until no label changes.
-
-Members seen with only one item link nothing and are dropped up front. The
-linking edges are saved once with a checkpoint and counted. From
-``BUCKETED_EDGES_FROM`` edges on, they are also written as two bucketed tables,
-by item and by member, with as many buckets as shuffle partitions; the joins of
-every round then read the edges in place and shuffle only the per-member and
-per-item minima, never the edges. Below that size the fixed cost of bucketed
-writes outweighs the shuffles, and checkpointed DataFrames are used instead.
-Each round's labels are saved the same way, which also cuts the lineage, so
-rounds neither grow the plan nor recompute earlier rounds after a lost
-executor. Pointer jumping halves label chains each round, so the number of
-rounds grows with the logarithm of the component diameter.
-
-Bucketed tables are external tables in the run's own work folder under the
-session's checkpoint location; their catalog entries are dropped when the
-components are computed, and the result reads the final label files directly.
-"""
-
-from __future__ import annotations
-
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from linetally.session import checkpoint_root, work_dir
-
+"""Connected components over links between nodes, or between items that share members.
 
-# Number of linking edges from which the edges and labels are kept in bucketed tables.
-BUCKETED_EDGES_FROM = 20_000_000
+Links are kept as ``(node, low)`` rows with ``low < node``. Every round does two
+steps that keep nodes connected and only ever lower ``low``:
 
+1. each link is moved from ``low`` to the smallest neighbour of ``low``;
+2. the smallest neighbour of each node takes over the node's other neighbours.
 
-class _Checkpoints:
-    """Saves DataFrames with reliable checkpoints; nothing to clean up."""
-
-    def edges(self, links: DataFrame, key: str) -> DataFrame:
-        return links
+Both halve long chains whatever the order of the ids along them, so the number
+of rounds grows with the logarithm of the longest chain. Rounds go on until the
+links no longer change: then every node points straight at the smallest node of
+its component. A node with very many links is aggregated before the shuffle and
+joined on its id, where adaptive execution splits it; no node's links are ever
+gathered in one row. Each round is saved with a checkpoint, which cuts the
+lineage and survives lost executors.
+"""
 
-    def save(self, df: DataFrame, key: str) -> DataFrame:
-        return df.checkpoint(eager=True)
+from __future__ import annotations
 
-    def final(self, df: DataFrame) -> DataFrame:
-        return df
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-    def close(self) -> None:
-        return None
+from linetally.session import materialize
 
 
-class _BucketedTables:
-    """Saves DataFrames as external bucketed tables, dropped from the catalog at the end."""
+def components_of_links(links: DataFrame, left: str, right: str) -> DataFrame:
+    """``(node, component)`` of every linked node: the smallest node it can reach.
 
-    def __init__(self, spark: SparkSession, label: str):
-        self.spark = spark
-        self.folder = work_dir(spark, label)
-        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.names: list[str] = []
-        self.last_path: str | None = None
+    Links with a null end or from a node to itself are ignored; a node that has
+    no other link is not in the result.
+    """
+    ends = links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("low"))
+    complete = links[left].isNotNull() & links[right].isNotNull() & (links[left] != links[right])
+    edges = materialize(ends.where(complete).distinct())
+    state = _state(edges)
+    while True:
+        edges = materialize(_one_round(edges))
+        previous, state = state, _state(edges)
+        if state == previous:
+            break
+    roots = edges.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
+    return edges.select("node", F.col("low").alias("component")).unionByName(roots)
+
+
+def _one_round(edges: DataFrame) -> DataFrame:
+    moved = (
+        edges.join(_lowest(edges).withColumnRenamed("node", "low"), "low", "left")
+        .select("node", F.coalesce("lowest", "low").alias("low"))
+        .distinct()
+    )
+    taken = moved.join(_lowest(moved), "node")
+    ends = F.explode(F.array("node", "low")).alias("node")
+    return taken.select(ends, F.col("lowest").alias("low")).where(F.col("node") != F.col("low")).distinct()
 
-    def edges(self, links: DataFrame, key: str) -> DataFrame:
-        return self.save(links, key)
 
-    def save(self, df: DataFrame, key: str) -> DataFrame:
-        name = f"linetally_{uuid.uuid4().hex}"
-        path = f"{self.folder}/{name}"
-        # Hash-partitioned on the bucket key first, so each task writes exactly one bucket file.
-        clustered = df.repartition(self.buckets, key)
-        clustered.write.bucketBy(self.buckets, key).sortBy(key).option("path", path).saveAsTable(name)
-        self.names.append(name)
-        self.last_path = path
-        return self.spark.table(name)
+def _lowest(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("low").alias("lowest"))
 
-    def final(self, df: DataFrame) -> DataFrame:
-        """The last saved table read from its files, usable after the catalog entries are gone."""
-        return self.spark.read.parquet(self.last_path).select(*df.columns)
 
-    def close(self) -> None:
-        for name in self.names:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.names.clear()
+def _state(edges: DataFrame) -> tuple:
+    """A fingerprint of the set of links, equal for two rounds only if nothing changed."""
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "low")), F.bit_xor(F.xxhash64("low", "node"))).first())
 
 
-def connected_components(
-    edges: DataFrame,
-    item: str,
-    member: str,
-    items: DataFrame | None = None,
-    max_rounds: int = 1000,
-    bucketed_edges_from: int = BUCKETED_EDGES_FROM,
-) -> DataFrame:
-    """``(item, component)``: the smallest item id of each item's connected component.
+def connected_components(edges: DataFrame, item: str, member: str, items: DataFrame | None = None) -> DataFrame:
+    """``(item, component)``: the smallest item id among the items that chains of shared members connect.
 
     ``edges`` holds (item, member) pairs; ``items`` optionally adds items that
-    have no edges, which become their own component.
+    have no edges, which become their own component. A member links each of its
+    items to its smallest one, never all pairs of them.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
     pairs = edges.select(item, member).where(F.col(item).isNotNull() & F.col(member).isNotNull()).distinct()
-    linking = pairs.groupBy(member).agg(F.count(F.lit(1)).alias("_items")).where(F.col("_items") >= 2).select(member)
-    links = pairs.join(linking, member, "left_semi").checkpoint(eager=True)
-    store = _BucketedTables(spark, "components") if links.count() >= bucketed_edges_from else _Checkpoints()
-    try:
-        by_item, by_member = store.edges(links, item), store.edges(links, member)
-
-        # First round straight from the edges: each member's smallest item, then each
-        # item's smallest offer (never above its own id, since it offers itself).
-        first = by_member.groupBy(member).agg(F.min(item).alias("_m"))
-        saved = store.save(by_member.join(first, member).groupBy(item).agg(F.min("_m").alias("label")), item)
-        labels = saved
-
-        for _ in range(max_rounds):
-            member_labels = by_item.join(labels, item).groupBy(member).agg(F.min("label").alias("_m"))
-            offered = by_member.join(member_labels, member).groupBy(item).agg(F.min("_m").alias("_offer"))
-            propagated = labels.join(offered, item).select(
-                item,
-                F.col("label").alias("_prev"),
-                F.least(F.col("label"), F.col("_offer")).alias("label"),
-            )
-            parents = propagated.select(F.col(item).alias("_parent"), F.col("label").alias("_grand"))
-            jumped = propagated.join(parents, propagated["label"] == parents["_parent"], "left").select(
-                item,
-                "_prev",
-                F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label"))).alias("label"),
-            )
-            saved = store.save(jumped, item)
-            labels = saved.select(item, "label")
-            if saved.where(F.col("label") < F.col("_prev")).limit(1).count() == 0:
-                break
-        final = store.final(saved).select(item, "label")
-    finally:
-        store.close()
-
-    all_items = pairs.select(item)
-    if items is not None:
-        all_items = all_items.unionByName(items.select(item).where(F.col(item).isNotNull()))
-    # Items without a linking member are their own component.
-    return all_items.distinct().join(final, item, "left").select(
-        item, F.coalesce(F.col("label"), F.col(item)).alias("component")
-    )
+    smallest = pairs.groupBy(member).agg(F.min(item).alias("_smallest"))
+    found = components_of_links(pairs.join(smallest, member), item, "_smallest").withColumnRenamed("node", item)
+    all_items = pairs.select(item) if items is None else items.select(item).where(F.col(item).isNotNull()).unionByName(pairs.select(item))
+    return all_items.distinct().join(found, item, "left").select(item, F.coalesce("component", item).alias("component"))

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from compare import scale_dir
-from linetally.operators import connected_components
+from linetally.operators import connected_components, graph
 from linetally.plans import articles, costs, words
 
 
@@ -30,8 +30,7 @@ def union_find_components(pairs, items):
     return {i: find(i) for i in items}
 
 
-@pytest.mark.parametrize("bucketed_edges_from", [0, 10**12], ids=["bucketed", "checkpointed"])
-def test_components_on_chains_and_stars(spark, bucketed_edges_from):
+def test_components_on_chains_and_stars(spark):
     rnd = random.Random(3)
     # Made-up ids: a long chain a0-a1-...-a30 through users, two stars, isolated items.
     pairs = [(f"a{i:02d}", f"u{i}") for i in range(30)] + [(f"a{i + 1:02d}", f"u{i}") for i in range(30)]
@@ -41,10 +40,18 @@ def test_components_on_chains_and_stars(spark, bucketed_edges_from):
     items = sorted({p[0] for p in pairs} | {"lonely"})
     edges = spark.createDataFrame(pairs, "item string, member string")
     extra = spark.createDataFrame([(i,) for i in items], "item string")
-    found = connected_components(edges, "item", "member", items=extra, bucketed_edges_from=bucketed_edges_from)
+    found = connected_components(edges, "item", "member", items=extra)
     got = {r.item: r.component for r in found.collect()}
     assert got == union_find_components(pairs, items)
-    assert spark.catalog.listTables() == []
+
+
+def test_components_of_a_chain_in_falling_order(spark, monkeypatch):
+    rounds, one_round = [], graph._one_round
+    monkeypatch.setattr(graph, "_one_round", lambda edges: rounds.append(1) or one_round(edges))
+    chain = [0, *range(200, 0, -1)]
+    found = graph.components_of_links(spark.createDataFrame(list(zip(chain, chain[1:])), "a long, b long"), "a", "b")
+    assert sorted(map(tuple, found.collect())) == [(node, 0) for node in range(201)]
+    assert len(rounds) <= 20
 
 
 def test_article_components_match_union_find(spark):
