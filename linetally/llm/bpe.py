@@ -190,6 +190,11 @@ class PairMerges:
             ranks[at[before] - 1, before] = self.ranks(symbols[at[before] - 1, before], symbols[at[before], before])
         return done
 
+    def with_specials(self, texts: pa.Array) -> np.ndarray:
+        """Whether each text holds the string of a special token."""
+        found = [pc.fill_null(pc.match_substring(texts, special), False).to_numpy(zero_copy_only=False) for special in self.specials]
+        return np.any([np.zeros(len(texts), dtype=bool), *found], axis=0)
+
     def library_ids(self, text: str) -> list[int]:
         """The ids of any text as the library gives them, without added special tokens."""
         return _library(self.definition).encode(text, add_special_tokens=False).ids
@@ -264,8 +269,7 @@ class EncodedSlice:
         known = normalized(texts, merges.style)
         data, offsets = text_bytes(known)
         starts, ends, self.first, aside = pretokens(data, offsets, merges.style)
-        for special in merges.specials:
-            aside |= pc.fill_null(pc.match_substring(texts, special), False).to_numpy(zero_copy_only=False)
+        aside |= merges.with_specials(texts)
         hashes, sample, self.inverse = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
         place = np.minimum(np.searchsorted(merges.whole_hashes, hashes), len(merges.whole_hashes) - 1)
         whole = merges.whole_hashes[place] == hashes

@@ -36,36 +36,57 @@ class HashedWords:
     """The distinct lower-cased words of some texts, where they stand, and the character sequences in each."""
 
     def __init__(self, texts: pa.Array):
-        data, offsets = text_bytes(pc.utf8_lower(pc.fill_null(texts, "")))
-        starts, ends, self.first = word_spans(data, offsets)
-        self.words, sample, self.inverse = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        starts, ends = starts[sample], ends[sample]
+        lowered = pa.RecordBatch.from_arrays([pc.utf8_lower(pc.fill_null(texts, ""))], ["text"])
+        hashes, distinct, spelled, sizes, counts = [], [], [], [], [np.zeros(1, dtype=np.int64)]
+        for part in text_slices(lowered):
+            data, offsets = text_bytes(part.column(0))
+            starts, ends, first = word_spans(data, offsets)
+            hashes.append(span_hashes(data, starts, ends))
+            own, sample = np.unique(hashes[-1], return_index=True)
+            distinct.append(own)
+            sizes.append((ends - starts)[sample])
+            spelled.append(data[ragged_positions(starts[sample], sizes[-1])])
+            counts.append(np.diff(first))
+        self.first = np.cumsum(np.concatenate(counts))
+        none = np.zeros(0, dtype=np.uint64)
+        self.words, sample = np.unique(np.concatenate([none, *distinct]), return_index=True)
+        self.inverse = np.searchsorted(self.words, np.concatenate([none, *hashes]))
+        lengths = np.concatenate([none.astype(np.int64), *sizes])
+        self._find_sequences(np.concatenate([none.astype(np.uint8), *spelled]), (np.cumsum(lengths) - lengths)[sample], lengths[sample])
+
+    def _find_sequences(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
         owners, values = [], []
         for size in SEQUENCES:
-            counts = np.maximum(ends - starts - size + 1, 0)
+            counts = np.maximum(lengths - size + 1, 0)
             begins = ragged_positions(starts, counts)
             hashes = span_hashes(data, begins, begins + size)
-            owner = np.repeat(np.arange(len(starts)), counts)
-            initial_ones = begins == starts[owner]
-            owners += [owner, owner[initial_ones]]
-            values += [hashes, mix(hashes[initial_ones])]
-        self.owner = np.concatenate(owners)
-        order = np.argsort(self.owner, kind="stable")
-        self.owner, self.sequences = self.owner[order], np.concatenate(values)[order]
+            owner = np.repeat(np.arange(len(starts), dtype=np.int32), counts)
+            leading = begins == starts[owner]
+            owners += [owner, owner[leading]]
+            values += [hashes.astype(np.uint32), mix(hashes[leading]).astype(np.uint32)]
+        owner = np.concatenate(owners)
+        order = np.argsort(owner, kind="stable")
+        self.owner, self.sequences = owner[order], np.concatenate(values)[order]
+        self.bounds = np.searchsorted(self.owner, np.arange(len(starts) + 1))
+
+    def sequences_of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``(sequences, counts)``: the character sequences of the given distinct words, one word after the other."""
+        counts = self.bounds[words + 1] - self.bounds[words]
+        return self.sequences[ragged_positions(self.bounds[words], counts)], counts
 
     def strongest(self, evidence: np.ndarray) -> np.ndarray:
         """For each distinct word, the highest evidence among its character sequences, 0 without any."""
         best = np.zeros(len(self.words), dtype=np.float32)
-        np.maximum.at(best, self.owner, evidence[self.sequences % np.uint64(BUCKETS)])
+        np.maximum.at(best, self.owner, evidence[self.sequences % np.uint32(BUCKETS)])
         return best
 
-    def means(self, vectors: np.ndarray) -> np.ndarray:
-        """For each distinct word, the mean vector of its character sequences."""
-        total = np.zeros((len(self.words), vectors.shape[1]), dtype=np.float32)
-        found = np.flatnonzero(np.diff(self.owner, prepend=-1))
-        if len(found):
-            total[self.owner[found]] = np.add.reduceat(vectors[self.sequences % np.uint64(len(vectors))], found)
-        return total / np.maximum(np.bincount(self.owner, minlength=len(self.words)), 1)[:, None]
+    def means(self, vectors: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """For each of the given distinct words, the mean vector of its character sequences."""
+        sequences, counts = self.sequences_of(words)
+        total, some = np.zeros((len(words), vectors.shape[1]), dtype=np.float32), counts > 0
+        if some.any():
+            total[some] = np.add.reduceat(vectors[sequences % np.uint32(len(vectors))], (np.cumsum(counts) - counts)[some])
+        return total / np.maximum(counts, 1)[:, None]
 
 
 def windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -77,17 +98,20 @@ def windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return first[owner] + inside, np.minimum(sizes[owner] - inside, WINDOW), owner
 
 
-def evidence(values: np.ndarray, documents: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """For each hash bucket, how far its share of toxic documents lies beyond chance, in the range -1 to 1.
+def tally(values: np.ndarray, documents: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Two rows of counts per hash bucket: the documents that hold it, and the toxic ones among them."""
+    pairs = np.unique(documents.astype(np.uint64) * np.uint64(BUCKETS) + values % np.uint64(BUCKETS))
+    buckets, toxic = (pairs % np.uint64(BUCKETS)).astype(np.int64), labels[(pairs // np.uint64(BUCKETS)).astype(np.int64)]
+    return np.stack((np.bincount(buckets, minlength=BUCKETS), np.bincount(buckets, weights=toxic, minlength=BUCKETS)))
+
+
+def evidence(counts: np.ndarray, share: float) -> np.ndarray:
+    """For each hash bucket, how far its part of toxic documents lies beyond the usual ``share``, from -1 to 1.
 
     Values within three standard deviations count as chance and give 0, so a word
     that only one or two sample documents hold says nothing.
     """
-    pairs = np.unique(documents.astype(np.uint64) * np.uint64(BUCKETS) + values % np.uint64(BUCKETS))
-    buckets, toxic = (pairs % np.uint64(BUCKETS)).astype(np.int64), labels[(pairs // np.uint64(BUCKETS)).astype(np.int64)]
-    count, positive = np.bincount(buckets, minlength=BUCKETS), np.bincount(buckets, weights=toxic, minlength=BUCKETS)
-    share = min(max(labels.mean(), 0.01), 0.99) if len(labels) else 0.5
-    deviation = (positive - share * count) / np.sqrt(share * (1 - share) * (count + 1))
+    deviation = (counts[1] - share * counts[0]) / np.sqrt(share * (1 - share) * (counts[0] + 1))
     return (np.sign(deviation) * np.clip((np.abs(deviation) - 3) / 3, 0, 1)).astype(np.float32)
 
 
@@ -103,50 +127,56 @@ class ToxicityNetwork:
             self.weights |= {f"attend_{way}": initial(random, 1, size), f"out_{way}": initial(random, 1, size)}
         self.weights["bias"] = np.zeros((1, 1), dtype=np.float32)
 
-    def inputs(self, hashed: HashedWords) -> np.ndarray:
-        """One input vector per distinct word, and a last one of zeros for places beyond the end of a text."""
+    def known(self, hashed: HashedWords) -> np.ndarray:
+        """The evidence on each distinct word and on its character sequences, and a one."""
         places = hashed.words % np.uint64(BUCKETS)
-        known = np.stack((self.words[places], hashed.strongest(self.sequences), np.ones(len(places), dtype=np.float32)), axis=1)
-        learned = self.weights["word_vectors"][hashed.words % np.uint64(VECTORS)], hashed.means(self.weights["sequence_vectors"])
-        table = np.concatenate((known, *learned), axis=1)
-        return np.concatenate((table, np.zeros((1, table.shape[1]), dtype=np.float32)))
+        return np.stack((self.words[places], hashed.strongest(self.sequences), np.ones(len(places), dtype=np.float32)), axis=1)
+
+    def inputs(self, hashed: HashedWords, known: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The input vectors of the given distinct words; the number after the last word gives zeros, for places beyond a text's end."""
+        real = words[words < len(hashed.words)]
+        learned = self.weights["word_vectors"][hashed.words[real] % np.uint64(VECTORS)], hashed.means(self.weights["sequence_vectors"], real)
+        table = np.zeros((len(words), known.shape[1] + sum(v.shape[1] for v in learned)), dtype=np.float32)
+        table[: len(real)] = np.concatenate((known[real], *learned), axis=1)
+        return table
 
-    def fit(self, texts: list[str], labels: list[int], rounds: int = 6, steps: int = 40, batch: int = 512, rate: float = 0.02) -> None:
+    def fit(self, texts: list[str], labels: list[int], rounds: int = 4, steps: int = 40, batch: int = 512, rate: float = 0.02) -> None:
         """Learns evidence from all texts, then the network from each one's most suspicious window of the moment."""
         if len(set(labels)) < 2:
             return
         answers, random, optimizer = np.array(labels, dtype=np.float64), np.random.default_rng(3), Adam(self.weights, rate)
         hashed = HashedWords(pa.array(texts, pa.large_string()))
         holder = np.repeat(np.arange(len(texts)), np.diff(hashed.first))
-        self.words = evidence(hashed.words[hashed.inverse], holder, answers)
-        uses = np.unique(holder * len(hashed.words) + hashed.inverse)
-        sizes, begins = np.bincount(hashed.owner, minlength=len(hashed.words)), np.searchsorted(hashed.owner, np.arange(len(hashed.words)))
-        self.sequences = self._sequence_evidence(hashed, uses, sizes, begins, answers)
+        share = float(answers.mean())
+        self.words = evidence(tally(hashed.words[hashed.inverse], holder, answers), share)
+        self.sequences = evidence(self._tally_sequences(hashed, answers), share)
+        known = self.known(hashed)
         begins, lengths, owner = windows(hashed.first)
         for turn in range(rounds):
-            scores = self._window_scores(hashed, begins, lengths)
             if turn == 0:
-                gain = np.concatenate(([0], np.cumsum(self.inputs(hashed)[hashed.inverse, :2].sum(axis=1))))
+                gain = np.concatenate(([0], np.cumsum(known[hashed.inverse, :2].sum(axis=1))))
                 scores = gain[begins + lengths] - gain[begins]
+            else:
+                scores = self._window_scores(hashed, known, begins, lengths)
             order = np.lexsort((-scores, owner))
             top = order[np.flatnonzero(np.diff(owner[order], prepend=-1))]
             clean = np.flatnonzero(answers[owner] == 0)
             for _ in range(steps):
                 rows = np.concatenate((random.choice(top, batch), random.choice(clean, batch // 4)))
-                optimizer.apply(self._gradients(hashed, begins[rows], lengths[rows], answers[owner[rows]]))
+                optimizer.apply(self._gradients(hashed, known, begins[rows], lengths[rows], answers[owner[rows]]))
             optimizer.rate *= 0.7
 
     @staticmethod
-    def _sequence_evidence(hashed: HashedWords, uses: np.ndarray, sizes: np.ndarray, begins: np.ndarray, answers: np.ndarray) -> np.ndarray:
-        """Evidence of character sequences, from a document at a time so that memory follows one part of the sample."""
-        documents, words = uses // len(hashed.words), uses % len(hashed.words)
-        pairs = []
-        for part in np.array_split(np.arange(len(uses)), len(uses) // 100_000 + 1):
-            counts = sizes[words[part]]
-            values = hashed.sequences[ragged_positions(begins[words[part]], counts)] % np.uint64(BUCKETS)
-            pairs.append(np.unique(np.repeat(documents[part], counts).astype(np.uint64) * np.uint64(BUCKETS) + values))
-        pairs = np.concatenate(pairs)
-        return evidence(pairs % np.uint64(BUCKETS), pairs // np.uint64(BUCKETS), answers)
+    def _tally_sequences(hashed: HashedWords, answers: np.ndarray) -> np.ndarray:
+        """Counts of the character sequences, some documents at a time so that memory stays small."""
+        counts = np.zeros((2, BUCKETS))
+        for start in range(0, len(answers), 100):
+            stop = min(start + 100, len(answers))
+            words = hashed.inverse[hashed.first[start] : hashed.first[stop]]
+            holder = np.repeat(np.arange(start, stop), np.diff(hashed.first[start : stop + 1]))
+            sequences, sizes = hashed.sequences_of(words)
+            counts += tally(sequences.astype(np.uint64), np.repeat(holder, sizes), answers)
+        return counts
 
     @staticmethod
     def _columns(hashed: HashedWords, begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -154,10 +184,11 @@ class ToxicityNetwork:
         source = np.minimum(begins + places, len(hashed.inverse) - 1)
         return np.where(places < lengths, hashed.inverse[source], len(hashed.words))
 
-    def _gradients(self, hashed: HashedWords, begins: np.ndarray, lengths: np.ndarray, answers: np.ndarray) -> dict[str, np.ndarray]:
+    def _gradients(self, hashed: HashedWords, known: np.ndarray, begins: np.ndarray, lengths: np.ndarray, answers: np.ndarray) -> dict[str, np.ndarray]:
         w, ways = self.weights, (("ahead", 1), ("back", -1))
         columns, inside = self._columns(hashed, begins, lengths), np.arange(WINDOW)[:, None] < lengths
-        inputs = self.inputs(hashed)[columns].transpose(0, 2, 1)
+        words, places = np.unique(columns, return_inverse=True)
+        inputs = self.inputs(hashed, known, words)[places.reshape(columns.shape)].transpose(0, 2, 1)
         traces = {way: Trace(w[f"in_{way}"] @ inputs[::order], w[f"state_{way}"]) for way, order in ways}
         outputs = {way: traces[way].outputs[::order] for way, order in ways}
         attention = softmax(np.where(inside, sum((w[f"attend_{way}"] @ outputs[way])[:, 0] for way, _ in ways), -1e9), axis=0)
@@ -171,25 +202,29 @@ class ToxicityNetwork:
             found[f"attend_{way}"] = np.einsum("tb,thb->h", to_attention, outputs[way])[None]
             reaching = w[f"out_{way}"].T * to_value[:, None] + w[f"attend_{way}"].T * to_attention[:, None]
             gates, found[f"state_{way}"] = traces[way].gradients(reaching[::order].astype(np.float32))
-            found[f"in_{way}"] = np.einsum("tgb,tdb->gd", gates, inputs[::order])
+            found[f"in_{way}"] = (gates @ inputs[::order].transpose(0, 2, 1)).sum(axis=0)
             back += (w[f"in_{way}"].T @ gates)[::order]
-        found["word_vectors"], found["sequence_vectors"] = self._vector_gradients(hashed, columns.ravel(), back.transpose(0, 2, 1).reshape(-1, back.shape[1]))
+        found["word_vectors"], found["sequence_vectors"] = self._vector_gradients(hashed, words, places.ravel(), back.transpose(0, 2, 1).reshape(-1, back.shape[1]))
         return {k: v.astype(np.float32) for k, v in found.items()}
 
-    def _vector_gradients(self, hashed: HashedWords, words: np.ndarray, gradients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _vector_gradients(self, hashed: HashedWords, words: np.ndarray, places: np.ndarray, gradients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         of_words, of_sequences = (np.zeros_like(self.weights[name]) for name in ("word_vectors", "sequence_vectors"))
-        width, real = of_words.shape[1], words < len(hashed.words)
-        words, gradients = words[real], gradients[real]
-        np.add.at(of_words, hashed.words[words] % np.uint64(VECTORS), gradients[:, 3 : 3 + width])
-        begins, ends = np.searchsorted(hashed.owner, words), np.searchsorted(hashed.owner, words, side="right")
-        counts = ends - begins
-        shares = np.repeat(gradients[:, 3 + width :] / np.maximum(counts, 1)[:, None], counts, axis=0)
-        np.add.at(of_sequences, hashed.sequences[ragged_positions(begins, counts)] % np.uint64(VECTORS), shares)
+        width, per_word = of_words.shape[1], np.stack([np.bincount(places, weights=g, minlength=len(words)) for g in gradients.T[3:]], axis=1)
+        words = words[words < len(hashed.words)]
+        per_word = per_word[: len(words)]
+        sequences, counts = hashed.sequences_of(words)
+        at_word, at_sequence = (hashed.words[words] % np.uint64(VECTORS)).astype(np.int64), (sequences % np.uint32(VECTORS)).astype(np.int64)
+        for i in range(width):
+            of_words[:, i] = np.bincount(at_word, weights=per_word[:, i], minlength=VECTORS)
+            shares = np.repeat(per_word[:, width + i] / np.maximum(counts, 1), counts)
+            of_sequences[:, i] = np.bincount(at_sequence, weights=shares, minlength=VECTORS)
         return of_words, of_sequences
 
-    def _window_scores(self, hashed: HashedWords, begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        w, table, scores = self.weights, self.inputs(hashed), np.zeros(len(begins))
-        tables = {way: np.ascontiguousarray((table @ w[f"in_{way}"].T).T) for way in ("ahead", "back")}
+    def _window_scores(self, hashed: HashedWords, known: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        w, scores = self.weights, np.zeros(len(begins))
+        parts = np.array_split(np.arange(len(hashed.words) + 1), len(hashed.words) // 20_000 + 1)
+        table = np.concatenate([self.inputs(hashed, known, part) for part in parts])
+        tables = {way: table @ w[f"in_{way}"].T for way in ("ahead", "back")}
         for at in range(0, len(begins), TOGETHER):
             part = slice(at, at + TOGETHER)
             columns, inside = self._columns(hashed, begins[part], lengths[part]), np.arange(WINDOW)[:, None] < lengths[part]
@@ -197,7 +232,7 @@ class ToxicityNetwork:
             for way, order in (("ahead", range(WINDOW)), ("back", range(WINDOW - 1, -1, -1))):
                 state, heads = np.zeros((w[f"state_{way}"].shape[1], columns.shape[1]), dtype=np.float32), np.concatenate((w[f"attend_{way}"], w[f"out_{way}"]))
                 for t in order:
-                    state = step(tables[way].take(columns[t], axis=1), w[f"state_{way}"], state)[0]
+                    state = step(np.ascontiguousarray(tables[way].take(columns[t], axis=0).T), w[f"state_{way}"], state)[0]
                     of_attention, of_value = heads @ state
                     attention[t] += of_attention
                     values[t] += of_value
@@ -209,11 +244,11 @@ class ToxicityNetwork:
         hashed, best = HashedWords(texts), np.zeros(len(texts))
         begins, lengths, owner = windows(hashed.first)
         if len(owner):
-            np.maximum.at(best, owner, self._window_scores(hashed, begins, lengths))
+            np.maximum.at(best, owner, self._window_scores(hashed, self.known(hashed), begins, lengths))
         return best
 
 
-def train_toxicity_network(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic", per_label: int = 2500, longest: int = 20_000) -> ToxicityNetwork:
+def train_toxicity_network(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic", per_label: int = 2500, longest: int = 6_000) -> ToxicityNetwork:
     """A network fitted on about ``per_label`` toxic and as many clean texts of at most ``longest`` characters.
 
     Rows without text or label teach nothing. With one label only, every text scores alike.
