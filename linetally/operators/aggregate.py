@@ -57,7 +57,8 @@ def lower_median(df: DataFrame, key: str, value: str, median: str = "median") ->
     """
     from linetally.operators.ordering import with_position
 
-    positioned = with_position(df.select(key, value), [F.col(key).asc(), F.col(value).asc()], pos="_pos")
+    tie = [c for c in df.columns if c not in (key, value)]
+    positioned = with_position(df, [F.col(key).asc(), F.col(value).asc()], pos="_pos", tie=tie)
     spans = positioned.groupBy(key).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("n"))
     targets = spans.select(
         F.col(key).alias("_key"),

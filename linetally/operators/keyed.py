@@ -22,13 +22,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linetally.session import materialize
 
 KV_COLUMNS = ("k", "v", "seq")
 
-# Largest number of distinct lookup keys sent to every task instead of shuffling the store.
-BROADCAST_KEYS_LIMIT = 2_000_000
-
 
 def _candidates(store: DataFrame, updates: DataFrame) -> DataFrame:
     return store.select(*KV_COLUMNS).unionByName(updates.select(*KV_COLUMNS))
@@ -45,32 +41,14 @@ def kv_put(store: DataFrame, updates: DataFrame) -> DataFrame:
     return latest_per_key(_candidates(store, updates))
 
 
-def kv_get(
-    keys: DataFrame,
-    store: DataFrame,
-    key: str = "k",
-    with_seq: bool = False,
-    broadcast_keys_limit: int | None = BROADCAST_KEYS_LIMIT,
-) -> DataFrame:
+def kv_get(keys: DataFrame, store: DataFrame, key: str = "k", with_seq: bool = False) -> DataFrame:
     """Every row of ``keys`` with the stored ``v`` (and ``seq``) of its key, null when absent.
 
-    Store keys are unique. With ``broadcast_keys_limit`` set, the distinct
-    lookup keys are counted (one scan of the lookups) to pick the plan.
+    Store keys are unique. Spark picks the join by the bytes of both sides.
     """
     wanted = ["v", "seq"] if with_seq else ["v"]
     found = store.select(F.col("k").alias("_k"), *wanted)
-    if broadcast_keys_limit:
-        distinct_keys = keys.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-        # Saved once and never larger than the bound plus one row: it is both the
-        # size check and, when under the bound, the broadcast key set.
-        asked = materialize(distinct_keys.limit(broadcast_keys_limit + 1))
-        if asked.count() <= broadcast_keys_limit:
-            # At most one store row per asked key, so the hits share the keys' size bound.
-            hits = found.join(F.broadcast(asked), "_k")
-            joined = keys.join(F.broadcast(hits), keys[key] == hits["_k"], "left")
-            return joined.drop("_k")
-    joined = keys.join(found, keys[key] == found["_k"], "left")
-    return joined.drop("_k")
+    return keys.join(found, keys[key] == found["_k"], "left").drop("_k")
 
 
 def latest_writes(updates: DataFrame) -> DataFrame:

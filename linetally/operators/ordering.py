@@ -39,10 +39,6 @@ from pyspark.sql import functions as F
 from linetally.functions.columns import ColumnOrName, as_column
 from linetally.session import checkpoint_root
 
-# Largest number of rows a rank table may have and still be broadcast. The rank
-# table of a global top-N holds at most ``n`` rows, so ``n`` is its size bound.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def _orderings(order: Sequence[ColumnOrName]) -> list[Column]:
     return [as_column(o) for o in order]
@@ -58,19 +54,16 @@ def sort_by_metric_desc(df: DataFrame, metric: str, *tiebreak: ColumnOrName) ->
     return df.orderBy(F.col(metric).desc(), *_orderings(tiebreak))
 
 
-# Seed of the tie-breaking key appended to sorts. Rows equal in every ordering column
-# may appear in any order; a random last key lets range partitioning split a long run
-# of equal keys (one hot key with one repeated value) over many tasks. The scan order
-# is fixed, so the seeded values repeat when a task is retried.
-TIE_SPLIT_SEED = 20261231
-
+def spread_ties(order: Sequence[ColumnOrName], tie: Sequence[str] = ()) -> list[Column]:
+    """The orderings followed by a hash of the ``tie`` columns, which tell equal rows apart.
 
-def spread_ties(order: Sequence[ColumnOrName]) -> list[Column]:
-    """The orderings followed by a seeded random key that only orders rows equal in all of them."""
-    return _orderings(order) + [F.rand(TIE_SPLIT_SEED).asc()]
+    A long run of equal keys (one hot key with one repeated value) is then split
+    over many tasks, and a row keeps its place when a task is retried.
+    """
+    return [*_orderings(order), *([F.xxhash64(*tie).asc()] if tie else [])]
 
 
-def with_position(df: DataFrame, order: Sequence[ColumnOrName], pos: str = "pos") -> DataFrame:
+def with_position(df: DataFrame, order: Sequence[ColumnOrName], pos: str = "pos", tie: Sequence[str] = ()) -> DataFrame:
     """``df`` in the given total order with a 1-based ``pos`` column.
 
     The sorted, tagged rows are saved once with a reliable ``checkpoint`` in the
@@ -79,10 +72,12 @@ def with_position(df: DataFrame, order: Sequence[ColumnOrName], pos: str = "pos"
     could sample different range boundaries and disagree on partition sizes.)
     Rows equal in every ordering column take their positions in any order;
     list every output column in ``order`` when positions must be reproducible.
+    ``tie`` names columns that tell such rows apart; they only split long runs of
+    equal rows over tasks and are dropped.
     """
     checkpoint_root(df.sparkSession)
-    columns = df.columns
-    tagged = df.orderBy(*spread_ties(order)).select(
+    columns = [c for c in df.columns if c not in tie]
+    tagged = df.orderBy(*spread_ties(order, tie)).select(
         *columns,
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_row"),
@@ -136,8 +131,6 @@ def _global_top(df: DataFrame, metric: str, n: int, descending: bool, rank_col:
         metric,
         (F.lit(1) + F.coalesce(F.sum("_w").over(ahead), F.lit(0))).cast("long").alias(rank_col),
     ).where(F.col(rank_col) <= n)
-    if n <= BROADCAST_ROW_LIMIT:
-        ranks = F.broadcast(ranks)
     return df.join(ranks, metric)
 
 

@@ -23,7 +23,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linetally.session import materialize
 
 # Relative standard errors that keep a 2-sigma (95%) interval inside the
 # stated tolerance: 2% overall, 5% per group.
@@ -62,31 +61,15 @@ def heavy_hitters(counts: DataFrame, item: str, count: str, share: float, alias:
     return counts.where(keep).select(item, F.col(count).cast("double").alias(alias))
 
 
-def frequent_items(
-    items: DataFrame,
-    sample: DataFrame,
-    item: str,
-    share: float,
-    candidate_share: float,
-    alias: str = "n_est",
-) -> DataFrame:
-    """``(item, alias)``: items that are at least ``share`` of all rows of ``items``, with exact counts.
+def frequent_items(items: DataFrame, item: str, share: float, alias: str = "n_est", margin: float = 0.1, tracked: int = 10_000) -> DataFrame:
+    """``(item, alias)``: every item that makes up at least ``share`` of all rows, with its estimated count.
 
-    ``sample`` holds the same column for a random subset of the rows (or all of
-    them) and only proposes candidates; ``candidate_share`` below ``share``
-    leaves room for sampling error.
+    One sketch over all rows tracks up to ``tracked`` items. Items down to
+    ``margin`` below the share are returned too, so an estimate that is a little
+    low loses none.
     """
-    sampled = sample.groupBy(item).agg(F.count(F.lit(1)).alias("_c"))
-    sample_total = sample.agg(F.count(F.lit(1)).alias("_t")).scalar()
-    candidates = sampled.where(F.col("_c") >= sample_total * F.lit(candidate_share)).select(
-        F.col(item).alias("_candidate"), F.lit(True).alias("_is")
-    )
-    # At most 1 / candidate_share rows: every candidate holds that share of the sample.
-    marked = items.select(item).join(F.broadcast(candidates), F.col(item) == F.col("_candidate"), "left")
-    bucket = F.when(F.col("_is"), F.col(item))
-    counts = materialize(
-        marked.groupBy(bucket.alias("_bucket"), F.col("_is").isNotNull().alias("_known")).agg(F.count(F.lit(1)).alias("_n"))
-    )
-    total = counts.agg(F.sum("_n").alias("_total")).scalar()
-    found = counts.where(F.col("_known") & (F.col("_n") >= total * F.lit(share)))
-    return found.select(F.col("_bucket").alias(item), F.col("_n").cast("double").alias(alias))
+    most = int(1 / (share * (1 - margin))) + 1
+    found = items.agg(F.expr(f"approx_top_k({item}, {most}, {tracked})").alias("_top"), F.count("*").alias("_total"))
+    ranked = found.select("_total", F.explode("_top").alias("_top"))
+    frequent = ranked.where(F.col("_top.count") >= F.col("_total") * (share * (1 - margin)))
+    return frequent.select(F.col("_top.item").alias(item), F.col("_top.count").cast("double").alias(alias))

@@ -48,7 +48,8 @@ CLUSTER_FILES = 8
 
 def secondary_sort(records: DataFrame) -> DataFrame:
     """``(account, cost, pos)``: every record by account bytes, then cost (NaN last, -0.0 equal to 0.0)."""
-    return with_position(records.select("account", "cost"), [F.col("account").asc(), F.col("cost").asc()])
+    tie = [c for c in ("source_file", "byte_offset") if c in records.columns]
+    return with_position(records.select("account", "cost", *tie), [F.col("account").asc(), F.col("cost").asc()], tie=tie)
 
 
 def write_sorted_costs(records: DataFrame, output: str) -> DataFrame:
@@ -61,7 +62,7 @@ def write_sorted_costs(records: DataFrame, output: str) -> DataFrame:
 
 def sort_cost_lines(lines: DataFrame, output: str) -> DataFrame:
     """The strict secondary sort: any bad line fails the job and no part file is committed."""
-    return write_sorted_costs(strict_costs(lines, keep=()), output)
+    return write_sorted_costs(strict_costs(lines), output)
 
 
 def secondary_sort_files(spark: SparkSession, input_path: str, output_path: str) -> None:
@@ -73,7 +74,9 @@ def secondary_sort_files(spark: SparkSession, input_path: str, output_path: str)
     """
     lines = scan_text_lines(spark, input_path)
     check_output_path(lines, output_path)
-    ordered = strict_costs(lines, keep=()).orderBy(*spread_ties([F.col("account").asc(), F.col("cost").asc()]))
+    ordered = strict_costs(lines.withColumn("byte_offset", F.monotonically_increasing_id())).orderBy(
+        *spread_ties([F.col("account").asc(), F.col("cost").asc()], ["source_file", "byte_offset"])
+    )
     sink_overwrite(ordered.select(tab_line("account", "cost").alias("line")), output_path)
 
 

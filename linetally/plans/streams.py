@@ -24,9 +24,10 @@ from linetally.streaming.tables import DeltaTable, summed
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The Parquet file of table ``name`` in ``folder`` read as a stream of landed files."""
-    schema = table(spark, folder, name).schema
-    return landed_files(spark, folder, f"{name}.parquet", schema, max_files_per_trigger)
+    """Table ``name`` of ``folder``, one Parquet file or a folder of them, read as a stream of landed files."""
+    # A stream takes a folder or a pattern, and this pattern matches the table's own path in either form.
+    path = f"{folder.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
+    return landed_files(spark, path, "*", table(spark, folder, name).schema, max_files_per_trigger)
 
 
 def streaming_word_count(spark: SparkSession, folder: str) -> DataFrame:

@@ -165,25 +165,13 @@ def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
     return approx_distinct(tokenize_words(table(spark, folder, TEXT_LINES)), "word", "distinct_words")
 
 
-# Share of all tokens from which a word is reported as a heavy hitter, the lower
-# share that makes a word a candidate in the sample, and the number of sampled
-# lines aimed for (the whole table when it has fewer).
+# Share of all tokens from which a word is reported as a heavy hitter.
 HEAVY_HITTER_SHARE = 0.005
-HEAVY_HITTER_CANDIDATE_SHARE = 0.003
-HEAVY_HITTER_SAMPLE_LINES = 200_000
-HEAVY_HITTER_SEED = 17
 
 
 def heavy_hitter_words(lines: DataFrame, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
-    """``(word, n_est)``: words that are at least ``share`` of all tokens, with exact counts.
-
-    Candidates come from the tokens of a seeded sample of about
-    ``HEAVY_HITTER_SAMPLE_LINES`` lines; one full pass then counts only them.
-    """
-    line_count = lines.count()
-    fraction = min(1.0, HEAVY_HITTER_SAMPLE_LINES / line_count) if line_count else 1.0
-    sample = lines if fraction >= 1.0 else lines.sample(fraction=fraction, seed=HEAVY_HITTER_SEED)
-    return frequent_items(tokenize_words(lines), tokenize_words(sample), "word", share, HEAVY_HITTER_CANDIDATE_SHARE)
+    """``(word, n_est)``: words that are at least ``share`` of all tokens, with estimated counts."""
+    return frequent_items(tokenize_words(lines), "word", share)
 
 
 def approx_heavy_hitter_words(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ session has no such folder (a local run or a test) is a fresh local one made.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -58,6 +59,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
+    elif not re.fullmatch(r"local(\[[^]]*\])?", sc.master):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
     else:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="linetally-checkpoints-"))
     return sc.getCheckpointDir()

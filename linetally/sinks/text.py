@@ -25,14 +25,25 @@ class OutputOverlapsInput(ValueError):
     """The output folder contains a file the job reads."""
 
 
+def input_roots(df: DataFrame) -> list[str]:
+    """The paths that ``df`` was told to read, one per folder or file given, however many files they hold."""
+    leaves, roots = df._jdf.queryExecution().analyzed().collectLeaves(), []
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.getClass().getSimpleName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            paths = leaf.relation().location().rootPaths()
+            roots += [paths.apply(j).toString() for j in range(paths.size())]
+    return roots
+
+
 def check_output_path(df: DataFrame, path: str) -> str:
     """The qualified output path; raises when it contains any input file of ``df``."""
     spark = df.sparkSession
     target = qualify(spark, path).rstrip("/")
-    for source in df.inputFiles():
-        src = qualify(spark, source)
-        if src == target or src.startswith(target + "/"):
-            raise OutputOverlapsInput(f"Output folder {path} contains input file {source}; refusing to overwrite it")
+    for source in input_roots(df):
+        src = qualify(spark, source).rstrip("/")
+        if f"{src}/".startswith(f"{target}/") or f"{target}/".startswith(f"{src}/"):
+            raise OutputOverlapsInput(f"Output folder {path} overlaps the input {source}; refusing to overwrite it")
     return target
 
 
@@ -79,5 +90,5 @@ def sink_key_clustered(
 
 def read_text_lines(spark, path: str) -> DataFrame:
     """The lines of a written text folder with the file each came from: ``(file, line)``."""
-    raw = spark.read.text(path)
+    raw = spark.read.text(path, lineSep="\n")
     return raw.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))

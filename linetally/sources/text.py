@@ -18,31 +18,16 @@ from pyspark.sql import functions as F
 LINE_TABLE_SCHEMA = "source_file string, byte_offset bigint, line string, file_time timestamp"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df``, redistributed round-robin when it has fewer partitions than the cluster has task slots.
-
-    A table stored as one file with one row group is read by a single task;
-    spreading it right after the scan lets the per-row parsing that follows run
-    on every core. Large inputs already split into many partitions and pass
-    through unchanged. Column pruning and filters still reach the scan.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` stored as ``<folder>/<name>.parquet``, spread over the task slots."""
-    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+    """The Parquet table ``name`` stored as ``<folder>/<name>.parquet``."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def scan_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Every line of a text file or folder of files, blank lines included, as a line table."""
     paths = [path] if isinstance(path, str) else list(path)
     raw = spark.read.text(paths)
-    # A compressed file is read by one task; spread such scans before per-line work.
-    return spread(raw).select(
+    return raw.select(
         F.col("_metadata.file_path").alias("source_file"),
         F.lit(None).cast("bigint").alias("byte_offset"),
         F.col("value").alias("line"),

@@ -117,14 +117,8 @@ def test_cluster_report_has_one_file_per_account(spark, scale):
     assert report.where("n_files <> 1").count() == 0
 
 
-def test_heavy_hitters_from_a_sample_of_lines(spark):
-    from linetally.operators import frequent_items, tokenize_words
-    from linetally.plans.common import TEXT_LINES, table
-
-    lines = table(spark, scale_dir("sf0.01"), TEXT_LINES)
-    counts = {r.word: r.n for r in words.corpus_word_count(spark, scale_dir("sf0.01")).collect()}
-    total = sum(counts.values())
-    sample = tokenize_words(lines.sample(fraction=0.3, seed=5))
-    got = {r.word: r.n_est for r in frequent_items(tokenize_words(lines), sample, "word", 0.005, 0.003).collect()}
-    assert {w for w, n in counts.items() if n >= 0.005 * total} == set(got)
-    assert all(got[w] == counts[w] for w in got)
+def test_heavy_hitter_in_one_long_line(spark):
+    # Made-up corpus: every other word is rare, and the frequent one stands in a single line.
+    lines = [(" ".join(f"w{i}x{j}" for j in range(98)),) for i in range(1000)] + [(" ".join(["often"] * 2000),)]
+    got = {r.word: r.n_est for r in words.heavy_hitter_words(spark.createDataFrame(lines, "line string")).collect()}
+    assert set(got) == {"often"} and abs(got["often"] - 2000) <= 100

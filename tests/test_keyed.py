@@ -44,16 +44,3 @@ def test_write_audits(spark):
     conflicts = sorted(tuple(r) for r in conflicting_writes(updates).collect())
     assert conflicts == [("k3", 4, 2, "y")]
     assert sorted(tuple(r) for r in write_counts(updates).collect()) == [("k1", 1), ("k2", 1), ("k3", 2)]
-
-
-def test_both_lookup_plans_agree_and_small_batches_skip_the_store_shuffle(spark):
-    import os
-
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    store = spark.read.parquet(os.path.join(folder, "kv_store.parquet"))
-    lookups = spark.read.parquet(os.path.join(folder, "kv_lookups.parquet")).select("request_id", "k")
-    broadcast_plan = kv_get(lookups, store)
-    shuffle_plan = kv_get(lookups, store, broadcast_keys_limit=None)
-    assert sorted(map(tuple, broadcast_plan.collect())) == sorted(map(tuple, shuffle_plan.collect()))
-    plan = broadcast_plan._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan

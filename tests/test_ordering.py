@@ -121,4 +121,4 @@ def test_operators_accept_empty_input(spark):
     items = spark.createDataFrame([("a",), ("b",)], "item string")
     assert sorted(map(tuple, connected_components(no_edges, "item", "member", items=items).collect())) == [("a", "a"), ("b", "b")]
     words = spark.createDataFrame([], "word string")
-    assert frequent_items(words, words, "word", 0.005, 0.003).count() == 0
+    assert frequent_items(words, "word", 0.005).count() == 0

@@ -53,10 +53,11 @@ def test_a_hot_repeated_sort_key_is_split_across_partitions(spark):
     rows = spark.range(30_000).select(
         F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 97).cast("string"))).alias("account"),
         F.when(F.col("id") % 3 == 0, F.lit(1.0)).otherwise((F.col("id") % 13).cast("double")).alias("cost"),
+        "id",
     )
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        positioned = with_position(rows, [F.col("account"), F.col("cost")])
+        positioned = with_position(rows, [F.col("account"), F.col("cost")], tie=["id"])
         hot_parts = positioned.where("account = 'hot'").select(F.spark_partition_id().alias("p")).distinct().count()
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -65,13 +66,12 @@ def test_a_hot_repeated_sort_key_is_split_across_partitions(spark):
     assert ordered == list(range(1, 30_001))
 
 
-def test_spread_scan_keeps_pushdown_and_pruning(spark):
+def test_scan_keeps_pushdown_and_pruning(spark):
     from pyspark.sql import functions as F
 
     from linetally.plans.common import ARTICLE_USER_LINES, table
 
     lines = table(spark, scale_dir("sf0.01"), ARTICLE_USER_LINES)
-    assert lines.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
     recent = lines.where(F.col("file_time") >= F.lit("2026-12-01").cast("timestamp")).select("line")
     plan = recent._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(file_time), GreaterThanOrEqual(file_time" in plan

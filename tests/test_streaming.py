@@ -5,8 +5,11 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from compare import assert_matches_sql, scale_dir
 from linetally.operators import kv_put, word_count
+from linetally.plans import streams, words
 from linetally.sources import landed_files
 from linetally.streaming import jobs
 from linetally.streaming.tables import VersionedTable
@@ -168,3 +171,10 @@ def test_additive_delta_table_never_counts_a_batch_twice(spark, scratch):
     table.write_batch(spark.createDataFrame(batches[3], "word string, n bigint"), 3)
     table.write_batch(spark.createDataFrame(batches[4], "word string, n bigint"), 4)
     assert rows_of(table.read()) == [("a", 15), ("b", 7), ("c", 1)]
+
+
+@pytest.mark.parametrize("name, sql", [("streaming_word_count", words.WORD_COUNT_SQL), ("incremental_text_load", words.DISTINCT_LINES_SQL)])
+def test_streams_read_a_table_stored_as_a_folder(spark, scratch, name, sql):
+    parts = spark.read.parquet(os.path.join(scale_dir("sf0.001"), "text_lines.parquet")).repartition(3)
+    parts.write.parquet(os.path.join(scratch, "text_lines.parquet"))
+    assert_matches_sql(getattr(streams, name)(spark, scratch), scale_dir("sf0.001"), sql)
