@@ -24,7 +24,7 @@ END_OF_DOCUMENT = 1
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a network trained on the labelled ones doesn't find toxic."""
-    network = toxicity.train_toxicity_network(toxicity.labelled_documents(spark, sf_dir, docs))
+    network = toxicity.train_toxicity_network(toxicity.labelled_documents(spark, sf_dir, "toxic", docs))
     return docs.where(toxicity.toxicity("text", network) < toxicity.THRESHOLD)
 
 

@@ -274,10 +274,15 @@ def _scorer(network: ToxicityNetwork) -> Callable[[pa.Array], pa.Array]:
     return score
 
 
-def labelled_documents(spark: SparkSession, folder: str, documents: DataFrame | None = None) -> DataFrame:
-    """``(doc_id, text, quality, toxic)`` of the documents that have labels."""
+def labelled_documents(spark: SparkSession, folder: str, label: str, documents: DataFrame | None = None, per_label: int = 10_000) -> DataFrame:
+    """``(doc_id, text, <label>)`` of about ``per_label`` documents of each label value.
+
+    The labels are sampled before they meet the texts, so they are few enough to
+    broadcast and no text is shuffled.
+    """
     source = spark.read.parquet(f"{folder}/documents.parquet") if documents is None else documents
-    return source.select("doc_id", "text").join(spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality", "toxic"), "doc_id")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(F.col(label).isin(0, 1)).select("doc_id", label)
+    return source.select("doc_id", "text").join(F.broadcast(balanced_sample(labels, label, "doc_id", per_label)), "doc_id")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,6 +292,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     marks the quarter that nothing was learned from.
     """
     held_out = id_share("doc_id", 4) == 2
-    network = train_toxicity_network(labelled_documents(spark, folder).where(~held_out))
+    network = train_toxicity_network(labelled_documents(spark, folder, "toxic").where(~held_out))
     scored = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", held_out.alias("held_out"), toxicity("text", network).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
