@@ -7,6 +7,7 @@ session takes its master and settings from the environment or spark-submit.
     top-articles IN OUT [--n N]  audience lines -> the N largest as count<TAB>payload, ties kept
     secondary-sort IN OUT        account<TAB>cost lines -> every record by account, then cost
     kv-put STORE UPDATES OUT     Parquet store and writes -> new store version saved at OUT
+    kv-get STORE KEYS OUT        Parquet store and keys -> key<TAB>value lines, an empty value where the key is absent
 """
 
 from __future__ import annotations
@@ -33,13 +34,19 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     put.add_argument("store")
     put.add_argument("updates")
     put.add_argument("output")
+    get = jobs.add_parser("kv-get", help="look up a table of keys in a key-value store")
+    get.add_argument("store")
+    get.add_argument("keys")
+    get.add_argument("output")
     return parser.parse_args(argv)
 
 
 def run(argv: list[str]) -> None:
     args = parse_args(argv)
+    from linetally.operators.keyed import kv_get
     from linetally.plans import articles, costs, keyvalue, words
     from linetally.session import build_session
+    from linetally.sinks import sink_kv_text
 
     spark = build_session(f"linetally-{args.job}")
     try:
@@ -52,6 +59,9 @@ def run(argv: list[str]) -> None:
         elif args.job == "kv-put":
             store, updates = spark.read.parquet(args.store), spark.read.parquet(args.updates)
             keyvalue.save_store_version(store, updates, args.output)
+        elif args.job == "kv-get":
+            store, keys = spark.read.parquet(args.store), spark.read.parquet(args.keys)
+            sink_kv_text(kv_get(keys.select("k"), store), "k", "v", args.output)
     finally:
         spark.stop()
 

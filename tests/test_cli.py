@@ -35,12 +35,15 @@ def test_word_count_and_secondary_sort_from_the_command_line(scratch):
 
     pq.write_table(pa.table({"k": ["k1", "k2"], "v": ["old", "keep"], "seq": [1, 5]}), store)
     pq.write_table(pa.table({"update_id": [1, 2], "k": ["k1", "k2"], "v": ["new", "stale"], "seq": [2, 3]}), updates)
+    keys = os.path.join(scratch, "keys.parquet")
+    pq.write_table(pa.table({"k": ["k1", "absent", "k1"]}), keys)
     script = (
         "from linetally.__main__ import run;"
         f"run(['word-count', {corpus!r}, {os.path.join(scratch, 'wc')!r}]);"
         f"run(['secondary-sort', {costs!r}, {os.path.join(scratch, 'ss')!r}]);"
         f"run(['top-articles', {lists!r}, {os.path.join(scratch, 'top')!r}, '--n', '2']);"
-        f"run(['kv-put', {store!r}, {updates!r}, {os.path.join(scratch, 'store2')!r}])"
+        f"run(['kv-put', {store!r}, {updates!r}, {os.path.join(scratch, 'store2')!r}]);"
+        f"run(['kv-get', {os.path.join(scratch, 'store2')!r}, {keys!r}, {os.path.join(scratch, 'found')!r}])"
     )
     subprocess.run([sys.executable, "-c", script], check=True, env=env, timeout=600, capture_output=True)
     assert read_parts(os.path.join(scratch, "wc")) == ["\t1", "a\t2", "b\t1"]
@@ -48,3 +51,4 @@ def test_word_count_and_secondary_sort_from_the_command_line(scratch):
     assert read_parts(os.path.join(scratch, "top")) == ["2\tx,u1,u2", "1\ty,u1", "1\tz,u1"]
     saved = pq.read_table(os.path.join(scratch, "store2")).to_pylist()
     assert sorted((r["k"], r["v"], r["seq"]) for r in saved) == [("k1", "new", 2), ("k2", "keep", 5)]
+    assert sorted(read_parts(os.path.join(scratch, "found"))) == ["absent\t", "k1\tnew", "k1\tnew"]
