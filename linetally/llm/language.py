@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.llm.recurrent import Adam, Trace, initial, softmax, step
+from linetally.llm.recurrent import Adam, Trace, initial, scan, softmax
 from linetally.llm.samples import balanced_sample, id_share
 from linetally.llm.textarrays import ragged_positions, text_bytes, text_slices
 
@@ -86,15 +86,13 @@ class LanguageNetwork:
         return np.where(total > 0, sums / np.maximum(total, 1e-9), 1 / len(self.languages))
 
     def _segment_sums(self, codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        w = self.weights
-        logits = np.empty((SEGMENT, len(self.languages), codes.shape[1]), dtype=np.float32)
-        logits[:] = w["bias"]
-        for way, order in (("ahead", range(SEGMENT)), ("back", range(SEGMENT - 1, -1, -1))):
-            inputs, state = np.ascontiguousarray(w[f"bytes_{way}"].T), np.zeros((w[f"state_{way}"].shape[1], codes.shape[1]), dtype=np.float32)
-            for t in order:
-                state = step(inputs.take(codes[t], axis=1), w[f"state_{way}"], state)[0]
-                logits[t] += w[f"out_{way}"] @ state
-        return (softmax(logits, axis=1) * (np.arange(SEGMENT)[:, None] < lengths)[:, None]).sum(axis=0).T
+        w, sums = self.weights, np.zeros((len(self.languages), codes.shape[1]), dtype=np.float32)
+        ahead = [w["out_ahead"] @ state.T for state in scan(w["bytes_ahead"], w["state_ahead"], codes)]
+        for state in scan(w["bytes_back"], w["state_back"], codes[::-1]):
+            found = softmax(ahead.pop() + w["out_back"] @ state.T + w["bias"], axis=0)
+            found *= len(ahead) < lengths
+            sums += found
+        return sums.T
 
 
 def train_language_network(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang", per_language: int = 600, passages: int = 4) -> LanguageNetwork:

@@ -7,6 +7,8 @@ second one over reversed time.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 
@@ -28,6 +30,38 @@ def step(gates: np.ndarray, recurrent: np.ndarray, state: np.ndarray) -> tuple[n
     return candidate + control[:size] * (state - candidate), control, candidate, own[2 * size :]
 
 
+def scan(gates: np.ndarray, recurrent: np.ndarray, codes: np.ndarray) -> Iterator[np.ndarray]:
+    """The state (batch, size) after each time step, for scoring only.
+
+    ``gates`` has a row of 3 * size gate inputs for every code, ``codes`` (time, batch)
+    picks them. The same array is changed and returned at every step. The layout keeps
+    gathered rows and all element-wise work contiguous, and the halves of
+    ``sigmoid(x) = tanh(x / 2) / 2 + 1 / 2`` are folded into the weights.
+    """
+    size = recurrent.shape[1]
+    halves = np.array([0.5, 0.5, 1.0], dtype=np.float32)[:, None, None]
+    table = np.ascontiguousarray(gates.reshape(-1, 3, size).transpose(1, 0, 2), dtype=np.float32) * halves
+    weights = np.ascontiguousarray(recurrent.reshape(3, size, size).transpose(0, 2, 1)) * np.float32(0.5)
+    state = np.zeros((codes.shape[1], size), dtype=np.float32)
+    inputs, own = (np.empty((3, *state.shape), dtype=np.float32) for _ in range(2))
+    for now in codes:
+        table.take(now.astype(np.intp), axis=1, out=inputs, mode="clip")
+        np.matmul(state, weights, out=own)
+        control = own[:2]
+        control += inputs[:2]
+        np.tanh(control, out=control)
+        control += 1
+        candidate = own[2]
+        candidate *= control[1]
+        candidate += inputs[2]
+        np.tanh(candidate, out=candidate)
+        state -= candidate
+        control[0] *= 0.5
+        state *= control[0]
+        state += candidate
+        yield state
+
+
 class Trace:
     """A forward pass over ``gates`` (time, 3 * size, batch) that remembers what its gradient needs."""
 
