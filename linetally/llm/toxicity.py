@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.llm.recurrent import Adam, Trace, initial, sigmoid, softmax, step
+from linetally.llm.recurrent import Adam, Trace, initial, scan, sigmoid, softmax
 from linetally.llm.samples import balanced_sample, id_share
 from linetally.llm.textarrays import mix, ragged_positions, span_hashes, text_bytes, text_slices, word_spans
 
@@ -230,10 +230,9 @@ class ToxicityNetwork:
             columns, inside = self._columns(hashed, begins[part], lengths[part]), np.arange(WINDOW)[:, None] < lengths[part]
             attention, values = np.where(inside, 0, -1e9), np.zeros(columns.shape)
             for way, order in (("ahead", range(WINDOW)), ("back", range(WINDOW - 1, -1, -1))):
-                state, heads = np.zeros((w[f"state_{way}"].shape[1], columns.shape[1]), dtype=np.float32), np.concatenate((w[f"attend_{way}"], w[f"out_{way}"]))
-                for t in order:
-                    state = step(np.ascontiguousarray(tables[way].take(columns[t], axis=0).T), w[f"state_{way}"], state)[0]
-                    of_attention, of_value = heads @ state
+                heads = np.concatenate((w[f"attend_{way}"], w[f"out_{way}"]))
+                for t, state in zip(order, scan(tables[way], w[f"state_{way}"], columns[order])):
+                    of_attention, of_value = heads @ state.T
                     attention[t] += of_attention
                     values[t] += of_value
             scores[part] = sigmoid((softmax(attention, axis=0) * values).sum(axis=0) + w["bias"][0])
