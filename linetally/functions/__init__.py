@@ -10,7 +10,6 @@ from linetally.functions.fields import (
     first_field,
     redelimit,
     split_pattern,
-    tail_fields,
 )
 from linetally.functions.numbers import (
     JAVA_DOUBLE_PATTERN,
@@ -35,6 +34,5 @@ __all__ = [
     "java_trim",
     "redelimit",
     "split_pattern",
-    "tail_fields",
     "utc_day",
 ]

@@ -72,16 +72,6 @@ def first_field(col: ColumnOrName, sep: str) -> Column:
     )
 
 
-def tail_fields(col: ColumnOrName, sep: str) -> Column:
-    """All fields after the first, in line order; an empty array when there are none.
-
-    The expression splits ``col`` twice; when a query needs the tail, select
-    :func:`fields` into a column first and slice that column instead.
-    """
-    f = fields(col, sep)
-    return F.slice(f, 2, F.size(f))
-
-
 def redelimit(col: ColumnOrName, old: str = TAB, new: str = ",") -> Column:
     """The line with every ``old`` separator replaced by ``new``; nothing is escaped or trimmed."""
     c = as_column(col)

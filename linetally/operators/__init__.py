@@ -23,7 +23,6 @@ from linetally.operators.keyed import (
 )
 from linetally.operators.lines import distinct_lines, line_replays
 from linetally.operators.ordering import (
-    sort_by_key,
     sort_by_metric_desc,
     top_n_with_ties,
     with_position,
@@ -40,7 +39,7 @@ from linetally.operators.records import (
     valid_costs,
     with_members,
 )
-from linetally.operators.sketches import approx_distinct, approx_distinct_by, approx_quantiles_by, frequent_items, heavy_hitters
+from linetally.operators.sketches import approx_distinct, approx_distinct_by, approx_quantiles_by, frequent_items
 from linetally.operators.tokenize import tokenize_with_position, tokenize_words, word_count, word_file_frequency
 
 __all__ = [
@@ -59,7 +58,6 @@ __all__ = [
     "expand_counts",
     "frequent_items",
     "group_sorted_values",
-    "heavy_hitters",
     "kv_get",
     "kv_put",
     "latest_per_key",
@@ -71,7 +69,6 @@ __all__ = [
     "parse_cost_lines",
     "scan_id_lists",
     "scan_key_amounts",
-    "sort_by_key",
     "sort_by_metric_desc",
     "stale_writes",
     "strict_costs",

@@ -44,11 +44,6 @@ def _orderings(order: Sequence[ColumnOrName]) -> list[Column]:
     return [as_column(o) for o in order]
 
 
-def sort_by_key(df: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    """Rows ordered by the keys ascending; strings compare by their UTF-8 bytes."""
-    return df.orderBy(*_orderings(keys))
-
-
 def sort_by_metric_desc(df: DataFrame, metric: str, *tiebreak: ColumnOrName) -> DataFrame:
     """Rows ordered by ``metric`` largest first, then by the tie-break columns ascending."""
     return df.orderBy(F.col(metric).desc(), *_orderings(tiebreak))

@@ -54,13 +54,6 @@ def approx_quantiles_by(
     return summary.select(key, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
 
 
-def heavy_hitters(counts: DataFrame, item: str, count: str, share: float, alias: str = "n_est") -> DataFrame:
-    """Items whose count is at least ``share`` of the summed counts, with their count as a double."""
-    total = counts.agg(F.sum(count).alias("_total")).scalar()
-    keep = F.col(count) >= total * F.lit(share)
-    return counts.where(keep).select(item, F.col(count).cast("double").alias(alias))
-
-
 def frequent_items(items: DataFrame, item: str, share: float, alias: str = "n_est", margin: float = 0.1, tracked: int = 10_000) -> DataFrame:
     """``(item, alias)``: every item that makes up at least ``share`` of all rows, with its estimated count.
 

@@ -209,6 +209,11 @@ def payload_export_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     return read_text_lines(spark, output).select(F.col("line").alias("payload"))
 
 
+def load_audience_lists(spark: SparkSession, path: str) -> DataFrame:
+    """``(article_id, members, line)`` from text files of ``article<TAB>user<TAB>...`` lines."""
+    return scan_id_lists(scan_text_lines(spark, path), keep=())
+
+
 def scan_id_lists_query(spark: SparkSession, folder: str) -> DataFrame:
     """``(article_id, member)``: the ragged lines loaded and flattened, one row per member."""
     parsed = scan_id_lists(_lines(spark, folder), keep=())

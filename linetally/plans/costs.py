@@ -25,6 +25,7 @@ from linetally.operators import (
     expand_counts,
     group_sorted_values,
     lower_median,
+    scan_key_amounts,
     strict_costs,
     sum_by_key,
     top_n_with_ties,
@@ -80,6 +81,11 @@ def secondary_sort_files(spark: SparkSession, input_path: str, output_path: str)
     sink_overwrite(ordered.select(tab_line("account", "cost").alias("line")), output_path)
 
 
+def load_costs(spark: SparkSession, path: str) -> DataFrame:
+    """``(account, cost)`` from text files of ``account<TAB>cost`` lines; a bad line fails the query."""
+    return scan_key_amounts(scan_text_lines(spark, path))
+
+
 def sort_with_quarantine(lines: DataFrame, output: str, quarantine: str) -> DataFrame:
     """Write bad lines with their reason to the ``quarantine`` table and good records sorted to ``output``."""
     check_output_path(lines, output)
@@ -96,8 +102,10 @@ def lowest_costs(records: DataFrame, k: int = LOWEST_COSTS_K) -> DataFrame:
     cost) -- keeping -0.0 apart from 0.0 so each record keeps its own value --
     and expanded back to one row per record only for the few that qualify.
     """
-    distinct_costs = records.groupBy("account", F.col("cost").cast("string").alias("_repr")).agg(
-        F.min("cost").alias("cost"), F.count(F.lit(1)).alias("_w")
+    distinct_costs = materialize(
+        records.groupBy("account", F.col("cost").cast("string").alias("_repr")).agg(
+            F.min("cost").alias("cost"), F.count(F.lit(1)).alias("_w")
+        )
     )
     ranked = top_n_with_ties(distinct_costs, "cost", k, by=("account",), descending=False, weight="_w")
     return expand_counts(ranked.select("account", "cost", "rank", "_w"), "_w")

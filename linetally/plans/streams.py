@@ -20,7 +20,7 @@ from linetally.plans.common import ARTICLE_USER_LINES, COST_LINES, KV_LOOKUPS, K
 from linetally.session import work_dir
 from linetally.sources import landed_files
 from linetally.streaming import jobs
-from linetally.streaming.tables import DeltaTable, summed
+from linetally.streaming.tables import MergedTable, summed
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -107,7 +107,7 @@ def word_totals_merge(spark: SparkSession, folder: str) -> DataFrame:
     per word.
     """
     lines = table(spark, folder, TEXT_LINES)
-    totals = DeltaTable(spark, work_dir(spark, "word-totals"), jobs.WORD_COUNT_SCHEMA, summed(("word",), ("n",)))
+    totals = MergedTable(spark, work_dir(spark, "word-totals"), jobs.WORD_COUNT_SCHEMA, summed(("word",), ("n",)))
     totals.write_batch(word_count(lines.where(F.col("file_time") < F.lit(MERGE_CUT))), 0)
     totals.write_batch(word_count(lines.where(F.col("file_time") >= F.lit(MERGE_CUT))), 1)
     return totals.read()

@@ -146,7 +146,7 @@ def top_words_with_ties(spark: SparkSession, folder: str, n: int = 100) -> DataF
 
 def daily_top_words_with_ties(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """``(day, word, n, rank)``: per day, the ``n`` most frequent words with ties at the cut-off."""
-    counts = daily_word_counts(table(spark, folder, TEXT_LINES))
+    counts = materialize(daily_word_counts(table(spark, folder, TEXT_LINES)))
     return top_n_with_ties(counts, "n", n, by=("day",)).select("day", "word", "n", "rank")
 
 

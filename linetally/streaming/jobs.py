@@ -23,7 +23,7 @@ from linetally.functions import SPACE, fields
 from linetally.operators import bad_cost_lines, kv_get, latest_per_key, valid_costs, word_count
 from linetally.plans.articles import TOP_ARTICLES_N, ranked_lines, top_ranked
 from linetally.plans.words import daily_word_counts
-from linetally.streaming.tables import AppendTable, DeltaTable, VersionedTable, summed
+from linetally.streaming.tables import AppendTable, MergedTable, VersionedTable, summed
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -32,6 +32,10 @@ DAILY_WORD_COUNT_SCHEMA = "day date, word string, n bigint"
 ACCOUNT_TOTALS_SCHEMA = "account string, n bigint, total double"
 RANKING_SCHEMA = "user_count bigint, payload string, pos bigint"
 STORE_SCHEMA = "k string, v string, seq bigint"
+LINE_SCHEMA = "source_file string, byte_offset bigint, line string, file_time timestamp"
+
+# Partitions of the line table, over which files are spread by a hash of their names.
+FILE_GROUPS = 64
 
 
 def _start(stream: DataFrame, on_batch, state: str, trigger: dict | None, output_mode: str = "append") -> StreamingQuery:
@@ -48,9 +52,9 @@ def run_to_end(query: StreamingQuery) -> None:
 # Word counts
 
 
-def word_totals_table(spark: SparkSession, state: str) -> DeltaTable:
+def word_totals_table(spark: SparkSession, state: str) -> MergedTable:
     """The ``(word, n)`` totals of a word-count job: per-batch counts, summed on read."""
-    return DeltaTable(spark, f"{state}/totals", WORD_COUNT_SCHEMA, summed(("word",), ("n",)))
+    return MergedTable(spark, f"{state}/totals", WORD_COUNT_SCHEMA, summed(("word",), ("n",)))
 
 
 def start_word_count(lines: DataFrame, state: str, trigger: dict | None = None) -> StreamingQuery:
@@ -63,8 +67,8 @@ def word_count_result(spark: SparkSession, state: str) -> DataFrame:
     return word_totals_table(spark, state).read()
 
 
-def _daily_table(spark: SparkSession, state: str) -> DeltaTable:
-    return DeltaTable(spark, f"{state}/daily", DAILY_WORD_COUNT_SCHEMA, summed(("day", "word"), ("n",)))
+def _daily_table(spark: SparkSession, state: str) -> MergedTable:
+    return MergedTable(spark, f"{state}/daily", DAILY_WORD_COUNT_SCHEMA, summed(("day", "word"), ("n",)))
 
 
 def start_daily_word_count(lines: DataFrame, state: str, trigger: dict | None = None) -> StreamingQuery:
@@ -162,8 +166,8 @@ def cost_ingest_result(spark: SparkSession, state: str) -> DataFrame:
     return found.select("source_file", "byte_offset", "account", "cost")
 
 
-def _account_table(spark: SparkSession, state: str) -> DeltaTable:
-    return DeltaTable(spark, f"{state}/totals", ACCOUNT_TOTALS_SCHEMA, summed(("account",), ("n", "total")))
+def _account_table(spark: SparkSession, state: str) -> MergedTable:
+    return MergedTable(spark, f"{state}/totals", ACCOUNT_TOTALS_SCHEMA, summed(("account",), ("n", "total")))
 
 
 def start_account_totals(lines: DataFrame, state: str, trigger: dict | None = None) -> StreamingQuery:
@@ -185,8 +189,8 @@ def account_totals_result(spark: SparkSession, state: str) -> DataFrame:
 # Key-value store
 
 
-def _store_table(spark: SparkSession, state: str, store: DataFrame) -> DeltaTable:
-    return DeltaTable(spark, f"{state}/store", STORE_SCHEMA, latest_per_key, initial=store)
+def _store_table(spark: SparkSession, state: str, store: DataFrame) -> MergedTable:
+    return MergedTable(spark, f"{state}/store", STORE_SCHEMA, latest_per_key, initial=store)
 
 
 def start_kv_upsert(updates: DataFrame, store: DataFrame, state: str, trigger: dict | None = None) -> StreamingQuery:
@@ -225,20 +229,35 @@ def kv_get_result(spark: SparkSession, state: str) -> DataFrame:
 # Line loading
 
 
+def _line_table(spark: SparkSession, state: str) -> AppendTable:
+    return AppendTable(spark, f"{state}/lines", f"{LINE_SCHEMA}, file_group int", "file_group")
+
+
 def start_line_load(lines: DataFrame, state: str, trigger: dict | None = None) -> StreamingQuery:
     """Append newly landed lines to ``<state>/lines``, one row per (source_file, byte_offset).
 
-    The stream drops a line already seen -- in this batch, an earlier one, or
-    before a restart -- with Spark's stateful ``dropDuplicates``, whose seen
-    keys live in the checkpointed state store.
+    The line table itself tells which lines are known, so the stream keeps no state
+    of its own. It is partitioned by a hash of the file name, and a batch is compared
+    only with the partitions of its own files.
     """
-    table = AppendTable(lines.sparkSession, f"{state}/lines")
-    fresh = lines.dropDuplicates(["source_file", "byte_offset"])
-    return _start(fresh, lambda batch, batch_id: table.write_batch(batch, batch_id), state, trigger)
+    spark = lines.sparkSession
+    loaded = _line_table(spark, state)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        grouped = batch.withColumn("file_group", F.pmod(F.xxhash64("source_file"), F.lit(FILE_GROUPS)).cast("int"))
+        fresh, known = grouped.dropDuplicates(["source_file", "byte_offset"]), loaded.read(before_batch=batch_id)
+        if known is not None:
+            groups = [r.file_group for r in grouped.select("file_group").distinct().collect()]
+            old = known.where(F.col("file_group").isin(groups)).select(F.col("source_file").alias("_file"), F.col("byte_offset").alias("_offset"))
+            same = F.col("source_file").eqNullSafe(F.col("_file")) & F.col("byte_offset").eqNullSafe(F.col("_offset"))
+            fresh = fresh.join(old, same, "left_anti")
+        loaded.write_batch(fresh, batch_id)
+
+    return _start(lines, on_batch, state, trigger)
 
 
 def line_load_result(spark: SparkSession, state: str) -> DataFrame:
-    found = AppendTable(spark, f"{state}/lines").read()
+    found = _line_table(spark, state).read()
     if found is None:
-        return spark.createDataFrame([], "source_file string, byte_offset bigint, line string, file_time timestamp")
+        return spark.createDataFrame([], LINE_SCHEMA)
     return found.select("source_file", "byte_offset", "line", "file_time")

@@ -20,7 +20,7 @@ same batch id and the same rows. The tables here make that rerun harmless:
     never adds rows twice. Used for row-level outputs: typed records, lookups
     answers, quarantined lines.
 
-``DeltaTable``
+``MergedTable``
     A keyed table kept as a compacted base plus per-batch deltas and merged on
     read (a sum for counters, newest-version-wins for a store): a batch writes
     only its own delta, so its cost follows the batch, not the table. Deltas a
@@ -95,14 +95,22 @@ class VersionedTable:
 
 
 class AppendTable:
-    """A Parquet table with one folder per streaming batch."""
+    """A Parquet table with one folder per streaming batch.
 
-    def __init__(self, spark: SparkSession, path: str):
+    With ``partition``, each batch folder is split by that column, so a reader that
+    filters on it opens only the matching files. ``schema`` is needed then, because
+    a batch without rows leaves no file to take it from.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None, partition: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.schema = schema
+        self.partition = partition
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/{_BATCH_COLUMN}={batch_id}")
+        writer = df.write if self.partition is None else df.hint("rebalance", self.partition).write.partitionBy(self.partition)
+        writer.mode("overwrite").parquet(f"{self.path}/{_BATCH_COLUMN}={batch_id}")
 
     def delete_batch(self, batch_id: int) -> None:
         """Remove one batch folder; only for folders the caller wrote in this run."""
@@ -115,21 +123,22 @@ class AppendTable:
     def read_range(self, after: int | None = None, upto: int | None = None) -> DataFrame | None:
         """Rows of batches in ``(after, upto]`` (open ends when None); None when there are none.
 
-        Only the folders of those batches are read.
+        Only the folders of those batches are read, and none that a stopped job left half written.
         """
         batches = []
         for name in list_dirs(self.spark, self.path):
             if name.startswith(_BATCH_COLUMN + "="):
                 number = int(name[len(_BATCH_COLUMN) + 1:])
-                if (after is None or number > after) and (upto is None or number <= upto):
+                if (after is None or number > after) and (upto is None or number <= upto) and exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
                     batches.append(number)
         if not batches:
             return None
         paths = [f"{self.path}/{_BATCH_COLUMN}={b}" for b in sorted(batches)]
-        return self.spark.read.option("basePath", self.path).parquet(*paths).drop(_BATCH_COLUMN)
+        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+        return reader.option("basePath", self.path).parquet(*paths).drop(_BATCH_COLUMN)
 
 
-class DeltaTable:
+class MergedTable:
     """A keyed table kept as a compacted base plus per-batch deltas, merged on read.
 
     ``combine`` reduces any union of rows to one row per key and must not care
@@ -199,7 +208,7 @@ class DeltaTable:
 
 
 def summed(keys: tuple[str, ...], values: tuple[str, ...]) -> Callable[[DataFrame], DataFrame]:
-    """A ``DeltaTable`` combine that adds ``values`` per ``keys``."""
+    """A ``MergedTable`` combine that adds ``values`` per ``keys``."""
 
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from linetally.plans import articles, costs
 from linetally.plans.articles import top_articles_files
 from linetally.plans.costs import secondary_sort_files
 from linetally.plans.words import word_count_files
@@ -153,3 +154,11 @@ def test_top_articles_reproduces_the_sample_run_shape(spark, scratch):
     for line in written:
         count, payload = line.split("\t", 1)
         assert payload.count(",") == int(count)
+
+
+def test_typed_loaders_read_text_files(spark, tmp_path):
+    (tmp_path / "costs.txt").write_text("b\t2.5\na\t1\n")
+    (tmp_path / "lists.txt").write_text("art\tu1\t\tu2\nlone\n")
+    assert {tuple(r) for r in costs.load_costs(spark, str(tmp_path / "costs.txt")).collect()} == {("b", 2.5), ("a", 1.0)}
+    found = articles.load_audience_lists(spark, str(tmp_path / "lists.txt")).select("article_id", "members")
+    assert {r.article_id: r.members for r in found.collect()} == {"art": ["u1", "", "u2"], "lone": []}

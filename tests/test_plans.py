@@ -34,6 +34,12 @@ def test_grouped_top_n_limits_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan
 
 
+@pytest.mark.parametrize("query", [words.daily_top_words_with_ties, costs.lowest_costs_per_account])
+def test_grouped_top_n_does_not_scan_its_table_again(spark, query):
+    # The grouped input was saved once, so the returned plan reads that copy alone.
+    assert "parquet" not in query(spark, scale_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString().lower()
+
+
 @pytest.mark.parametrize(
     "query",
     [words.word_count_job, articles.top_articles_job, costs.sorted_costs_with_quarantine, keyvalue.kv_put_then_get, costs.account_cost_median],

@@ -17,6 +17,7 @@ from linetally.streaming.tables import VersionedTable
 UTC = dt.timezone.utc
 LINE_SCHEMA = pa.schema([("source_file", pa.string()), ("byte_offset", pa.int64()), ("line", pa.string()), ("file_time", pa.timestamp("us", tz="UTC"))])
 UPDATE_SCHEMA = pa.schema([("update_id", pa.int64()), ("k", pa.string()), ("v", pa.string()), ("seq", pa.int64()), ("updated_at", pa.timestamp("us", tz="UTC"))])
+LOOKUP_SCHEMA = pa.schema([("request_id", pa.int64()), ("k", pa.string())])
 
 
 LANDED = []
@@ -48,6 +49,7 @@ BATCHES = [
 SPARK_SCHEMAS = {
     id(LINE_SCHEMA): "source_file string, byte_offset bigint, line string, file_time timestamp",
     id(UPDATE_SCHEMA): "update_id bigint, k string, v string, seq bigint, updated_at timestamp",
+    id(LOOKUP_SCHEMA): "request_id bigint, k string",
 }
 
 
@@ -126,6 +128,34 @@ def test_line_load_skips_redelivered_lines_across_restarts(spark, scratch):
     assert len(keys) == len(set(keys)) == len(BATCHES[0]) + len(BATCHES[1])
 
 
+def test_line_load_ignores_a_batch_left_half_written(spark, scratch):
+    landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    land(landing, "text_lines-0.parquet", BATCHES[0], LINE_SCHEMA)
+    jobs.run_to_end(jobs.start_line_load(stream_of(spark, landing, "text_lines-*.parquet", LINE_SCHEMA), state))
+    # Made up for the test: the rows of a batch whose job stopped before it finished.
+    land(os.path.join(state, "lines", "batch=1", "file_group=0"), "part-0.parquet", BATCHES[1], LINE_SCHEMA)
+    assert jobs.line_load_result(spark, state).count() == len(BATCHES[0])
+
+
+@pytest.mark.parametrize("job", ["costs", "totals", "articles", "lookups"])
+def test_jobs_resume_after_a_stop(spark, scratch, job):
+    landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    when = dt.datetime(2026, 10, 1, tzinfo=UTC)
+    store = spark.createDataFrame([("a", "1", 1), ("b", "2", 1)], "k string, v string, seq bigint")
+    start, result, parts, schema, expected = {
+        "costs": (jobs.start_cost_ingest, lambda: jobs.cost_ingest_result(spark, state).select("account", "cost"), [["x\t1", "bad"], ["y\t2"]], LINE_SCHEMA, {("x", 1.0), ("y", 2.0)}),
+        "totals": (jobs.start_account_totals, lambda: jobs.account_totals_result(spark, state).select("account", "total"), [["x\t1", "y\t5"], ["x\t2"]], LINE_SCHEMA, {("x", 3.0), ("y", 5.0)}),
+        "articles": (lambda s, at: jobs.start_top_articles(s, at, n=2), lambda: jobs.top_articles_result(spark, state).select("user_count", "pos"), [["a\tu", "b\tu\tv"], ["c\tu\tv\tw"]], LINE_SCHEMA, {(3, 1), (2, 2)}),
+        "lookups": (lambda s, at: jobs.start_kv_get(s, store, at), lambda: jobs.kv_get_result(spark, state).select("request_id", "v"), [[(1, "a")], [(2, "b"), (3, "c")]], LOOKUP_SCHEMA, {(1, "1"), (2, "2"), (3, None)}),
+    }[job]
+    for i, part in enumerate(parts):
+        rows = part if job == "lookups" else text_rows(10 * i, part, when)
+        land(landing, f"part-{i}.parquet", rows, schema)
+        jobs.run_to_end(start(stream_of(spark, landing, "part-*.parquet", schema), state))
+    found = [tuple(r) for r in result().collect()]
+    assert len(found) == len(expected) and set(found) == expected
+
+
 def test_windowed_counts_drop_rows_behind_the_watermark(spark, scratch):
     # Spark drops a row older than the watermark in force at the start of the previous
     # batch, so the late row lands two batches after the watermark moved past its hour.
@@ -145,10 +175,10 @@ def test_windowed_counts_drop_rows_behind_the_watermark(spark, scratch):
 
 def test_delta_table_compacts_and_reruns_idempotently(spark, scratch):
     from linetally.operators import latest_per_key
-    from linetally.streaming.tables import DeltaTable
+    from linetally.streaming.tables import MergedTable
 
     initial = spark.createDataFrame([("k1", "old", 1), ("k2", "keep", 5)], "k string, v string, seq bigint")
-    table = DeltaTable(spark, os.path.join(scratch, "store"), "k string, v string, seq bigint", latest_per_key, initial=initial, compact_every=2)
+    table = MergedTable(spark, os.path.join(scratch, "store"), "k string, v string, seq bigint", latest_per_key, initial=initial, compact_every=2)
     batches = [[("k1", "new", 2)], [("k3", "x", 4)], [("k3", "y", 4), ("k2", "stale", 3)], [("k4", "z", 1)], [("k1", "newest", 9)]]
     for batch_id, rows in enumerate(batches):
         table.write_batch(spark.createDataFrame(rows, "k string, v string, seq bigint"), batch_id)
@@ -162,9 +192,9 @@ def test_delta_table_compacts_and_reruns_idempotently(spark, scratch):
 
 
 def test_additive_delta_table_never_counts_a_batch_twice(spark, scratch):
-    from linetally.streaming.tables import DeltaTable, summed
+    from linetally.streaming.tables import MergedTable, summed
 
-    table = DeltaTable(spark, os.path.join(scratch, "totals"), "word string, n bigint", summed(("word",), ("n",)), compact_every=2)
+    table = MergedTable(spark, os.path.join(scratch, "totals"), "word string, n bigint", summed(("word",), ("n",)), compact_every=2)
     batches = [[("a", 1), ("b", 2)], [("a", 3)], [("c", 1), ("a", 1)], [("b", 5)], [("a", 10)]]
     for batch_id, rows in enumerate(batches):
         table.write_batch(spark.createDataFrame(rows, "word string, n bigint"), batch_id)
