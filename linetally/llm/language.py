@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.llm.recurrent import Adam, Trace, initial, scan, softmax
+from linetally.llm.recurrent import Adam, Trace, gate_table, initial, scan, softmax
 from linetally.llm.samples import balanced_sample, id_share
 from linetally.llm.textarrays import ragged_positions, text_bytes, text_slices
 
@@ -87,8 +87,8 @@ class LanguageNetwork:
 
     def _segment_sums(self, codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         w, sums = self.weights, np.zeros((len(self.languages), codes.shape[1]), dtype=np.float32)
-        ahead = [w["out_ahead"] @ state.T for state in scan(w["bytes_ahead"], w["state_ahead"], codes)]
-        for state in scan(w["bytes_back"], w["state_back"], codes[::-1]):
+        ahead = [w["out_ahead"] @ state.T for state in scan(gate_table(w["bytes_ahead"]), w["state_ahead"], codes)]
+        for state in scan(gate_table(w["bytes_back"]), w["state_back"], codes[::-1]):
             found = softmax(ahead.pop() + w["out_back"] @ state.T + w["bias"], axis=0)
             found *= len(ahead) < lengths
             sums += found

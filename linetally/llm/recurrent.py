@@ -30,17 +30,21 @@ def step(gates: np.ndarray, recurrent: np.ndarray, state: np.ndarray) -> tuple[n
     return candidate + control[:size] * (state - candidate), control, candidate, own[2 * size :]
 
 
-def scan(gates: np.ndarray, recurrent: np.ndarray, codes: np.ndarray) -> Iterator[np.ndarray]:
+def gate_table(gates: np.ndarray) -> np.ndarray:
+    """Rows of 3 * size gate inputs, one for every code, as ``scan`` reads them: (3, codes, size)."""
+    rows = gates.reshape(len(gates), 3, -1).transpose(1, 0, 2)
+    return np.multiply(rows, np.array([0.5, 0.5, 1.0], dtype=np.float32)[:, None, None], out=np.empty(rows.shape, dtype=np.float32))
+
+
+def scan(table: np.ndarray, recurrent: np.ndarray, codes: np.ndarray) -> Iterator[np.ndarray]:
     """The state (batch, size) after each time step, for scoring only.
 
-    ``gates`` has a row of 3 * size gate inputs for every code, ``codes`` (time, batch)
-    picks them. The same array is changed and returned at every step. The layout keeps
-    gathered rows and all element-wise work contiguous, and the halves of
+    ``codes`` (time, batch) picks gate inputs from a ``gate_table``. The same array is
+    changed and returned at every step. The layout keeps gathered rows and all
+    element-wise work contiguous, and the halves of
     ``sigmoid(x) = tanh(x / 2) / 2 + 1 / 2`` are folded into the weights.
     """
     size = recurrent.shape[1]
-    halves = np.array([0.5, 0.5, 1.0], dtype=np.float32)[:, None, None]
-    table = np.ascontiguousarray(gates.reshape(-1, 3, size).transpose(1, 0, 2), dtype=np.float32) * halves
     weights = np.ascontiguousarray(recurrent.reshape(3, size, size).transpose(0, 2, 1)) * np.float32(0.5)
     state = np.zeros((codes.shape[1], size), dtype=np.float32)
     inputs, own = (np.empty((3, *state.shape), dtype=np.float32) for _ in range(2))

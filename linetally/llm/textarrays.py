@@ -70,7 +70,7 @@ def _powers(base: int, count: int) -> np.ndarray:
     """``base ** i`` modulo 2 ** 64 for ``i`` below ``count``, kept for later slices of similar size."""
     known = _POWERS.get(base)
     if known is None or len(known) < count:
-        known = np.full(max(count, SLICE_BYTES + 1), base, dtype=np.uint64)
+        known = np.full(1 << count.bit_length(), base, dtype=np.uint64)
         known[0] = 1
         np.multiply.accumulate(known, out=known)
         if count <= 4 * SLICE_BYTES:

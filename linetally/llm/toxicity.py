@@ -19,12 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.llm.recurrent import Adam, Trace, initial, scan, sigmoid, softmax
+from linetally.llm.recurrent import Adam, Trace, gate_table, initial, scan, sigmoid, softmax
 from linetally.llm.samples import balanced_sample, id_share
 from linetally.llm.textarrays import mix, ragged_positions, span_hashes, text_bytes, text_slices, word_spans
 
 WINDOW, STRIDE = 32, 16
 TOGETHER = 4096
+# Bytes of text and distinct words handled at once; they bound temporary arrays, not what is found.
+BYTES_TOGETHER, WORDS_TOGETHER = 500_000, 20_000
 BUCKETS = 1 << 18
 VECTORS = 1 << 12
 # Character sequences of these byte lengths are looked at, at the start of a word and inside it.
@@ -32,13 +34,32 @@ SEQUENCES = (4, 5, 6)
 THRESHOLD = 0.3
 
 
+def character_sequences(data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(owner, sequences)``: hashes of the character sequences of words that stand in ``data`` without gaps, word by word.
+
+    A sequence at the start of a word counts a second time, under a hash of its own.
+    """
+    starts, owners, values = np.cumsum(lengths) - lengths, [], []
+    for size in SEQUENCES:
+        counts = np.maximum(lengths - size + 1, 0)
+        begins = ragged_positions(starts, counts)
+        hashes = span_hashes(data, begins, begins + size)
+        owner = np.repeat(np.arange(len(starts), dtype=np.int32), counts)
+        leading = begins == starts[owner]
+        owners += [owner, owner[leading]]
+        values += [hashes.astype(np.uint32), mix(hashes[leading]).astype(np.uint32)]
+    owner = np.concatenate(owners)
+    order = np.argsort(owner, kind="stable")
+    return owner[order], np.concatenate(values)[order]
+
+
 class HashedWords:
     """The distinct lower-cased words of some texts, where they stand, and the character sequences in each."""
 
     def __init__(self, texts: pa.Array):
         lowered = pa.RecordBatch.from_arrays([pc.utf8_lower(pc.fill_null(texts, ""))], ["text"])
         hashes, distinct, spelled, sizes, counts = [], [], [], [], [np.zeros(1, dtype=np.int64)]
-        for part in text_slices(lowered):
+        for part in text_slices(lowered, limit=BYTES_TOGETHER):
             data, offsets = text_bytes(part.column(0))
             starts, ends, first = word_spans(data, offsets)
             hashes.append(span_hashes(data, starts, ends))
@@ -55,19 +76,13 @@ class HashedWords:
         self._find_sequences(np.concatenate([none.astype(np.uint8), *spelled]), (np.cumsum(lengths) - lengths)[sample], lengths[sample])
 
     def _find_sequences(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
-        owners, values = [], []
-        for size in SEQUENCES:
-            counts = np.maximum(lengths - size + 1, 0)
-            begins = ragged_positions(starts, counts)
-            hashes = span_hashes(data, begins, begins + size)
-            owner = np.repeat(np.arange(len(starts), dtype=np.int32), counts)
-            leading = begins == starts[owner]
-            owners += [owner, owner[leading]]
-            values += [hashes.astype(np.uint32), mix(hashes[leading]).astype(np.uint32)]
-        owner = np.concatenate(owners)
-        order = np.argsort(owner, kind="stable")
-        self.owner, self.sequences = owner[order], np.concatenate(values)[order]
-        self.bounds = np.searchsorted(self.owner, np.arange(len(starts) + 1))
+        parts = []
+        for at in range(0, max(len(starts), 1), WORDS_TOGETHER):
+            own = lengths[at : at + WORDS_TOGETHER]
+            owner, values = character_sequences(data[ragged_positions(starts[at : at + WORDS_TOGETHER], own)], own)
+            parts.append((owner + np.int32(at), values))
+        self.owner, self.sequences = (np.concatenate(found) for found in zip(*parts))
+        self.bounds = np.searchsorted(self.owner, np.arange(len(starts) + 1, dtype=np.int32))
 
     def sequences_of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``(sequences, counts)``: the character sequences of the given distinct words, one word after the other."""
@@ -146,10 +161,8 @@ class ToxicityNetwork:
             return
         answers, random, optimizer = np.array(labels, dtype=np.float64), np.random.default_rng(3), Adam(self.weights, rate)
         hashed = HashedWords(pa.array(texts, pa.large_string()))
-        holder = np.repeat(np.arange(len(texts)), np.diff(hashed.first))
         share = float(answers.mean())
-        self.words = evidence(tally(hashed.words[hashed.inverse], holder, answers), share)
-        self.sequences = evidence(self._tally_sequences(hashed, answers), share)
+        self.words, self.sequences = (evidence(counts, share) for counts in self._tallies(hashed, answers))
         known = self.known(hashed)
         begins, lengths, owner = windows(hashed.first)
         for turn in range(rounds):
@@ -167,16 +180,17 @@ class ToxicityNetwork:
             optimizer.rate *= 0.7
 
     @staticmethod
-    def _tally_sequences(hashed: HashedWords, answers: np.ndarray) -> np.ndarray:
-        """Counts of the character sequences, some documents at a time so that memory stays small."""
-        counts = np.zeros((2, BUCKETS))
+    def _tallies(hashed: HashedWords, answers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Counts of the words and of the character sequences, some documents at a time so that memory stays small."""
+        of_words, of_sequences = np.zeros((2, BUCKETS)), np.zeros((2, BUCKETS))
         for start in range(0, len(answers), 100):
             stop = min(start + 100, len(answers))
             words = hashed.inverse[hashed.first[start] : hashed.first[stop]]
             holder = np.repeat(np.arange(start, stop), np.diff(hashed.first[start : stop + 1]))
+            of_words += tally(hashed.words[words], holder, answers)
             sequences, sizes = hashed.sequences_of(words)
-            counts += tally(sequences.astype(np.uint64), np.repeat(holder, sizes), answers)
-        return counts
+            of_sequences += tally(sequences.astype(np.uint64), np.repeat(holder, sizes), answers)
+        return of_words, of_sequences
 
     @staticmethod
     def _columns(hashed: HashedWords, begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -224,7 +238,7 @@ class ToxicityNetwork:
         w, scores = self.weights, np.zeros(len(begins))
         parts = np.array_split(np.arange(len(hashed.words) + 1), len(hashed.words) // 20_000 + 1)
         table = np.concatenate([self.inputs(hashed, known, part) for part in parts])
-        tables = {way: table @ w[f"in_{way}"].T for way in ("ahead", "back")}
+        tables = {way: gate_table(table @ w[f"in_{way}"].T) for way in ("ahead", "back")}
         for at in range(0, len(begins), TOGETHER):
             part = slice(at, at + TOGETHER)
             columns, inside = self._columns(hashed, begins[part], lengths[part]), np.arange(WINDOW)[:, None] < lengths[part]
