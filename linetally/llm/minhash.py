@@ -11,14 +11,17 @@ stays near constant instead of growing with shingles times coordinates.
 
 Documents that agree in a whole band of coordinates are candidates. Documents
 with equal signatures are first reduced to one. In each band group, members are
-then compared with the group's best-connected member, its smallest and its
-largest id, never all with all, and a candidate pair counts only if its exact
-similarity reaches the threshold. Chains of such pairs form a class.
+then compared with the group's centres: its best-connected member, its smallest
+and its largest id. That joins most groups of copies with few comparisons. Where
+the other members of a group still belong to different classes, they are all
+compared with each other, large groups in blocks, each pair of blocks by a task
+of its own. A pair counts only if its exact similarity reaches the threshold.
+Chains of such pairs form a class.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +38,9 @@ THRESHOLD = 0.8
 BANDS, BAND_WIDTH = 24, 6
 
 ELEMENT_BITS = np.uint64(44)
+# A block of a band group has about this many documents or bytes of shingle hashes at most.
+BLOCK_DOCUMENTS, BLOCK_BYTES = 1000, 16_000_000
+COLUMNS_TOGETHER = 4096
 
 
 def shingle_sets(texts: pa.Array, words: int = SHINGLE_WORDS, counted: bool = False) -> tuple[np.ndarray, np.ndarray]:
@@ -114,8 +120,8 @@ def signatures(rows: DataFrame, id_column: str, text_column: str, coordinates: i
     return rows.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(sign, f"id {kind}, signature binary")
 
 
-def candidate_pairs(signed: DataFrame, bands: int, width: int) -> DataFrame:
-    """Distinct ``(a, b)`` ids worth comparing, from ``(id, signature)`` rows with distinct signatures."""
+def band_groups(signed: DataFrame, bands: int, width: int) -> tuple[DataFrame, DataFrame]:
+    """``(id, band, members)`` of all documents that share a band, and the ``(band, centre)`` rows of these groups, from ``(id, signature)``."""
     band = lambda i: F.xxhash64(i, F.substring("signature", i * (4 * width) + 1, F.lit(4 * width)))
     placed = signed.select("id", F.explode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), band)).alias("band"))
     shared = placed.groupBy("band").agg(F.count("*").alias("members")).where(F.col("members") > 1)
@@ -128,12 +134,17 @@ def candidate_pairs(signed: DataFrame, bands: int, width: int) -> DataFrame:
         .agg(F.max(F.struct("meetings", "id")).alias("most"), F.min("id").alias("low"), F.max("id").alias("high"))
         .select("band", F.explode(F.array_distinct(F.array("most.id", "low", "high"))).alias("centre"))
     )
+    return met, materialize(centres)
+
+
+def centre_pairs(met: DataFrame, centres: DataFrame) -> DataFrame:
+    """Distinct ``(a, b)`` ids of each member of a band group with each of the group's centres."""
     ends = [F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")]
     return met.join(centres, "band").where(F.col("id") != F.col("centre")).select(*ends).distinct()
 
 
-def similar_pairs(pairs: DataFrame, rows: DataFrame, id_column: str, text_column: str, threshold: float, counted: bool = False) -> DataFrame:
-    """The ``(a, b)`` rows of ``pairs`` whose documents have an exact shingle similarity of ``threshold`` or more."""
+def shingles_of(pairs: DataFrame, rows: DataFrame, id_column: str, text_column: str, counted: bool = False) -> DataFrame:
+    """``(id, shingles)`` of the documents in ``pairs``, the sorted shingle hashes as 64-bit numbers."""
     kind = rows.schema[id_column].dataType.simpleString()
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,6 +154,14 @@ def similar_pairs(pairs: DataFrame, rows: DataFrame, id_column: str, text_column
                 values = [elements[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(values, pa.binary())], names=["id", "shingles"])
 
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = rows.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(involved, "id", "left_semi")
+    return materialize(texts.mapInArrow(collect, f"id {kind}, shingles binary"))
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The ``(a, b)`` rows of ``pairs`` whose documents have an exact shingle similarity of ``threshold`` or more."""
+
     @F.arrow_udf("double")
     def jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
         found = []
@@ -153,13 +172,80 @@ def similar_pairs(pairs: DataFrame, rows: DataFrame, id_column: str, text_column
             found.append(common / max(len(both) - common, 1))
         return pa.array(found, pa.float64())
 
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = rows.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(involved, "id", "left_semi")
-    sets = materialize(texts.mapInArrow(collect, f"id {kind}, shingles binary"))
     left, right = sets.toDF("a", "of_a"), sets.toDF("b", "of_b")
     return pairs.join(left, "a").join(right, "b").where(jaccard("of_a", "of_b") >= threshold).select("a", "b")
 
 
+def links_between_classes(met: DataFrame, centres: DataFrame, classes: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """``(a, b)`` classes to join, because similar members of a band group belong to them.
+
+    ``classes`` has the ``(id, class)`` of every document. Centres are left out:
+    they have been compared with their whole group.
+    """
+    others = met.where(F.col("members") > 3).select("band", "id").distinct()
+    others = others.join(centres.withColumnRenamed("centre", "id"), ["band", "id"], "left_anti").join(classes, "id")
+    sizes = sets.groupBy("id").agg(F.sum(F.octet_length("shingles")).alias("bytes"))
+    blocks = F.greatest(F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("bytes") / BLOCK_BYTES)).alias("blocks")
+    # Copies meet in many bands; groups of the same documents are compared once.
+    same = F.struct(F.count("*"), F.bit_xor(F.xxhash64("id")), F.bit_xor(F.xxhash64(F.lit(1), "id"))).alias("same")
+    split = others.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high").select("band")
+    others = materialize(others.join(split, "band"))
+    groups = others.join(sizes, "id").groupBy("band").agg(blocks, same).groupBy("same").agg(F.min(F.struct("band", "blocks")).alias("group")).select("group.*")
+    placed = others.join(groups, "band").withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
+    placed = placed.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    # A task compares all documents of its two blocks, so a block needs no task for itself unless it is the only one.
+    placed = placed.where((F.col("blocks") == 1) | (F.col("own") != F.col("other")))
+    met_in_blocks = placed.select("id", "class", "band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).join(sets, "id")
+    kind = classes.schema["class"].dataType.simpleString()
+    return met_in_blocks.groupBy("band", "low", "high").applyInArrow(_class_joiner(threshold), f"a {kind}, b {kind}")
+
+
+def common_elements(elements: np.ndarray, sizes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """How many elements each of the ``chosen`` sets shares with each set; the sets stand in ``elements`` one after the other."""
+    order = np.argsort(elements, kind="stable")
+    owner, ordered = np.repeat(np.arange(len(sizes)), sizes)[order], elements[order]
+    starts = np.flatnonzero(np.concatenate((np.ones(min(len(ordered), 1), dtype=bool), ordered[1:] != ordered[:-1])))
+    holders = np.diff(np.append(starts, len(ordered)))
+    starts, holders = starts[holders > 1], holders[holders > 1]
+    # Elements that the same sets hold become one column, with their number as its weight.
+    held = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(mix(owner.astype(np.uint64) + np.uint64(1)), dtype=np.uint64)))
+    _, columns, weights = np.unique(held[starts + holders] - held[starts], return_index=True, return_counts=True)
+    common = np.zeros((len(chosen), len(sizes)))
+    for at in range(0, len(columns), COLUMNS_TOGETHER):
+        part = columns[at : at + COLUMNS_TOGETHER]
+        holds = np.zeros((len(sizes), len(part)), dtype=np.float32)
+        holds[owner[ragged_positions(starts[part], holders[part])], np.repeat(np.arange(len(part)), holders[part])] = 1
+        common += (holds[chosen] * weights[at : at + COLUMNS_TOGETHER].astype(np.float32)) @ holds.T
+    return common
+
+
+def _class_joiner(threshold: float) -> Callable[[pa.Table], pa.Table]:
+    """Compares the documents of different classes; gives each class that is linked the first one it is connected with there."""
+
+    def join(rows: pa.Table) -> pa.Table:
+        names, own = np.unique(rows.column("class").to_numpy(zero_copy_only=False), return_inverse=True)
+        sets = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in rows.column("shingles")]
+        sizes = np.array([len(x) for x in sets])
+        # Pairs inside the largest class need no comparison.
+        chosen = np.flatnonzero(own != np.bincount(own).argmax())
+        common = common_elements(np.concatenate(sets), sizes, chosen)
+        one, other = np.nonzero(common / np.maximum(sizes[chosen][:, None] + sizes - common, 1) >= threshold)
+        one, other = np.divmod(np.unique(own[chosen[one]] * len(names) + own[other]), len(names))
+        root = np.arange(len(names))
+        while True:
+            lower = root.copy()
+            np.minimum.at(lower, one, root[other])
+            np.minimum.at(lower, other, root[one])
+            if (lower == root).all():
+                break
+            root = lower
+        joined = np.flatnonzero(root != np.arange(len(names)))
+        kind = rows.column("class").type
+        return pa.table({"a": pa.array(names[joined], kind), "b": pa.array(names[root[joined]], kind)})
+
+    return join
+
+
 def near_duplicate_classes(
     rows: DataFrame,
     id_column: str = "doc_id",
@@ -182,11 +268,16 @@ def near_duplicate_classes(
     key = F.unhex(F.md5("signature")).alias("key")
     repeated = firsts.where(F.col("members") > 1).select(key, F.col("id").alias("b"))
     copies = known.select(key, F.col("id").alias("a")).join(repeated, "key").where(F.col("a") != F.col("b")).select("a", "b")
-    pairs = materialize(candidate_pairs(firsts.select("id", "signature"), bands, band_width))
-    links = similar_pairs(pairs, rows, id_column, text_column, threshold, counted).unionByName(copies)
-    classes = components_of_links(links, "a", "b").withColumnRenamed("node", "id")
-    class_id = F.coalesce("component", "id")
-    found = signed.select("id").join(classes, "id", "left")
+    met, centres = band_groups(firsts.select("id", "signature"), bands, band_width)
+    pairs = materialize(centre_pairs(met, centres))
+    sets = shingles_of(pairs, rows, id_column, text_column, counted)
+    links = similar_pairs(pairs, sets, threshold).unionByName(copies)
+    linked = components_of_links(links, "a", "b").withColumnRenamed("node", "id")
+    classes = signed.select("id").join(linked, "id", "left").select("id", F.coalesce("component", "id").alias("class"))
+    further = links_between_classes(met, centres, classes.distinct(), sets, threshold)
+    joined = components_of_links(further, "a", "b").toDF("class", "joined")
+    class_id = F.coalesce("joined", "class")
+    found = classes.join(joined, "class", "left")
     return found.select(F.col("id").alias(id_column), class_id.alias("class_id"), class_id.eqNullSafe(F.col("id")).alias("kept"))
 
 

@@ -85,6 +85,23 @@ def test_near_duplicates(rows):
     assert classes == {i: 7 if i in (8, 9) else i for i in range(len(TEXTS))}
 
 
+def test_near_duplicates_among_pages_of_one_template(spark):
+    # Made up: pages add a text of their own to a template; it is short enough for a similarity of 0.8 only in pages 300 and 301.
+    template = " ".join(f"t{i}" for i in range(300))
+    pages = [(n, " ".join([template, *(f"own{n}x{i}" for i in range(32 if n in (300, 301) else 65))])) for n in range(600)]
+    classes = minhash.near_duplicate_classes(spark.createDataFrame(pages, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in classes} == {n: 300 if n == 301 else n for n in range(600)}
+
+
+@pytest.mark.parametrize("together", [4096, 7])
+def test_common_elements(monkeypatch, together):
+    monkeypatch.setattr(minhash, "COLUMNS_TOGETHER", together)
+    random = np.random.default_rng(4)
+    sets = [random.choice(60, size, replace=False).astype(np.uint64) for size in (0, 1, 20, 40, 60, 30)]
+    found = minhash.common_elements(np.concatenate(sets), np.array([len(x) for x in sets]), np.array([1, 3, 5]))
+    assert found.tolist() == [[len(np.intersect1d(sets[i], x)) for x in sets] for i in (1, 3, 5)]
+
+
 def test_signatures_estimate_the_similarity():
     texts = [" ".join(WORDS[:1000]), " ".join(WORDS[200:1200])]
     one, other = minhash.dart_signatures(*minhash.shingle_sets(pa.array(texts)), 4000)
