@@ -10,7 +10,7 @@ a short stretch of time until all coordinates are hit, so the work per document
 stays near constant instead of growing with shingles times coordinates.
 
 Documents that agree in a whole band of coordinates are candidates. Documents
-with equal signatures are first reduced to one. In each band group, members are
+with the same set of shingles are first reduced to one. In each band group, members are
 then compared with the group's centres: its best-connected member, its smallest
 and its largest id. That joins most groups of copies with few comparisons. Where
 the other members of a group still belong to different classes, they are all
@@ -22,6 +22,7 @@ Chains of such pairs form a class.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -106,7 +107,7 @@ def _poisson(mean: float) -> np.ndarray:
 
 
 def signatures(rows: DataFrame, id_column: str, text_column: str, coordinates: int, counted: bool = False) -> DataFrame:
-    """``(id, signature)`` per row, the signature as little-endian 32-bit numbers, null for a text without words."""
+    """``(id, signature, content)`` per row: little-endian 32-bit numbers, null for a text without words, and a 128-bit hash of the shingle set."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,10 +115,11 @@ def signatures(rows: DataFrame, id_column: str, text_column: str, coordinates: i
                 elements, first = shingle_sets(part.column("text"), counted=counted)
                 found = dart_signatures(elements, first, coordinates)
                 values = [row.tobytes() if size else None for row, size in zip(found, np.diff(first), strict=True)]
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(values, pa.binary())], names=["id", "signature"])
+                contents = [blake2b(elements[a:b], digest_size=16).digest() for a, b in zip(first[:-1], first[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(values, pa.binary()), pa.array(contents, pa.binary())], names=["id", "signature", "content"])
 
     kind = rows.schema[id_column].dataType.simpleString()
-    return rows.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(sign, f"id {kind}, signature binary")
+    return rows.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(sign, f"id {kind}, signature binary, content binary")
 
 
 def band_groups(signed: DataFrame, bands: int, width: int) -> tuple[DataFrame, DataFrame]:
@@ -264,10 +266,10 @@ def near_duplicate_classes(
     """
     signed = materialize(signatures(rows, id_column, text_column, bands * band_width, counted))
     known = signed.where(F.col("signature").isNotNull() & F.col("id").isNotNull())
-    firsts = materialize(known.groupBy("signature").agg(F.min("id").alias("id"), F.count("*").alias("members")))
-    key = F.unhex(F.md5("signature")).alias("key")
-    repeated = firsts.where(F.col("members") > 1).select(key, F.col("id").alias("b"))
-    copies = known.select(key, F.col("id").alias("a")).join(repeated, "key").where(F.col("a") != F.col("b")).select("a", "b")
+    # Long texts that differ in a few words often have equal signatures, so only the whole set tells copies.
+    firsts = materialize(known.groupBy("content").agg(F.min("id").alias("id"), F.any_value("signature").alias("signature"), F.count("*").alias("members")))
+    repeated = firsts.where(F.col("members") > 1).select("content", F.col("id").alias("b"))
+    copies = known.select("content", F.col("id").alias("a")).join(repeated, "content").where(F.col("a") != F.col("b")).select("a", "b")
     met, centres = band_groups(firsts.select("id", "signature"), bands, band_width)
     pairs = materialize(centre_pairs(met, centres))
     sets = shingles_of(pairs, rows, id_column, text_column, counted)

@@ -93,6 +93,15 @@ def test_near_duplicates_among_pages_of_one_template(spark):
     assert {r.doc_id: r.class_id for r in classes} == {n: 300 if n == 301 else n for n in range(600)}
 
 
+def test_near_duplicates_with_equal_signatures(spark):
+    # Text 2 has just enough of text 1; text 0 differs from text 1 in one word, has the same signature and is too far from text 2.
+    signature = lambda text: minhash.dart_signatures(*minhash.shingle_sets(pa.array([text])), minhash.BANDS * minhash.BAND_WIDTH).tobytes()
+    edited = (LONG.replace(f"word{i} ", "changed ") for i in range(100, 3000, 50))
+    texts = [next(text for text in edited if signature(text) == signature(LONG)), LONG, " ".join(WORDS[:3201])]
+    classes = minhash.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in classes} == {0: 0, 1: 0, 2: 0}
+
+
 @pytest.mark.parametrize("together", [4096, 7])
 def test_common_elements(monkeypatch, together):
     monkeypatch.setattr(minhash, "COLUMNS_TOGETHER", together)
