@@ -267,7 +267,8 @@ def train_toxicity_network(labelled: DataFrame, id_column: str = "doc_id", text_
     Rows without text or label teach nothing. With one label only, every text scores alike.
     """
     usable = labelled.where(F.col(label_column).isin(0, 1) & F.length(text_column).between(1, longest))
-    rows = balanced_sample(usable, label_column, id_column, per_label).select(F.col(text_column).alias("text"), F.col(label_column).alias("label")).collect()
+    sample = balanced_sample(usable, label_column, id_column, per_label, salt="training")
+    rows = sample.select(F.col(text_column).alias("text"), F.col(label_column).alias("label")).collect()
     network = ToxicityNetwork()
     network.fit([r.text for r in rows], [r.label for r in rows])
     return network

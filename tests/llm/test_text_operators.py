@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from linetally.llm import embedding_neighbors, exact_dedup, language, minhash, packing, quality, substring_dedup, token_counts, toxicity, word_codec
 from linetally.llm.bpe import EncodedSlice, load_merges
+from linetally.llm.samples import balanced_sample
 
 WORDS = [f"word{i}" for i in range(4000)]
 LONG = " ".join(WORDS)
@@ -189,6 +190,14 @@ def test_models_learn_what_labels_mark(spark):
     assert odd.select(toxicity.toxicity("text", toxicity.ToxicityNetwork()), quality.quality("text", quality.AdditiveModel())).count() == 3
 
 
+def test_toxicity_training_sample_is_bounded(spark, monkeypatch):
+    taught = []
+    monkeypatch.setattr(toxicity.ToxicityNetwork, "fit", lambda self, texts, labels: taught.extend(labels))
+    labelled = spark.range(40_000).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"), (F.col("id") % 4 == 0).cast("int").alias("toxic"))
+    toxicity.train_toxicity_network(balanced_sample(labelled, "toxic", "doc_id", 4000), per_label=1000)
+    assert all(850 < taught.count(label) < 1150 for label in (0, 1))
+
+
 def test_empty_tables_give_no_rows(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     merges = load_merges(tokenizer_file("word_bpe_49k.json"))
