@@ -131,7 +131,10 @@ def evidence(counts: np.ndarray, share: float) -> np.ndarray:
 
 
 class ToxicityNetwork:
-    """The trained tables, recurrent weights and attention, small enough to travel with every task."""
+    """The trained tables, recurrent weights and attention, small enough to travel with every task.
+
+    A network that has learned nothing finds nothing toxic: it scores every text 0.
+    """
 
     def __init__(self, size: int = 8, vector: int = 4, seed: int = 5):
         random = np.random.default_rng(seed)
@@ -141,6 +144,7 @@ class ToxicityNetwork:
             self.weights |= {f"in_{way}": initial(random, 3 * size, 2 * vector + 3), f"state_{way}": initial(random, 3 * size, size)}
             self.weights |= {f"attend_{way}": initial(random, 1, size), f"out_{way}": initial(random, 1, size)}
         self.weights["bias"] = np.zeros((1, 1), dtype=np.float32)
+        self.trained = False
 
     def known(self, hashed: HashedWords) -> np.ndarray:
         """The evidence on each distinct word and on its character sequences, and a one."""
@@ -156,11 +160,15 @@ class ToxicityNetwork:
         return table
 
     def fit(self, texts: list[str], labels: list[int], rounds: int = 4, steps: int = 40, batch: int = 512, rate: float = 0.02) -> None:
-        """Learns evidence from all texts, then the network from each one's most suspicious window of the moment."""
-        if len(set(labels)) < 2:
-            return
+        """Learns evidence from all texts, then the network from each one's most suspicious window of the moment.
+
+        Without words in both toxic and clean texts there is nothing to learn.
+        """
         answers, random, optimizer = np.array(labels, dtype=np.float64), np.random.default_rng(3), Adam(self.weights, rate)
         hashed = HashedWords(pa.array(texts, pa.large_string()))
+        if len(np.unique(answers[np.diff(hashed.first) > 0])) < 2:
+            return
+        self.trained = True
         share = float(answers.mean())
         self.words, self.sequences = (evidence(counts, share) for counts in self._tallies(hashed, answers))
         known = self.known(hashed)
@@ -253,7 +261,9 @@ class ToxicityNetwork:
         return scores
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """The highest window score of each text; 0 for a text without words."""
+        """The highest window score of each text; 0 for a text without words, and for all texts before training."""
+        if not self.trained:
+            return np.zeros(len(texts))
         hashed, best = HashedWords(texts), np.zeros(len(texts))
         begins, lengths, owner = windows(hashed.first)
         if len(owner):
@@ -264,7 +274,8 @@ class ToxicityNetwork:
 def train_toxicity_network(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic", per_label: int = 2500, longest: int = 6_000) -> ToxicityNetwork:
     """A network fitted on about ``per_label`` toxic and as many clean texts of at most ``longest`` characters.
 
-    Rows without text or label teach nothing. With one label only, every text scores alike.
+    Rows without text or label teach nothing. Without both toxic and clean texts
+    among the usable ones, the network learns nothing and scores every text 0.
     """
     usable = labelled.where(F.col(label_column).isin(0, 1) & F.length(text_column).between(1, longest))
     sample = balanced_sample(usable, label_column, id_column, per_label, salt="training")

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from linetally.llm import embedding_neighbors, exact_dedup, language, minhash, packing, quality, substring_dedup, token_counts, toxicity, word_codec
 from linetally.llm.bpe import EncodedSlice, load_merges
 from linetally.llm.samples import balanced_sample
@@ -198,6 +199,14 @@ def test_toxicity_training_sample_is_bounded(spark, monkeypatch):
     assert all(850 < taught.count(label) < 1150 for label in (0, 1))
 
 
+@pytest.mark.parametrize("labels", [[], [0, 0, 0], [1, 1, 1], [0, 0, 1]])
+def test_nothing_is_toxic_without_toxic_and_clean_examples(spark, scratch, labels):
+    # Text 2 has no words, so its label teaches nothing.
+    docs = spark.createDataFrame([(0, "a plain text"), (1, LONG[:5000]), (2, "   ")], "doc_id long, text string")
+    spark.createDataFrame(list(enumerate(labels)), "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    assert corpus_pipeline.without_toxic(spark, docs, scratch).count() == 3
+
+
 def test_empty_tables_give_no_rows(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     merges = load_merges(tokenizer_file("word_bpe_49k.json"))
