@@ -196,6 +196,6 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     marks the fifth that nothing was learned from.
     """
     held_out = id_share("doc_id", 5) == 0
-    model = train_quality_model(labelled_documents(spark, folder, "quality").where(~held_out))
+    model = train_quality_model(labelled_documents(spark, folder, "quality", held_out=held_out))
     scored = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", held_out.alias("held_out"), quality("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

@@ -299,14 +299,17 @@ def _scorer(network: ToxicityNetwork) -> Callable[[pa.Array], pa.Array]:
     return score
 
 
-def labelled_documents(spark: SparkSession, folder: str, label: str, documents: DataFrame | None = None, per_label: int = 10_000) -> DataFrame:
+def labelled_documents(spark: SparkSession, folder: str, label: str, documents: DataFrame | None = None, per_label: int = 10_000, held_out: Column | None = None) -> DataFrame:
     """``(doc_id, text, <label>)`` of about ``per_label`` documents of each label value.
 
-    The labels are sampled before they meet the texts, so they are few enough to
+    Labels of rows for which ``held_out`` is true are left out before anything is
+    counted or drawn, so they don't even influence which others are taken. The labels are sampled before they meet the texts, so they are few enough to
     broadcast and no text is shuffled.
     """
     source = spark.read.parquet(f"{folder}/documents.parquet") if documents is None else documents
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(F.col(label).isin(0, 1)).select("doc_id", label)
+    if held_out is not None:
+        labels = labels.where(~held_out)
     return source.select("doc_id", "text").join(F.broadcast(balanced_sample(labels, label, "doc_id", per_label)), "doc_id")
 
 
@@ -317,6 +320,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     marks the quarter that nothing was learned from.
     """
     held_out = id_share("doc_id", 4) == 2
-    network = train_toxicity_network(labelled_documents(spark, folder, "toxic").where(~held_out))
+    network = train_toxicity_network(labelled_documents(spark, folder, "toxic", held_out=held_out))
     scored = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", held_out.alias("held_out"), toxicity("text", network).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from linetally.llm import embedding_neighbors, exact_dedup, language, minhash, packing, quality, substring_dedup, token_counts, toxicity, word_codec
 from linetally.llm.bpe import EncodedSlice, load_merges
-from linetally.llm.samples import balanced_sample
+from linetally.llm.samples import balanced_sample, id_share
 
 WORDS = [f"word{i}" for i in range(4000)]
 LONG = " ".join(WORDS)
@@ -220,3 +220,17 @@ def test_empty_tables_give_no_rows(spark):
         embedding_neighbors.embedding_links(spark.createDataFrame([], "vec_id long, embedding array<float>")),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_held_out_labels_do_not_change_which_texts_are_learned(spark, scratch):
+    """More labels than are drawn: turning every held-out label around leaves the training texts as they are."""
+    ids = spark.range(4000).select(F.col("id").alias("doc_id"))
+    ids.select("doc_id", F.lit("text").alias("text")).write.parquet(f"{scratch}/a/documents.parquet")
+    spark.read.parquet(f"{scratch}/a/documents.parquet").write.parquet(f"{scratch}/b/documents.parquet")
+    held_out = id_share("doc_id", 4) == 2
+    label = (F.col("doc_id") % 3 == 0).cast("int")
+    ids.select("doc_id", label.alias("toxic")).write.parquet(f"{scratch}/a/labels.parquet")
+    ids.select("doc_id", F.when(held_out, 1 - label).otherwise(label).alias("toxic")).write.parquet(f"{scratch}/b/labels.parquet")
+    learned = [sorted(map(tuple, toxicity.labelled_documents(spark, f"{scratch}/{side}", "toxic", per_label=300, held_out=held_out).collect())) for side in "ab"]
+    assert learned[0] == learned[1] and 500 < len(learned[0]) < 700
+    assert not {i for i, *_ in learned[0]} & {r.doc_id for r in ids.where(held_out).collect()}
