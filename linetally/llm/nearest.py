@@ -72,13 +72,16 @@ class Lists:
 
     def _needed(self, points: np.ndarray, home: np.ndarray, neighbours: int) -> int:
         """The fewest lists that hold the wanted share of the neighbours that sampled queries have in the sample."""
-        queries = self.as_queries(points[:TRIAL_QUERIES, :-1])
-        scores = queries @ points.T
-        scores[np.arange(len(queries)), np.arange(len(queries))] = -np.inf
-        near = np.argsort(-scores, axis=1)[:, :neighbours]
-        place = np.argsort(np.argsort(by_distance(queries, self.centres), axis=1), axis=1)
-        places = np.sort(np.take_along_axis(place, home[near], axis=1).ravel())
-        return int(places[int(np.ceil(WANTED_SHARE * len(places))) - 1]) + 1 if len(places) else 1
+        places = []
+        for i in range(min(TRIAL_QUERIES, len(points))):
+            query = self.as_queries(points[i : i + 1, :-1])
+            scores = points @ query[0]
+            scores[i] = -np.inf
+            near = np.argpartition(-scores, min(neighbours, len(scores) - 1))[:neighbours]
+            place = np.argsort(np.argsort(by_distance(query, self.centres)[0]))
+            places.append(place[home[near]])
+        places = np.sort(np.concatenate(places))
+        return int(places[int(np.ceil(WANTED_SHARE * len(places))) - 1]) + 1
 
     def as_queries(self, vectors: np.ndarray) -> np.ndarray:
         """Queries keep their direction only: their length changes no order. Their extra component is zero."""
