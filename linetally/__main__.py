@@ -7,6 +7,7 @@ session takes its master and settings from the environment or spark-submit.
     top-articles IN OUT [--n N]  audience lines -> the N largest as count<TAB>payload, ties kept
     secondary-sort IN OUT        account<TAB>cost lines -> every record by account, then cost
     kv-put STORE UPDATES OUT     Parquet store and writes -> new store version saved at OUT
+    kv-versions STORE UPDATES OUT  the store after each month's writes, saved as OUT/version=0, 1, ... and listed
     kv-get STORE KEYS OUT        Parquet store and keys -> key<TAB>value lines, an empty value where the key is absent
 """
 
@@ -38,6 +39,10 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     get.add_argument("store")
     get.add_argument("keys")
     get.add_argument("output")
+    versions = jobs.add_parser("kv-versions", help="save a key-value store after each month's writes and list the versions")
+    versions.add_argument("store")
+    versions.add_argument("updates")
+    versions.add_argument("output")
     return parser.parse_args(argv)
 
 
@@ -59,6 +64,9 @@ def run(argv: list[str]) -> None:
         elif args.job == "kv-put":
             store, updates = spark.read.parquet(args.store), spark.read.parquet(args.updates)
             keyvalue.save_store_version(store, updates, args.output)
+        elif args.job == "kv-versions":
+            keyvalue.save_monthly_versions(spark.read.parquet(args.store), spark.read.parquet(args.updates), args.output)
+            keyvalue.saved_versions(spark, args.output).orderBy("version").show(1000, truncate=False)
         elif args.job == "kv-get":
             store, keys = spark.read.parquet(args.store), spark.read.parquet(args.keys)
             sink_kv_text(kv_get(keys.select("k"), store), "k", "v", args.output)

@@ -1,7 +1,7 @@
 """Column expressions used by the operators."""
 
 from linetally.functions.columns import ColumnOrName, as_column
-from linetally.functions.dates import utc_day
+from linetally.functions.dates import utc_day, utc_hour
 from linetally.functions.fields import (
     SPACE,
     TAB,
@@ -35,4 +35,5 @@ __all__ = [
     "redelimit",
     "split_pattern",
     "utc_day",
+    "utc_hour",
 ]

@@ -2,13 +2,14 @@
 
 from linetally.operators.aggregate import (
     count_and_total,
+    exact_quantiles,
     expand_counts,
     group_sorted_values,
-    lower_median,
     sum_by_key,
     value_summary,
 )
 from linetally.operators.graph import connected_components
+from linetally.operators.history import kv_get_as_of, kv_value_history
 from linetally.operators.keyed import (
     changed_keys,
     conflicting_writes,
@@ -21,7 +22,7 @@ from linetally.operators.keyed import (
     stale_writes,
     write_counts,
 )
-from linetally.operators.lines import distinct_lines, line_replays
+from linetally.operators.lines import distinct_lines, file_coverage, line_replays
 from linetally.operators.ordering import (
     sort_by_metric_desc,
     top_n_with_ties,
@@ -39,6 +40,8 @@ from linetally.operators.records import (
     valid_costs,
     with_members,
 )
+from linetally.operators.running import with_number, with_running
+from linetally.operators.similarity import similar_sets
 from linetally.operators.sketches import approx_distinct, approx_distinct_by, approx_quantiles_by, frequent_items
 from linetally.operators.tokenize import tokenize_with_position, tokenize_words, word_count, word_file_frequency
 
@@ -55,20 +58,24 @@ __all__ = [
     "count_and_total",
     "distinct_lines",
     "distinct_writes",
+    "exact_quantiles",
     "expand_counts",
+    "file_coverage",
     "frequent_items",
     "group_sorted_values",
     "kv_get",
+    "kv_get_as_of",
     "kv_put",
+    "kv_value_history",
     "latest_per_key",
     "latest_writes",
     "line_replays",
     "list_size",
     "lookup_hits",
-    "lower_median",
     "parse_cost_lines",
     "scan_id_lists",
     "scan_key_amounts",
+    "similar_sets",
     "sort_by_metric_desc",
     "stale_writes",
     "strict_costs",
@@ -79,7 +86,9 @@ __all__ = [
     "valid_costs",
     "value_summary",
     "with_members",
+    "with_number",
     "with_position",
+    "with_running",
     "word_count",
     "word_file_frequency",
     "write_counts",

@@ -10,9 +10,13 @@ that never holds a group in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linetally.operators.running import with_running
+
 
 def sum_by_key(df: DataFrame, key: str, value: str, total: str = "total") -> DataFrame:
     """``(key, total)``: the sum of ``value`` per key, as a 64-bit integer for integral input."""
@@ -45,28 +49,19 @@ def value_summary(df: DataFrame, key: str, value: str) -> DataFrame:
     ).withColumn("mean", F.col("total") / F.col("n"))
 
 
-def lower_median(df: DataFrame, key: str, value: str, median: str = "median") -> DataFrame:
-    """``(key, n, median)``: the value at 1-based position floor((n + 1) / 2) of each key's sorted values.
+def exact_quantiles(df: DataFrame, key: str, value: str, percents: Mapping[str, int]) -> DataFrame:
+    """``(key, n, *percents)``: for each named percentage ``p``, the value at 1-based position ``ceil(n * p / 100)`` of the key's sorted values.
 
-    Every row gets its position in the global order by (key, value) from a
-    range sort that splits even a key holding a third of all rows over many
-    tasks. Each key's first position and row count are partial aggregates, and
-    the median row is found by an equi-join on (key, position), a unique key, so
-    no task ever holds one key's values. NaN sorts last; -0.0 and 0.0 are equal
-    in the order and the median keeps its own sign.
+    Equal values are counted before they are sorted, so a value that a key repeats
+    many times is one row, and the positions reached so far are carried over tasks,
+    so no task holds all values of a key. NaN sorts last; -0.0 counts as 0.0.
     """
-    from linetally.operators.ordering import with_position
-
-    tie = [c for c in df.columns if c not in (key, value)]
-    positioned = with_position(df, [F.col(key).asc(), F.col(value).asc()], pos="_pos", tie=tie)
-    spans = positioned.groupBy(key).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("n"))
-    targets = spans.select(
-        F.col(key).alias("_key"),
-        "n",
-        (F.col("_first") + F.floor((F.col("n") + F.lit(1)) / F.lit(2)) - F.lit(1)).cast("long").alias("_target"),
-    )
-    hit = positioned.join(targets, (positioned[key] == targets["_key"]) & (positioned["_pos"] == targets["_target"]))
-    return hit.select(key, F.col("n").cast("long").alias("n"), F.col(value).alias(median))
+    counted = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_copies"))
+    reached = with_running(counted, [key], [value], including={"_upto": (F.sum, "_copies")})
+    sizes = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("n"))
+    placed = reached.join(sizes, F.col(key).eqNullSafe(F.col("_key")))
+    at = {name: F.when(F.col("_upto") * 100 >= F.col("n") * percent, F.col(value)) for name, percent in percents.items()}
+    return placed.groupBy(key, "n").agg(*[F.min(found).alias(name) for name, found in at.items()])
 
 
 # Largest number of rows one generated array may hold when expanding counts.

@@ -9,12 +9,8 @@ task to the shuffle. The result does not depend on row order or batching, and
 applying a batch twice changes nothing.
 
 ``kv_get`` is a left join from the lookups to the store. Keys match exactly;
-a null key never matches. A left join can only broadcast the store, so when
-the lookups are few (a micro-batch, a daily batch) and the store is large, the
-distinct lookup keys are counted first: under ``BROADCAST_KEYS_LIMIT`` they are
-broadcast and the store is streamed past them without being shuffled, and the
-few hits are attached back to the lookups. Beyond the limit, the plain shuffle
-join is used and AQE's skew handling splits a key that many reads ask for.
+a null key never matches. Spark picks the join by the bytes of both sides, and
+AQE splits a key that many reads ask for.
 """
 
 from __future__ import annotations
@@ -117,3 +113,12 @@ def lookup_hits(lookups: DataFrame, store: DataFrame, key: str = "k") -> DataFra
     marked = store.select("k").withColumn("v", F.lit(True))
     checked = kv_get(lookups, marked, key=key)
     return checked.withColumn("hit", F.coalesce(F.col("v"), F.lit(False))).drop("v")
+
+
+def kv_put_with_changes(store: DataFrame, updates: DataFrame) -> DataFrame:
+    """:func:`kv_put` with ``change``: 'added' for new keys, 'changed' where value or version differ, 'kept' otherwise."""
+    newest = F.max(F.struct("seq", "v"))
+    tagged = store.select(*KV_COLUMNS, F.lit(True).alias("_old")).unionByName(updates.select(*KV_COLUMNS, F.lit(False).alias("_old")))
+    best = tagged.groupBy("k").agg(newest.alias("_best"), F.max(F.when(F.col("_old"), F.struct("seq", "v"))).alias("_before"))
+    change = F.when(F.col("_before").isNull(), "added").when(F.col("_before") == F.col("_best"), "kept").otherwise("changed")
+    return best.select("k", F.col("_best.v").alias("v"), F.col("_best.seq").alias("seq"), change.alias("change"))

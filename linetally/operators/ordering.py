@@ -6,8 +6,8 @@ whole input:
 ``with_position``
     Gives each row its 1-based position in a total order without a global
     ``row_number()`` window (which would pull every row into one task). The
-    rows are range-partitioned and sorted by ``orderBy`` (with a seeded random
-    last key, so a long run of equal keys is split over several partitions);
+    rows are range-partitioned and sorted by ``orderBy`` (with a hash of
+    the row's own id as last key, so a long run of equal keys is split over several partitions);
     each task tags its rows with the partition id and a per-partition row
     index, and the tagged rows are checkpointed once; the row counts per partition (one small row
     per partition) are turned into starting offsets and broadcast back.
@@ -61,19 +61,26 @@ def spread_ties(order: Sequence[ColumnOrName], tie: Sequence[str] = ()) -> list[
 def with_position(df: DataFrame, order: Sequence[ColumnOrName], pos: str = "pos", tie: Sequence[str] = ()) -> DataFrame:
     """``df`` in the given total order with a 1-based ``pos`` column.
 
-    The sorted, tagged rows are saved once with a reliable ``checkpoint`` in the
-    session's checkpoint folder, and both the per-partition counts and the
-    positioned rows read that one copy. (Two separate evaluations of the sort
-    could sample different range boundaries and disagree on partition sizes.)
     Rows equal in every ordering column take their positions in any order;
     list every output column in ``order`` when positions must be reproducible.
     ``tie`` names columns that tell such rows apart; they only split long runs of
     equal rows over tasks and are dropped.
     """
-    checkpoint_root(df.sparkSession)
     columns = [c for c in df.columns if c not in tie]
-    tagged = df.orderBy(*spread_ties(order, tie)).select(
-        *columns,
+    return number_sorted(df.orderBy(*spread_ties(order, tie)).select(*columns), pos)
+
+
+def number_sorted(ordered: DataFrame, pos: str = "pos") -> DataFrame:
+    """``ordered`` with the 1-based place of each row in the order it has now.
+
+    The sorted, tagged rows are saved once with a reliable ``checkpoint`` in the
+    session's checkpoint folder, and both the per-partition counts and the
+    positioned rows read that one copy. (Two separate evaluations of the sort
+    could sample different range boundaries and disagree on partition sizes.)
+    """
+    checkpoint_root(ordered.sparkSession)
+    tagged = ordered.select(
+        "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_row"),
     ).checkpoint(eager=True)
@@ -83,7 +90,7 @@ def with_position(df: DataFrame, order: Sequence[ColumnOrName], pos: str = "pos"
     # One row per shuffle partition: bounded by the partition count, safe to broadcast.
     located = tagged.join(F.broadcast(starts), "_part")
     first_row = F.shiftleft(F.col("_part").cast("long"), 33)
-    return located.select(*columns, (F.col("_start") + F.col("_row") - first_row + F.lit(1)).alias(pos))
+    return located.select(*ordered.columns, (F.col("_start") + F.col("_row") - first_row + F.lit(1)).alias(pos))
 
 
 def _metric_order(metric: str, descending: bool) -> Column:

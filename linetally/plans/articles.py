@@ -14,22 +14,29 @@ components of articles that share users, and sketch estimates.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linetally.functions import utc_day
 from linetally.operators import (
     approx_distinct,
     approx_distinct_by,
     article_user_pairs as explode_pairs,
     article_users,
     connected_components,
+    distinct_lines,
     list_size,
     scan_id_lists,
+    similar_sets,
     sort_by_metric_desc,
     top_n_with_ties,
+    with_number,
     with_position,
 )
+from linetally.operators.lines import LINE_ID
+from linetally.operators.ordering import number_sorted
 from linetally.operators.records import audience_columns, with_members
 from linetally.plans.common import ARTICLE_USER_LINES, AUDIENCE_FIELDS_SQL, table
 from linetally.session import materialize, work_dir
@@ -45,10 +52,10 @@ TOP_USERS_N = 100
 # DataFrame-level jobs
 
 
-def ranked_lines(lines: DataFrame) -> DataFrame:
-    """``(user_count, payload)`` of every audience line."""
+def ranked_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``(user_count, payload, *keep)`` of every audience line."""
     cols = audience_columns("line")
-    return lines.select(cols["user_count"].alias("user_count"), cols["payload"].alias("payload"))
+    return lines.select(cols["user_count"].alias("user_count"), cols["payload"].alias("payload"), *keep)
 
 
 def top_ranked(rows: DataFrame, n: int = TOP_ARTICLES_N) -> DataFrame:
@@ -90,6 +97,57 @@ def user_line_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+def similar_audience_pairs(lines: DataFrame) -> DataFrame:
+    """``(article_a, article_b, shared, users)``: articles whose audiences have at least half of their users in common.
+
+    An article's audience is the set of its users over all its lines.
+    """
+    pairs = similar_sets(article_users(lines), "article_id", "user_id", part=1, whole=2)
+    return pairs.toDF("article_a", "article_b", "shared", "users")
+
+
+def similar_audiences_files(spark: SparkSession, path: str) -> DataFrame:
+    """``(article_a, article_b, shared, users)`` of text files of ``article<TAB>user<TAB>...`` lines."""
+    return similar_audience_pairs(scan_text_lines(spark, path))
+
+
+def audience_changes(lines: DataFrame) -> DataFrame:
+    """``(article_id, source_file, byte_offset, joined, gone, stayed)``: each export of an article against the one before it.
+
+    Every line is an export of its article. Exports are numbered in order of file
+    time, file and offset. A user listed in export ``n`` is noted there and, as known
+    before, in export ``n + 1``; counting both notes per user tells who joined, left
+    and stayed, without ever holding an audience in one row.
+    """
+    export = ["source_file", "byte_offset"]
+    exports = distinct_lines(lines).select(*export, "file_time", audience_columns()["article_id"].alias("article_id")).where(F.col("article_id").isNotNull())
+    numbered = materialize(with_number(exports, ["article_id"], ["file_time", *export]).drop("file_time"))
+    listed = article_users(lines, keep=tuple(export)).distinct().join(numbered, ["article_id", *export])
+    notes = F.explode(F.array(F.struct(F.col("number"), F.lit(True).alias("here")), F.struct((F.col("number") + 1).alias("number"), F.lit(False).alias("here"))))
+    per_user = listed.select("article_id", "user_id", notes.alias("note")).groupBy("article_id", "user_id", "note.number").agg(
+        F.max("note.here").alias("here"), F.min("note.here").alias("only_here")
+    )
+    per_export = per_user.groupBy("article_id", "number").agg(
+        F.count_if("only_here").alias("joined"), F.count_if(~F.col("here")).alias("gone"), F.count_if(F.col("here") & ~F.col("only_here")).alias("stayed")
+    )
+    later = numbered.where(F.col("number") > 1).join(per_export, ["article_id", "number"], "left")
+    return later.select("article_id", *export, *[F.coalesce(c, F.lit(0)).alias(c) for c in ("joined", "gone", "stayed")])
+
+
+def weekly_cohorts(lines: DataFrame) -> DataFrame:
+    """``(cohort, weeks_after, users, cohort_users)``: users by the week they first appear in, and how many appear again later.
+
+    Weeks begin on Monday in UTC and are named by that day. A user's weeks are
+    few, so they fit in one row.
+    """
+    active = article_users(lines, keep=("file_time",)).select("user_id", F.trunc(utc_day("file_time"), "week").alias("week"))
+    users = active.groupBy("user_id").agg(F.collect_set("week").alias("weeks")).select(F.array_min("weeks").alias("cohort"), F.explode("weeks").alias("week"))
+    counts = users.groupBy("cohort", "week").agg(F.count("*").alias("users"))
+    after = F.floor(F.date_diff("week", "cohort") / 7)
+    # One row per pair of weeks.
+    return counts.select("cohort", after.alias("weeks_after"), "users", F.max(F.when(F.col("week") == F.col("cohort"), F.col("users"))).over(Window.partitionBy("cohort")).alias("cohort_users"))
+
+
 # ---------------------------------------------------------------------------
 # Queries over a folder of tables
 
@@ -110,7 +168,8 @@ def article_user_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def article_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """``(user_count, payload, pos)`` for every line, largest first, ties by payload bytes."""
-    return with_position(ranked_lines(_lines(spark, folder)), [F.col("user_count").desc(), F.col("payload").asc()])
+    rows = ranked_lines(_lines(spark, folder), keep=LINE_ID)
+    return with_position(rows, [F.col("user_count").desc(), F.col("payload").asc()], tie=LINE_ID)
 
 
 def top_articles_job(spark: SparkSession, folder: str, n: int = TOP_ARTICLES_N) -> DataFrame:
@@ -190,6 +249,21 @@ def approx_distinct_users_total(spark: SparkSession, folder: str) -> DataFrame:
     return approx_distinct(article_users(_lines(spark, folder)), "user_id", "users")
 
 
+def similar_audiences(spark: SparkSession, folder: str) -> DataFrame:
+    """``(article_a, article_b, shared, users)`` for every pair of articles with largely the same users."""
+    return similar_audience_pairs(_lines(spark, folder))
+
+
+def article_audience_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """``(article_id, source_file, byte_offset, joined, gone, stayed)`` for every export but each article's first."""
+    return audience_changes(_lines(spark, folder))
+
+
+def user_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """``(cohort, weeks_after, users, cohort_users)`` for each week users first appear in and each later week."""
+    return weekly_cohorts(_lines(spark, folder))
+
+
 # Rows landed from this instant on make up the second export of payload_export_overwrite.
 SECOND_EXPORT_FROM = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
 
@@ -238,8 +312,7 @@ def top_n_with_ties_query(spark: SparkSession, folder: str, n: int = 10) -> Data
 
 def sort_by_metric_desc_query(spark: SparkSession, folder: str) -> DataFrame:
     """``(user_count, payload, pos)``: lines ordered by user count, largest first."""
-    ordered = sort_by_metric_desc(ranked_lines(_lines(spark, folder)), "user_count", "payload")
-    return with_position(ordered, [F.col("user_count").desc(), F.col("payload").asc()])
+    return number_sorted(sort_by_metric_desc(ranked_lines(_lines(spark, folder)), "user_count", "payload"))
 
 
 # ---------------------------------------------------------------------------
@@ -317,3 +390,33 @@ TOP_N_WITH_TIES_SQL = (
 )
 
 SORT_BY_METRIC_DESC_SQL = ARTICLE_RANKING_SQL
+
+_AUDIENCES = f"SELECT DISTINCT article_id, user_id FROM ({_NONEMPTY_USERS})"
+
+SIMILAR_AUDIENCES_SQL = (
+    f"WITH m AS MATERIALIZED ({_AUDIENCES}), s AS (SELECT article_id, count(*) AS size FROM m GROUP BY 1) "
+    "SELECT article_a, article_b, shared, a.size + b.size - shared AS users FROM "
+    "(SELECT x.article_id AS article_a, y.article_id AS article_b, count(*) AS shared FROM m x JOIN m y "
+    "ON x.user_id = y.user_id AND x.article_id < y.article_id GROUP BY ALL) "
+    "JOIN s a ON a.article_id = article_a JOIN s b ON b.article_id = article_b WHERE 2 * shared >= a.size + b.size - shared"
+)
+
+_EXPORTS = (
+    "SELECT article_id, source_file, byte_offset, list_distinct(list_filter(members, lambda x: x <> '')) AS users, "
+    "lag(users) OVER w AS earlier, row_number() OVER w AS number "
+    f"FROM (SELECT DISTINCT ON (source_file, byte_offset) * FROM ({_SIZED})) WHERE len(f) > 0 "
+    "WINDOW w AS (PARTITION BY article_id ORDER BY file_time, source_file, byte_offset)"
+)
+
+ARTICLE_AUDIENCE_CHANGES_SQL = (
+    "SELECT article_id, source_file, byte_offset, len(users) - stayed AS joined, len(earlier) - stayed AS gone, stayed FROM "
+    f"(SELECT *, len(list_intersect(users, earlier)) AS stayed FROM ({_EXPORTS}) WHERE number > 1)"
+)
+
+USER_RETENTION_SQL = (
+    "WITH active AS (SELECT DISTINCT user_id, CAST(date_trunc('week', timezone('UTC', file_time)) AS DATE) AS week FROM "
+    f"(SELECT file_time, unnest(members) AS user_id FROM ({_SIZED})) WHERE user_id <> ''), "
+    "first AS (SELECT user_id, min(week) AS cohort FROM active GROUP BY 1) "
+    "SELECT cohort, (week - cohort) // 7 AS weeks_after, count(*) AS users, "
+    "max(count(*)) OVER (PARTITION BY cohort) AS cohort_users FROM active JOIN first USING (user_id) GROUP BY cohort, week"
+)

@@ -22,9 +22,9 @@ from linetally.operators import (
     bad_cost_lines,
     count_and_total,
     distinct_lines,
+    exact_quantiles,
     expand_counts,
     group_sorted_values,
-    lower_median,
     scan_key_amounts,
     strict_costs,
     sum_by_key,
@@ -32,9 +32,11 @@ from linetally.operators import (
     valid_costs,
     value_summary,
     with_position,
+    with_running,
 )
 from linetally.plans.common import COST_LINES, COST_RECORDS_SQL, table
 from linetally.session import materialize, work_dir
+from linetally.operators.lines import LINE_ID
 from linetally.operators.ordering import spread_ties
 from linetally.sinks import check_output_path, read_text_lines, sink_key_clustered, sink_overwrite, tab_line
 from linetally.sources import scan_text_lines
@@ -92,7 +94,7 @@ def sort_with_quarantine(lines: DataFrame, output: str, quarantine: str) -> Data
     check_output_path(lines, quarantine)
     bad = bad_cost_lines(lines)
     bad.write.mode("overwrite").parquet(quarantine)
-    return write_sorted_costs(valid_costs(lines), output)
+    return write_sorted_costs(valid_costs(lines, keep=LINE_ID), output)
 
 
 def lowest_costs(records: DataFrame, k: int = LOWEST_COSTS_K) -> DataFrame:
@@ -117,6 +119,34 @@ def top_accounts_by_total(records: DataFrame, n: int = TOP_ACCOUNTS_N) -> DataFr
     return top_n_with_ties(totals, "total", n).select("account", "total", "rank")
 
 
+def account_statement(records: DataFrame) -> DataFrame:
+    """``records`` with ``entry``, each record's place in its account, and ``total``, the account's sum up to and including it.
+
+    An account's records are taken in order of file time, file and offset.
+    """
+    order = ["file_time", "source_file", "byte_offset"]
+    return with_running(records, ["account"], order, including={"entry": (F.sum, F.lit(1)), "total": (F.sum, "cost")})
+
+
+def cost_quantiles(records: DataFrame) -> DataFrame:
+    """``(account, n, p50, p90, p99)``: exact percentiles, each one of the account's own costs."""
+    return exact_quantiles(records, "account", "cost", {"p50": 50, "p90": 90, "p99": 99})
+
+
+def outlying_costs(records: DataFrame, spread: float = 1.5) -> DataFrame:
+    """``records`` outside their account's usual range, with the range's ends ``low`` and ``high``.
+
+    The range reaches ``spread`` times the distance of the account's quartiles
+    beyond them. Infinite costs lie outside any range but have no part in it;
+    NaN is left out, and so are accounts without finite costs.
+    """
+    numbers = records.where(~F.isnan("cost"))
+    quartiles = exact_quantiles(numbers.where(F.abs("cost") < float("inf")), "account", "cost", {"q1": 25, "q3": 75})
+    reach = F.lit(spread) * (F.col("q3") - F.col("q1"))
+    usual = quartiles.select("account", (F.col("q1") - reach).alias("low"), (F.col("q3") + reach).alias("high"))
+    return numbers.join(usual, "account").where((F.col("cost") < F.col("low")) | (F.col("cost") > F.col("high"))).select(*records.columns, "low", "high")
+
+
 def clustered_file_census(spark: SparkSession, path: str) -> DataFrame:
     """``(account, n, n_files)`` over written ``account<TAB>cost`` files: records and files per account."""
     lines = read_text_lines(spark, path)
@@ -178,7 +208,7 @@ def account_cost_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def account_cost_median(spark: SparkSession, folder: str) -> DataFrame:
     """``(account, n, median)``: the lower median, the cost at position floor((n + 1) / 2)."""
-    return lower_median(_records(spark, folder), "account", "cost")
+    return exact_quantiles(_records(spark, folder), "account", "cost", {"median": 50})
 
 
 def lowest_costs_per_account(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,6 +239,27 @@ def cluster_costs_by_account(spark: SparkSession, folder: str, num_files: int =
     return clustered_file_census(spark, path)
 
 
+def account_running_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """``(account, entry, source_file, byte_offset, file_time, cost, total)``: a statement for each account, every line once."""
+    records = valid_costs(distinct_lines(_lines(spark, folder)), keep=("source_file", "byte_offset", "file_time"))
+    return account_statement(records).select("account", "entry", "source_file", "byte_offset", "file_time", "cost", "total")
+
+
+def account_cost_quantiles_exact(spark: SparkSession, folder: str) -> DataFrame:
+    """``(account, n, p50, p90, p99)`` of the valid records."""
+    return cost_quantiles(_records(spark, folder))
+
+
+def cost_quantiles_files(spark: SparkSession, path: str) -> DataFrame:
+    """``(account, n, p50, p90, p99)`` of text files of ``account<TAB>cost`` lines; bad lines are skipped."""
+    return cost_quantiles(valid_costs(scan_text_lines(spark, path)))
+
+
+def unusual_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """``(source_file, byte_offset, account, cost, low, high)``: records unusually low or high for their account, every line once."""
+    return outlying_costs(valid_costs(distinct_lines(_lines(spark, folder)), keep=("source_file", "byte_offset")))
+
+
 QUANTILES = (0.5, 0.9, 0.99)
 
 
@@ -281,3 +332,31 @@ CLUSTER_COSTS_BY_ACCOUNT_SQL = (
 GOOD_RECORDS_SQL = f"SELECT source_file, byte_offset, account, cost FROM ({_GOOD})"
 
 SUM_BY_KEY_SQL = f"SELECT account, sum(cost) AS total FROM ({_GOOD}) GROUP BY account"
+
+_GOOD_ONCE = _GOOD.replace("FROM cost_lines", "FROM (SELECT DISTINCT ON (source_file, byte_offset) * FROM cost_lines)")
+
+ACCOUNT_RUNNING_TOTALS_SQL = (
+    "SELECT account, row_number() OVER w AS entry, source_file, byte_offset, file_time, cost, CAST(sum(cost) OVER w AS DOUBLE) AS total "
+    f"FROM ({_GOOD_ONCE}) WINDOW w AS (PARTITION BY account ORDER BY file_time, source_file, byte_offset)"
+)
+
+
+def _at_percent(percent: int) -> str:
+    return f"min(cost) FILTER (i * 100 >= n * {percent})"
+
+
+_PLACED = "SELECT *, row_number() OVER (PARTITION BY account ORDER BY cost) AS i, count(*) OVER (PARTITION BY account) AS n FROM ({rows})"
+
+ACCOUNT_COST_QUANTILES_EXACT_SQL = (
+    f"SELECT account, n, {_at_percent(50)} AS p50, {_at_percent(90)} AS p90, {_at_percent(99)} AS p99 "
+    f"FROM ({_PLACED.format(rows=_GOOD)}) GROUP BY account, n"
+)
+
+UNUSUAL_COSTS_SQL = (
+    "SELECT source_file, byte_offset, account, cost, low, high FROM "
+    f"(SELECT * FROM ({_GOOD_ONCE}) WHERE NOT isnan(cost)) JOIN "
+    "(SELECT account, q1 - 1.5::DOUBLE * (q3 - q1) AS low, q3 + 1.5::DOUBLE * (q3 - q1) AS high FROM "
+    f"(SELECT account, {_at_percent(25)} AS q1, {_at_percent(75)} AS q3 "
+    f"FROM ({_PLACED.format(rows=f'SELECT * FROM ({_GOOD_ONCE}) WHERE isfinite(cost)')}) GROUP BY account)) USING (account) "
+    "WHERE cost < low OR cost > high"
+)

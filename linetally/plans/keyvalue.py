@@ -21,16 +21,20 @@ from linetally.operators import (
     changed_keys,
     conflicting_writes,
     kv_get,
+    kv_get_as_of as get_as_of,
     kv_put,
+    kv_value_history as value_history,
     latest_writes,
     lookup_hits,
     stale_writes,
     top_n_with_ties,
     write_counts,
 )
+from linetally.operators.keyed import kv_put_with_changes
 from linetally.plans.common import KV_LOOKUPS, KV_STORE, KV_UPDATES, table
 from linetally.session import materialize, work_dir
 from linetally.sinks import check_output_path, read_text_lines, sink_kv_text
+from linetally.sources.files import list_dirs
 
 HOT_KEYS_N = 20
 
@@ -61,6 +65,43 @@ def lookup_daily_hits(lookups: DataFrame, store: DataFrame) -> DataFrame:
     return per_day.withColumn("misses", F.col("lookups") - F.col("hits"))
 
 
+VERSION_FOLDER = "version="
+
+
+def save_monthly_versions(store: DataFrame, updates: DataFrame, output: str) -> None:
+    """Save ``store`` as version 0 and, after each UTC month's writes, the next version, each to ``<output>/version=<n>``.
+
+    Every version is a complete store that can be looked up by itself. Its rows
+    also tell the month and what the version changed. An existing version is never
+    written over: the job fails instead.
+    """
+    spark = store.sparkSession
+    dated = updates.withColumn("month", F.trunc(utc_day("updated_at"), "month"))
+    months = [r.month for r in dated.select("month").distinct().orderBy("month").collect()]
+    first = store.select("k", "v", "seq", F.lit("kept").alias("change"), F.lit(None).cast("date").alias("month"))
+    first.write.mode("errorifexists").parquet(f"{output}/{VERSION_FOLDER}0")
+    for version, month in enumerate(months, 1):
+        before = spark.read.parquet(f"{output}/{VERSION_FOLDER}{version - 1}")
+        after = kv_put_with_changes(before, dated.where(F.col("month") == F.lit(month))).withColumn("month", F.lit(month))
+        after.sortWithinPartitions("k").write.mode("errorifexists").parquet(f"{output}/{VERSION_FOLDER}{version}")
+
+
+def saved_versions(spark: SparkSession, output: str) -> DataFrame:
+    """``(version, month, rows, added, changed)`` of the versions saved under ``output``, told from the saved tables."""
+    numbers = sorted(int(name[len(VERSION_FOLDER):]) for name in list_dirs(spark, output) if name.startswith(VERSION_FOLDER))
+    versions = spark.createDataFrame([(n,) for n in numbers], "number long")
+    saved = spark.read.option("basePath", output).parquet(*[f"{output}/{VERSION_FOLDER}{n}" for n in numbers])
+    counts = saved.groupBy("version").agg(
+        F.max("month").alias("month"),
+        F.count("*").alias("rows"),
+        F.count_if(F.col("change") == "added").alias("added"),
+        F.count_if(F.col("change") == "changed").alias("changed"),
+    )
+    # A store without keys has a version, but no rows to count.
+    listed = versions.join(counts, F.col("number") == F.col("version"), "left")
+    return listed.select(F.col("number").alias("version"), "month", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("rows", "added", "changed")])
+
+
 # ---------------------------------------------------------------------------
 # Queries over a folder of tables
 
@@ -84,6 +125,24 @@ def kv_put_then_get(spark: SparkSession, folder: str) -> DataFrame:
     return kv_get(lookups, updated, with_seq=True)
 
 
+def kv_get_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """``(request_id, k, asked_at, v, seq)``: every lookup answered with what the key held when it was asked."""
+    lookups = table(spark, folder, KV_LOOKUPS).select("request_id", "k", "asked_at")
+    return get_as_of(lookups, table(spark, folder, KV_STORE), table(spark, folder, KV_UPDATES))
+
+
+def kv_value_history(spark: SparkSession, folder: str) -> DataFrame:
+    """``(k, v, seq, valid_from, valid_to)``: every value each key has held, and when."""
+    return value_history(table(spark, folder, KV_STORE), table(spark, folder, KV_UPDATES))
+
+
+def kv_store_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """``(version, month, rows, added, changed)``: the store saved after each month's writes, listed from what was saved."""
+    output = work_dir(spark, "kv-versions")
+    save_monthly_versions(table(spark, folder, KV_STORE), table(spark, folder, KV_UPDATES), output)
+    return saved_versions(spark, output)
+
+
 def export_kv_text(spark: SparkSession, folder: str) -> DataFrame:
     """Write the store as ``k<TAB>v`` lines and return the lines read back: ``(line)``."""
     path = work_dir(spark, "kv-export")
@@ -170,3 +229,32 @@ KV_LOOKUP_DAILY_HITS_SQL = (
     "FROM (SELECT CAST(timezone('UTC', l.asked_at) AS DATE) AS day, s.k IS NOT NULL AS hit "
     "FROM kv_lookups l LEFT JOIN kv_store s ON l.k = s.k) GROUP BY day"
 )
+
+KV_GET_AS_OF_SQL = (
+    "WITH candidates AS (SELECT k, v, seq, NULL::TIMESTAMPTZ AS at FROM kv_store UNION ALL SELECT k, v, seq, updated_at FROM kv_updates) "
+    "SELECT l.request_id, l.k, l.asked_at, arg_max(c.v, (c.seq, c.v)) AS v, max(c.seq) AS seq FROM kv_lookups l "
+    "LEFT JOIN candidates c ON l.k = c.k AND (c.at IS NULL OR c.at <= l.asked_at) GROUP BY ALL"
+)
+
+_MOMENTS = (
+    "SELECT k, NULL::TIMESTAMPTZ AS moment, v, seq FROM kv_store UNION ALL "
+    "SELECT k, updated_at, arg_max(v, (seq, v)), max(seq) FROM kv_updates GROUP BY k, updated_at"
+)
+
+KV_VALUE_HISTORY_SQL = (
+    "SELECT k, held.v AS v, held.seq AS seq, moment AS valid_from, lead(moment) OVER (PARTITION BY k ORDER BY moment NULLS FIRST) AS valid_to FROM "
+    "(SELECT *, lag(held) OVER (PARTITION BY k ORDER BY moment NULLS FIRST) AS earlier FROM "
+    "(SELECT k, moment, max({'seq': seq, 'v': v}) OVER (PARTITION BY k ORDER BY moment NULLS FIRST) AS held "
+    f"FROM ({_MOMENTS}))) WHERE held IS DISTINCT FROM earlier"
+)
+
+KV_STORE_VERSIONS_SQL = (
+    "WITH w AS (SELECT k, v, seq, CAST(date_trunc('month', timezone('UTC', updated_at)) AS DATE) AS month FROM kv_updates "
+    "UNION ALL SELECT k, v, seq, NULL FROM kv_store), "
+    "months AS (SELECT month, row_number() OVER (ORDER BY month NULLS FIRST) - 1 AS version FROM (SELECT DISTINCT month FROM w UNION SELECT NULL)), "
+    "held AS (SELECT m.version, m.month, k, max({'seq': seq, 'v': v}) AS held FROM months m JOIN w ON w.month IS NULL OR w.month <= m.month GROUP BY ALL), "
+    "compared AS (SELECT h.version, h.held, p.held AS earlier FROM held h LEFT JOIN held p ON p.k = h.k AND p.version = h.version - 1) "
+    "SELECT m.version, m.month, count(c.version) AS rows, count(*) FILTER (WHERE m.version > 0 AND c.version IS NOT NULL AND earlier IS NULL) AS added, "
+    "count(*) FILTER (WHERE earlier IS NOT NULL AND held IS DISTINCT FROM earlier) AS changed "
+    "FROM months m LEFT JOIN compared c USING (version) GROUP BY ALL"
+)

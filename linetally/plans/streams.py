@@ -20,7 +20,6 @@ from linetally.plans.common import ARTICLE_USER_LINES, COST_LINES, KV_LOOKUPS, K
 from linetally.session import work_dir
 from linetally.sources import landed_files
 from linetally.streaming import jobs
-from linetally.streaming.tables import MergedTable, summed
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -51,6 +50,13 @@ def streaming_windowed_word_count_with_watermark(spark: SparkSession, folder: st
     return jobs.windowed_word_count_result(spark, state)
 
 
+def streaming_word_count_late_report(spark: SparkSession, folder: str) -> DataFrame:
+    """``(hour, lines, tokens)``: what the hourly word count loses to late arrival, with a lateness of 24 hours."""
+    state = work_dir(spark, "stream-late-report")
+    jobs.run_to_end(jobs.start_late_word_report(table_stream(spark, folder, TEXT_LINES), state))
+    return jobs.late_word_report_result(spark, state)
+
+
 def streaming_top_articles(spark: SparkSession, folder: str) -> DataFrame:
     """``(user_count, payload, pos)``: the top-100 ranking with ties, republished per batch."""
     state = work_dir(spark, "stream-top-articles")
@@ -76,7 +82,7 @@ def streaming_kv_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """``(k, v, seq)``: the store after a stream of writes, newest version winning."""
     state = work_dir(spark, "stream-kv-upsert")
     store = table(spark, folder, KV_STORE)
-    jobs.run_to_end(jobs.start_kv_upsert(table_stream(spark, folder, KV_UPDATES), store, state))
+    jobs.run_to_end(jobs.start_kv_upsert(table_stream(spark, folder, KV_UPDATES), state))
     return jobs.kv_upsert_result(spark, state, store)
 
 
@@ -99,18 +105,18 @@ def incremental_text_load(spark: SparkSession, folder: str) -> DataFrame:
 MERGE_CUT = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
 
 
-def word_totals_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """``(word, n)``: totals built from lines before the cut, then the later lines' counts merged in.
+def merge_word_totals(totals: DataFrame, lines: DataFrame) -> DataFrame:
+    """``(word, n)``: saved totals with the counts of newly landed lines added; no counted line is read again."""
+    return totals.unionByName(word_count(lines)).groupBy("word").agg(F.sum("n").alias("n"))
 
-    The totals table keeps a base and additive deltas: merging the new lines'
-    counts writes only those counts, never the existing totals; reading sums
-    per word.
-    """
-    lines = table(spark, folder, TEXT_LINES)
-    totals = MergedTable(spark, work_dir(spark, "word-totals"), jobs.WORD_COUNT_SCHEMA, summed(("word",), ("n",)))
-    totals.write_batch(word_count(lines.where(F.col("file_time") < F.lit(MERGE_CUT))), 0)
-    totals.write_batch(word_count(lines.where(F.col("file_time") >= F.lit(MERGE_CUT))), 1)
-    return totals.read()
+
+def word_totals_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """``(word, n)``: totals saved from the lines before the cut, then saved again with the later lines merged in."""
+    lines, output = table(spark, folder, TEXT_LINES), work_dir(spark, "word-totals")
+    word_count(lines.where(F.col("file_time") < F.lit(MERGE_CUT))).write.parquet(f"{output}/before")
+    merged = merge_word_totals(spark.read.parquet(f"{output}/before"), lines.where(F.col("file_time") >= F.lit(MERGE_CUT)))
+    merged.write.parquet(f"{output}/merged")
+    return spark.read.parquet(f"{output}/merged")
 
 
 # DuckDB statement of the hourly counts when the whole table arrives in one batch:
@@ -123,3 +129,18 @@ WINDOWED_WORD_COUNT_ONE_BATCH_SQL = (
     f"FROM ({TOKENS_SQL}) GROUP BY ALL) "
     "WHERE window_end <= (SELECT max(timezone('UTC', file_time)) FROM text_lines) - INTERVAL 2 HOUR"
 )
+
+_ARRIVED = (
+    "SELECT *, coalesce(list_filter(list_transform(string_split(source_file, '/')[:-2], "
+    "lambda x: CASE WHEN regexp_full_match(x, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(x AS DATE) END), lambda d: d IS NOT NULL)[1], "
+    "CAST(timezone('UTC', file_time) AS DATE)) AS day FROM text_lines"
+)
+
+# The watermark of a day is the latest file time of all days before it, less 24 hours.
+LATE_REPORT_SQL = (
+    f"WITH arrived AS ({_ARRIVED}), marks AS (SELECT day, max(max(file_time)) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) "
+    "- INTERVAL 24 HOUR AS watermark FROM arrived GROUP BY day) "
+    "SELECT date_trunc('hour', file_time) AS hour, count(*) AS lines, CAST(sum(CASE WHEN line IS NULL THEN 0 WHEN line = '' THEN 1 "
+    "WHEN rtrim(line, ' ') = '' THEN 0 ELSE len(string_split(rtrim(line, ' '), ' ')) END) AS BIGINT) AS tokens "
+    "FROM arrived JOIN marks USING (day) WHERE date_trunc('hour', file_time) + INTERVAL 1 HOUR <= watermark GROUP BY 1"
+)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.functions import utc_day
+from linetally.functions import SPACE, fields, utc_day
 from linetally.operators import (
     approx_distinct,
     distinct_lines,
@@ -85,6 +85,56 @@ def daily_word_counts(lines: DataFrame) -> DataFrame:
     return word_count(dated, by=("day",))
 
 
+def word_weights(lines: DataFrame) -> DataFrame:
+    """``(source_file, word, n, files, weight)``: how characteristic each word is of each file (tf-idf).
+
+    ``weight`` is the word's count in the file times the logarithm of all files over
+    the files that have the word, so a word of every file weighs 0. Files without
+    words count among all files.
+    """
+    counts = materialize(word_count(lines, by=("source_file",)))
+    all_files = lines.agg(F.count_distinct("source_file")).first()[0]
+    files = counts.groupBy("word").agg(F.count("*").alias("files"))
+    return counts.join(files, "word").select("source_file", "word", "n", "files", (F.col("n") * F.log(F.lit(all_files) / F.col("files"))).alias("weight"))
+
+
+def collocations(lines: DataFrame) -> DataFrame:
+    """``(first, second, n, first_n, second_n, lift)`` for each pair of words that stand next to each other in a line.
+
+    ``lift`` is how many times more often than by chance the pair occurs. The
+    occurrences of its words come from the pair counts, not from the lines again.
+    """
+    words = lines.select(fields("line", SPACE).alias("words"))
+    pairs = words.where(F.size("words") > 1).select(
+        F.explode(F.arrays_zip(F.slice("words", 1, F.size("words") - 1).alias("first"), F.slice("words", 2, F.size("words") - 1).alias("second"))).alias("pair")
+    )
+    counts = materialize(pairs.groupBy("pair.first", "pair.second").agg(F.count("*").alias("n")))
+    total = counts.agg(F.sum("n")).first()[0]
+    firsts = counts.groupBy("first").agg(F.sum("n").alias("first_n"))
+    seconds = counts.groupBy("second").agg(F.sum("n").alias("second_n"))
+    lift = F.col("n") * F.lit(total).cast("double") / (F.col("first_n").cast("double") * F.col("second_n"))
+    return counts.join(firsts, "first").join(seconds, "second").select("first", "second", "n", "first_n", "second_n", lift.alias("lift"))
+
+
+def save_search_index(lines: DataFrame, output: str) -> None:
+    """Save ``(word, source_file, byte_offset, positions)``: where each word stands in each line that has it.
+
+    Files are sorted by word, so a search reads only the parts that can hold its words.
+    Lines delivered more than once are indexed once.
+    """
+    check_output_path(lines, output)
+    tokens = tokenize_with_position(distinct_lines(lines))
+    entries = tokens.groupBy("word", "source_file", "byte_offset").agg(F.sort_array(F.collect_list("token_pos")).alias("positions"))
+    entries.repartitionByRange("word", "source_file", "byte_offset").sortWithinPartitions("word", "source_file", "byte_offset").write.mode("overwrite").parquet(output)
+
+
+def lines_with_all_words(spark: SparkSession, index: str, words: list[str]) -> DataFrame:
+    """``(source_file, byte_offset)`` of the lines that hold every given word, from a saved index alone."""
+    wanted = sorted(set(words))
+    found = spark.read.parquet(index).where(F.col("word").isin(wanted))
+    return found.groupBy("source_file", "byte_offset").agg(F.count("*").alias("held")).where(F.col("held") == len(wanted)).select("source_file", "byte_offset")
+
+
 # ---------------------------------------------------------------------------
 # Queries over a folder of tables
 
@@ -165,6 +215,23 @@ def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
     return approx_distinct(tokenize_words(table(spark, folder, TEXT_LINES)), "word", "distinct_words")
 
 
+def word_weights_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    """``(source_file, word, n, files, weight)``: frequent in the file and rare among files weighs most."""
+    return word_weights(table(spark, folder, TEXT_LINES))
+
+
+def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """``(first, second, n, first_n, second_n, lift)`` for all neighbouring words of the corpus."""
+    return collocations(table(spark, folder, TEXT_LINES))
+
+
+def text_search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """``(word, source_file, byte_offset, positions)``, saved as an index and read back."""
+    output = work_dir(spark, "search-index")
+    save_search_index(table(spark, folder, TEXT_LINES), output)
+    return spark.read.parquet(output)
+
+
 # Share of all tokens from which a word is reported as a heavy hitter.
 HEAVY_HITTER_SHARE = 0.005
 
@@ -226,3 +293,22 @@ SORT_WORDS_SQL = f"SELECT word, row_number() OVER (ORDER BY word) AS pos FROM ({
 DISTINCT_LINES_SQL = (
     "SELECT DISTINCT ON (source_file, byte_offset) source_file, byte_offset, line, file_time FROM text_lines"
 )
+
+WORD_WEIGHTS_PER_FILE_SQL = (
+    f"SELECT source_file, word, n, files, n * ln((SELECT count(DISTINCT source_file) FROM text_lines) / files) AS weight "
+    f"FROM ({WORD_COUNT_PER_FILE_SQL}) JOIN ({WORD_FILE_FREQUENCY_SQL}) USING (word)"
+)
+
+WORD_COLLOCATIONS_SQL = (
+    "WITH t AS (SELECT source_file, byte_offset, i, CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[] "
+    "ELSE string_split(rtrim(line, ' '), ' ') END AS f FROM (SELECT *, row_number() OVER () AS i FROM text_lines)), "
+    "p AS (SELECT unnest(f[:-2]) AS first, unnest(f[2:]) AS second FROM t WHERE len(f) > 1), "
+    "c AS (SELECT first, second, count(*) AS n FROM p GROUP BY ALL) "
+    "SELECT first, second, n, first_n, second_n, n * (SELECT count(*) FROM p)::DOUBLE / (first_n::DOUBLE * second_n) AS lift FROM c "
+    "JOIN (SELECT first, count(*) AS first_n FROM p GROUP BY 1) USING (first) "
+    "JOIN (SELECT second, count(*) AS second_n FROM p GROUP BY 1) USING (second)"
+)
+
+TEXT_SEARCH_INDEX_SQL = (
+    f"SELECT word, source_file, byte_offset, list(token_pos ORDER BY token_pos) AS positions FROM ({TOKENIZE_LINES_SQL}) GROUP BY ALL"
+).replace("FROM text_lines", "FROM (SELECT DISTINCT ON (source_file, byte_offset) * FROM text_lines)")

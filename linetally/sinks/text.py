@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linetally.functions.columns import ColumnOrName, as_column
-from linetally.sources.files import qualify
+from linetally.sources.files import create_empty_file, list_files, qualify
 
 
 class OutputOverlapsInput(ValueError):
@@ -80,12 +80,16 @@ def sink_key_clustered(
 
     Rows are hash-partitioned on the key into exactly ``num_files`` tasks (an
     explicit count that AQE keeps), and each task sorts its rows by the key and
-    then ``order``, so every file is sorted.
+    then ``order``, so every file is sorted. Spark writes nothing for a task
+    without rows, so files without a key are added empty.
     """
     check_output_path(df, path)
     val = value if value is not None else order[0]
     clustered = df.repartition(num_files, key).sortWithinPartitions(key, *order)
     clustered.select(tab_line(key, val).alias("value")).write.mode("overwrite").option("lineSep", "\n").text(path)
+    written = {int(name.split("-")[1]) for name in list_files(df.sparkSession, path) if name.startswith("part-")}
+    for number in sorted(set(range(num_files)) - written):
+        create_empty_file(df.sparkSession, f"{path}/part-{number:05d}-empty.txt")
 
 
 def read_text_lines(spark, path: str) -> DataFrame:

@@ -39,6 +39,18 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly in ``path``."""
+    fs, hpath = _fs(spark, path)
+    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isFile()]
+
+
+def create_empty_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file; fails when ``path`` exists."""
+    fs, hpath = _fs(spark, path)
+    fs.create(hpath, False).close()
+
+
 def delete_tree(spark: SparkSession, path: str) -> None:
     """Delete a folder the caller created itself in this run (never pass a path from input)."""
     fs, hpath = _fs(spark, path)

@@ -15,15 +15,15 @@ function reads the job's current result table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linetally.functions import SPACE, fields
-from linetally.operators import bad_cost_lines, kv_get, latest_per_key, valid_costs, word_count
+from linetally.functions import SPACE, field_count, fields, utc_day, utc_hour
+from linetally.operators import bad_cost_lines, count_and_total, kv_get, kv_put, latest_per_key, valid_costs, word_count
 from linetally.plans.articles import TOP_ARTICLES_N, ranked_lines, top_ranked
 from linetally.plans.words import daily_word_counts
-from linetally.streaming.tables import AppendTable, MergedTable, VersionedTable, summed
+from linetally.streaming.tables import AppendTable, VersionedTable
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -31,6 +31,7 @@ WORD_COUNT_SCHEMA = "word string, n bigint"
 DAILY_WORD_COUNT_SCHEMA = "day date, word string, n bigint"
 ACCOUNT_TOTALS_SCHEMA = "account string, n bigint, total double"
 RANKING_SCHEMA = "user_count bigint, payload string, pos bigint"
+DAYS_SCHEMA = "day date, latest timestamp"
 STORE_SCHEMA = "k string, v string, seq bigint"
 LINE_SCHEMA = "source_file string, byte_offset bigint, line string, file_time timestamp"
 
@@ -52,33 +53,42 @@ def run_to_end(query: StreamingQuery) -> None:
 # Word counts
 
 
-def word_totals_table(spark: SparkSession, state: str) -> MergedTable:
-    """The ``(word, n)`` totals of a word-count job: per-batch counts, summed on read."""
-    return MergedTable(spark, f"{state}/totals", WORD_COUNT_SCHEMA, summed(("word",), ("n",)))
+def _start_totals(totals: DataFrame, state: str, trigger: dict | None) -> StreamingQuery:
+    """Keep an aggregation of a stream up to date: each batch writes the rows it changed.
+
+    Spark's own streaming aggregation holds the totals, so a batch costs what it
+    changes, however many batches came before it.
+    """
+    changed = AppendTable(totals.sparkSession, f"{state}/totals")
+    return _start(totals, lambda batch, batch_id: changed.write_batch(batch, batch_id), state, trigger, output_mode="update")
+
+
+def _newest_totals(spark: SparkSession, state: str, schema: str, keys: tuple[str, ...]) -> DataFrame:
+    """Every key with the values that the last batch to change it wrote."""
+    changed = AppendTable(spark, f"{state}/totals").read(with_batch=True)
+    if changed is None:
+        return spark.createDataFrame([], schema)
+    values = [c for c in changed.columns if c not in (*keys, "batch")]
+    newest = changed.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_newest"))
+    return newest.select(*keys, *[F.col(f"_newest.{c}").alias(c) for c in values])
 
 
 def start_word_count(lines: DataFrame, state: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep ``(word, n)`` totals of a stream of text lines in ``<state>/totals``."""
-    totals = word_totals_table(lines.sparkSession, state)
-    return _start(lines, lambda batch, batch_id: totals.write_batch(word_count(batch), batch_id), state, trigger)
+    return _start_totals(word_count(lines), state, trigger)
 
 
 def word_count_result(spark: SparkSession, state: str) -> DataFrame:
-    return word_totals_table(spark, state).read()
-
-
-def _daily_table(spark: SparkSession, state: str) -> MergedTable:
-    return MergedTable(spark, f"{state}/daily", DAILY_WORD_COUNT_SCHEMA, summed(("day", "word"), ("n",)))
+    return _newest_totals(spark, state, WORD_COUNT_SCHEMA, ("word",))
 
 
 def start_daily_word_count(lines: DataFrame, state: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep ``(day, word, n)`` totals; a late row always adds to the day of its file time."""
-    totals = _daily_table(lines.sparkSession, state)
-    return _start(lines, lambda batch, batch_id: totals.write_batch(daily_word_counts(batch), batch_id), state, trigger)
+    return _start_totals(daily_word_counts(lines), state, trigger)
 
 
 def daily_word_count_result(spark: SparkSession, state: str) -> DataFrame:
-    return _daily_table(spark, state).read()
+    return _newest_totals(spark, state, DAILY_WORD_COUNT_SCHEMA, ("day", "word"))
 
 
 def start_windowed_word_count(
@@ -113,6 +123,50 @@ def windowed_word_count_result(spark: SparkSession, state: str) -> DataFrame:
     return found.select("window_start", "window_end", "word", "n")
 
 
+def arrival_day(source_file: str = "source_file", file_time: str = "file_time") -> Column:
+    """The day a file arrived: the first folder of its path named like a date, or else the UTC day of its time."""
+    folders = F.slice(F.split(source_file, "/"), 1, F.size(F.split(source_file, "/")) - 1)
+    dates = F.transform(folders, lambda name: F.when(name.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), name.try_cast("date")))
+    return F.coalesce(F.get(F.filter(dates, lambda day: day.isNotNull()), F.lit(0)), utc_day(file_time))
+
+
+def start_late_word_report(lines: DataFrame, state: str, lateness: str = "24 hours", trigger: dict | None = None) -> StreamingQuery:
+    """Report the lines that come too late for the hourly word count, per hour, in ``<state>/late``.
+
+    Arrival days take their turn one after the other. A day's watermark trails the
+    latest file time of all days before it by ``lateness``, and a line is late when
+    its hour ended by then. The latest time of each day is saved, so days may be
+    spread over batches in any way, and a restart reports no line twice.
+    """
+    spark = lines.sparkSession
+    late, days = AppendTable(spark, f"{state}/late"), VersionedTable(spark, f"{state}/days", DAYS_SCHEMA)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.select(arrival_day().alias("day"), "file_time", utc_hour("file_time").alias("hour"), F.coalesce(field_count("line", SPACE), F.lit(0)).alias("tokens"))
+
+        def latest_times(prior: DataFrame | None, rows: DataFrame) -> DataFrame:
+            fresh = rows.select("day", F.col("file_time").alias("latest"))
+            known = fresh if prior is None else fresh.unionByName(prior)
+            return known.groupBy("day").agg(F.max("latest").alias("latest"))
+
+        days.apply_batch(batch_id, latest_times, arrived)
+        # One row per day.
+        earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+        watermarks = days.read(batch_id).select("day", (F.max("latest").over(earlier) - F.expr(f"INTERVAL {lateness}")).alias("watermark"))
+        dropped = arrived.join(F.broadcast(watermarks), "day").where(F.col("hour") + F.expr("INTERVAL 1 HOUR") <= F.col("watermark"))
+        late.write_batch(dropped.groupBy("hour").agg(F.count("*").alias("lines"), F.sum("tokens").alias("tokens")), batch_id)
+
+    return _start(lines, on_batch, state, trigger)
+
+
+def late_word_report_result(spark: SparkSession, state: str) -> DataFrame:
+    """``(hour, lines, tokens)``: the lines that came too late and the words in them."""
+    found = AppendTable(spark, f"{state}/late").read()
+    if found is None:
+        return spark.createDataFrame([], "hour timestamp, lines bigint, tokens bigint")
+    return found.groupBy("hour").agg(F.sum("lines").alias("lines"), F.sum("tokens").alias("tokens"))
+
+
 # ---------------------------------------------------------------------------
 # Audience lists
 
@@ -166,46 +220,27 @@ def cost_ingest_result(spark: SparkSession, state: str) -> DataFrame:
     return found.select("source_file", "byte_offset", "account", "cost")
 
 
-def _account_table(spark: SparkSession, state: str) -> MergedTable:
-    return MergedTable(spark, f"{state}/totals", ACCOUNT_TOTALS_SCHEMA, summed(("account",), ("n", "total")))
-
-
 def start_account_totals(lines: DataFrame, state: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep ``(account, n, total)`` over the valid records of a stream of cost lines."""
-    totals = _account_table(lines.sparkSession, state)
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = valid_costs(batch).groupBy("account").agg(F.count(F.lit(1)).alias("n"), F.sum("cost").alias("total"))
-        totals.write_batch(fresh, batch_id)
-
-    return _start(lines, on_batch, state, trigger)
+    return _start_totals(count_and_total(valid_costs(lines), "account", "cost"), state, trigger)
 
 
 def account_totals_result(spark: SparkSession, state: str) -> DataFrame:
-    return _account_table(spark, state).read()
+    return _newest_totals(spark, state, ACCOUNT_TOTALS_SCHEMA, ("account",))
 
 
 # ---------------------------------------------------------------------------
 # Key-value store
 
 
-def _store_table(spark: SparkSession, state: str, store: DataFrame) -> MergedTable:
-    return MergedTable(spark, f"{state}/store", STORE_SCHEMA, latest_per_key, initial=store)
-
-
-def start_kv_upsert(updates: DataFrame, store: DataFrame, state: str, trigger: dict | None = None) -> StreamingQuery:
-    """Merge each batch of writes into the store, starting from ``store``; the newest version wins.
-
-    A batch stores only its own winning writes; reads and periodic compactions
-    apply them to the store, so the result does not depend on arrival order.
-    """
-    versions = _store_table(updates.sparkSession, state, store)
-    return _start(updates, lambda batch, batch_id: versions.write_batch(batch, batch_id), state, trigger)
+def start_kv_upsert(updates: DataFrame, state: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the newest write of every key of a stream; the result doesn't depend on the order of arrival."""
+    return _start_totals(latest_per_key(updates), state, trigger)
 
 
 def kv_upsert_result(spark: SparkSession, state: str, store: DataFrame) -> DataFrame:
-    """The current store: ``store`` with every applied batch merged in."""
-    return _store_table(spark, state, store).read()
+    """The current store: ``store`` with every applied write merged in."""
+    return kv_put(store, _newest_totals(spark, state, STORE_SCHEMA, ("k",)))
 
 
 def start_kv_get(lookups: DataFrame, store: DataFrame, state: str, trigger: dict | None = None) -> StreamingQuery:

@@ -9,22 +9,16 @@ same batch id and the same rows. The tables here make that rerun harmless:
     computed from the newest complete version before ``b`` and written with
     mode ``overwrite`` to ``v=<b>``. Rerunning batch ``b`` recomputes the same
     version from the same predecessor. Readers take the newest complete
-    version (one with Spark's ``_SUCCESS`` marker). Used for merged state:
-    counts, totals, upserted stores, rankings. A table object removes versions
+    version (one with Spark's ``_SUCCESS`` marker). Used for small tables that
+    every batch replaces: the top-N ranking, the latest time per day. A table object removes versions
     that it wrote itself once two newer ones exist; versions from earlier runs
     are left alone.
 
 ``AppendTable``
     An append-only table with one partition folder per batch, ``batch=<b>``,
     each written with mode ``overwrite``, so a rerun replaces its own folder and
-    never adds rows twice. Used for row-level outputs: typed records, lookups
-    answers, quarantined lines.
-
-``MergedTable``
-    A keyed table kept as a compacted base plus per-batch deltas and merged on
-    read (a sum for counters, newest-version-wins for a store): a batch writes
-    only its own delta, so its cost follows the batch, not the table. Deltas a
-    table object wrote are removed once two newer bases cover them.
+    never adds rows twice. Used for typed records, answers and quarantined
+    lines, and for the totals that a batch changed.
 """
 
 from __future__ import annotations
@@ -32,7 +26,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linetally.sources.files import delete_tree, exists, list_dirs
 
@@ -112,105 +105,20 @@ class AppendTable:
         writer = df.write if self.partition is None else df.hint("rebalance", self.partition).write.partitionBy(self.partition)
         writer.mode("overwrite").parquet(f"{self.path}/{_BATCH_COLUMN}={batch_id}")
 
-    def delete_batch(self, batch_id: int) -> None:
-        """Remove one batch folder; only for folders the caller wrote in this run."""
-        delete_tree(self.spark, f"{self.path}/{_BATCH_COLUMN}={batch_id}")
+    def read(self, before_batch: int | None = None, with_batch: bool = False) -> DataFrame | None:
+        """All rows, or those of batches before ``before_batch``, with their ``batch`` on request; None when there are none.
 
-    def read(self, before_batch: int | None = None) -> DataFrame | None:
-        """All rows, or the rows of batches before ``before_batch``; None when nothing was written."""
-        return self.read_range(upto=before_batch - 1 if before_batch is not None else None)
-
-    def read_range(self, after: int | None = None, upto: int | None = None) -> DataFrame | None:
-        """Rows of batches in ``(after, upto]`` (open ends when None); None when there are none.
-
-        Only the folders of those batches are read, and none that a stopped job left half written.
+        Only complete batch folders are read, none that a stopped job left half written.
         """
         batches = []
         for name in list_dirs(self.spark, self.path):
             if name.startswith(_BATCH_COLUMN + "="):
                 number = int(name[len(_BATCH_COLUMN) + 1:])
-                if (after is None or number > after) and (upto is None or number <= upto) and exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                if (before_batch is None or number < before_batch) and exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
                     batches.append(number)
         if not batches:
             return None
         paths = [f"{self.path}/{_BATCH_COLUMN}={b}" for b in sorted(batches)]
         reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
-        return reader.option("basePath", self.path).parquet(*paths).drop(_BATCH_COLUMN)
-
-
-class MergedTable:
-    """A keyed table kept as a compacted base plus per-batch deltas, merged on read.
-
-    ``combine`` reduces any union of rows to one row per key and must not care
-    how the rows are grouped into batches: a sum for counters, "newest version
-    wins" for a store. Writing batch ``b`` stores only ``b``'s delta, so a
-    batch costs the size of the batch, not of the table. Every
-    ``compact_every`` batches, a new base ``v=<b>`` is written as the combine of
-    the previous base (or ``initial``) and the deltas after it; readers take the
-    newest complete base and the deltas after it. Rerunning a batch rewrites
-    the same delta and, at a compaction point, the same base.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        combine: Callable[[DataFrame], DataFrame],
-        initial: DataFrame | None = None,
-        compact_every: int = 10,
-    ):
-        self.spark = spark
-        self.bases = VersionedTable(spark, f"{path.rstrip('/')}/base", schema)
-        self.deltas = AppendTable(spark, f"{path.rstrip('/')}/delta")
-        self.schema = schema
-        self.combine = combine
-        self.initial = initial
-        self.compact_every = max(compact_every, 1)
-        self._written: list[int] = []
-
-    def _columns(self) -> list[str]:
-        return [c.strip().split(" ")[0] for c in self.schema.split(",")]
-
-    def _merged(self, upto: int | None) -> DataFrame:
-        """Combine of the newest base older than batch ``upto`` (newest of all when None) and later deltas up to ``upto``."""
-        base_version = self.bases.latest_before(upto)
-        if base_version is not None:
-            start = self.bases.read(base_version)
-        elif self.initial is not None:
-            start = self.initial.select(*self._columns())
-        else:
-            start = self.spark.createDataFrame([], self.schema)
-        deltas = self.deltas.read_range(after=base_version, upto=upto)
-        rows = start if deltas is None else start.unionByName(deltas.select(*self._columns()))
-        return self.combine(rows)
-
-    def write_batch(self, delta: DataFrame, batch_id: int) -> None:
-        """Store ``delta`` as batch ``batch_id``; compact when the batch id is a compaction point.
-
-        After a compaction, the deltas this object wrote that the previous base
-        already covers are removed: a rerun of this batch rebuilds its base from
-        the previous base and the deltas after it, which are kept.
-        """
-        self.deltas.write_batch(self.combine(delta.select(*self._columns())), batch_id)
-        if batch_id not in self._written:
-            self._written.append(batch_id)
-        if (batch_id + 1) % self.compact_every == 0:
-            previous = self.bases.latest_before(batch_id)
-            self.bases.write(self._merged(batch_id), batch_id)
-            if previous is not None:
-                for old in [b for b in self._written if b <= previous]:
-                    self.deltas.delete_batch(old)
-                    self._written.remove(old)
-
-    def read(self) -> DataFrame:
-        return self._merged(None)
-
-
-def summed(keys: tuple[str, ...], values: tuple[str, ...]) -> Callable[[DataFrame], DataFrame]:
-    """A ``MergedTable`` combine that adds ``values`` per ``keys``."""
-
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
-
-    return combine
+        rows = reader.option("basePath", self.path).parquet(*paths)
+        return rows if with_batch else rows.drop(_BATCH_COLUMN)

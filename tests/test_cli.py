@@ -35,6 +35,9 @@ def test_word_count_and_secondary_sort_from_the_command_line(scratch):
 
     pq.write_table(pa.table({"k": ["k1", "k2"], "v": ["old", "keep"], "seq": [1, 5]}), store)
     pq.write_table(pa.table({"update_id": [1, 2], "k": ["k1", "k2"], "v": ["new", "stale"], "seq": [2, 3]}), updates)
+    dated = os.path.join(scratch, "dated.parquet")
+    times = pa.array([1_790_000_000, 1_795_000_000], pa.timestamp("s", tz="UTC"))
+    pq.write_table(pa.table({"k": ["k1", "k1"], "v": ["month 1", "month 2"], "seq": [2, 3], "updated_at": times}), dated)
     keys = os.path.join(scratch, "keys.parquet")
     pq.write_table(pa.table({"k": ["k1", "absent", "k1"]}), keys)
     script = (
@@ -43,7 +46,9 @@ def test_word_count_and_secondary_sort_from_the_command_line(scratch):
         f"run(['secondary-sort', {costs!r}, {os.path.join(scratch, 'ss')!r}]);"
         f"run(['top-articles', {lists!r}, {os.path.join(scratch, 'top')!r}, '--n', '2']);"
         f"run(['kv-put', {store!r}, {updates!r}, {os.path.join(scratch, 'store2')!r}]);"
-        f"run(['kv-get', {os.path.join(scratch, 'store2')!r}, {keys!r}, {os.path.join(scratch, 'found')!r}])"
+        f"run(['kv-get', {os.path.join(scratch, 'store2')!r}, {keys!r}, {os.path.join(scratch, 'found')!r}]);"
+        f"run(['kv-versions', {store!r}, {dated!r}, {os.path.join(scratch, 'versions')!r}]);"
+        f"run(['kv-get', {os.path.join(scratch, 'versions', 'version=1')!r}, {keys!r}, {os.path.join(scratch, 'found1')!r}])"
     )
     subprocess.run([sys.executable, "-c", script], check=True, env=env, timeout=600, capture_output=True)
     assert read_parts(os.path.join(scratch, "wc")) == ["\t1", "a\t2", "b\t1"]
@@ -52,3 +57,4 @@ def test_word_count_and_secondary_sort_from_the_command_line(scratch):
     saved = pq.read_table(os.path.join(scratch, "store2")).to_pylist()
     assert sorted((r["k"], r["v"], r["seq"]) for r in saved) == [("k1", "new", 2), ("k2", "keep", 5)]
     assert sorted(read_parts(os.path.join(scratch, "found"))) == ["absent\t", "k1\tnew", "k1\tnew"]
+    assert sorted(read_parts(os.path.join(scratch, "found1"))) == ["absent\t", "k1\tmonth 1", "k1\tmonth 1"]

@@ -121,6 +121,18 @@ def test_secondary_sort_file_to_file(spark, scratch):
     assert read_parts(bad_out) == []
 
 
+@pytest.mark.parametrize("accounts", [0, 2, 30])
+def test_clustered_writer_gives_exactly_the_files_asked_for(spark, scratch, accounts):
+    records = spark.range(accounts * 3).select((F.col("id") % max(accounts, 1)).cast("string").alias("account"), F.col("id").cast("double").alias("cost"))
+    out = os.path.join(scratch, "clustered")
+    for _ in range(2):
+        sink_key_clustered(records, "account", ["cost"], 8, out)
+    files = [name for name in os.listdir(out) if name.startswith("part-")]
+    assert len(files) == 8
+    held = [{line.split("\t")[0] for line in open(os.path.join(out, name))} for name in files]
+    assert sum(map(len, held)) == len(set().union(*held)) == accounts
+
+
 # List sizes of the 86 audience lines of the sample top-articles run, in the order the
 # saved result lists them (largest first).
 SAMPLE_LIST_SIZES = [

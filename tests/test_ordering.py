@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from linetally.operators import group_sorted_values, lower_median, top_n_with_ties, with_position
+from linetally.operators import exact_quantiles, group_sorted_values, top_n_with_ties, with_position
 from linetally.plans.costs import lowest_costs, secondary_sort
 
 COUNTS = [5, 4, 4, 4, 2, 1]
@@ -80,16 +80,25 @@ def test_secondary_sort_costs_numeric_nan_last(spark):
     assert [a for a, _ in got] == ["a"] * 5 + ["b"] * 2
 
 
-def test_group_sorted_values_and_median(spark):
+def test_group_sorted_values_and_quantiles(spark):
     rnd = random.Random(7)
     rows = [(rnd.choice("xyz"), float(rnd.randint(-5, 5))) for _ in range(200)]
     df = spark.createDataFrame(rows, "account string, cost double")
     lists = {r.account: r.values for r in group_sorted_values(df, "account", "cost").collect()}
-    medians = {r.account: (r.n, r.median) for r in lower_median(df, "account", "cost").collect()}
+    quantiles = {r.account: (r.n, r.median, r.p90) for r in exact_quantiles(df, "account", "cost", {"median": 50, "p90": 90}).collect()}
     for account in "xyz":
         values = sorted(c for a, c in rows if a == account)
         assert lists[account] == values
-        assert medians[account] == (len(values), values[(len(values) + 1) // 2 - 1])
+        assert quantiles[account] == (len(values), values[(len(values) + 1) // 2 - 1], values[-(-len(values) * 9 // 10) - 1])
+
+
+def test_rows_are_numbered_in_the_order_they_have(spark):
+    from linetally.operators import sort_by_metric_desc
+    from linetally.operators.ordering import number_sorted
+
+    rows = spark.createDataFrame([("b", 2), ("a", 2), ("c", 9), ("d", -1)], "name string, size int").repartition(3)
+    assert sorted((r.pos, r.name) for r in number_sorted(sort_by_metric_desc(rows, "size", "name")).collect()) == [(1, "c"), (2, "a"), (3, "b"), (4, "d")]
+    assert sorted((r.pos, r.name) for r in number_sorted(rows.orderBy("name")).collect()) == [(1, "a"), (2, "b"), (3, "c"), (4, "d")]
 
 
 def test_lowest_costs_keep_ties_and_records(spark):
@@ -116,7 +125,7 @@ def test_operators_accept_empty_input(spark):
     assert with_position(empty, [F.col("v").asc()]).count() == 0
     assert top_n_with_ties(empty, "v", 3).count() == 0
     assert top_n_with_ties(empty, "v", 3, by=("g",)).count() == 0
-    assert lower_median(spark.createDataFrame([], "account string, cost double"), "account", "cost").count() == 0
+    assert exact_quantiles(spark.createDataFrame([], "account string, cost double"), "account", "cost", {"median": 50}).count() == 0
     no_edges = spark.createDataFrame([], "item string, member string")
     items = spark.createDataFrame([("a",), ("b",)], "item string")
     assert sorted(map(tuple, connected_components(no_edges, "item", "member", items=items).collect())) == [("a", "a"), ("b", "b")]

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_matches_sql, scale_dir
-from linetally.plans import articles, costs, keyvalue, streams, words
+from linetally.plans import articles, audit, costs, keyvalue, streams, words
 
 CASES = [
     (words.word_count_job, words.WORD_COUNT_JOB_SQL),
@@ -52,6 +52,21 @@ CASES = [
     (keyvalue.kv_conflicting_writes, keyvalue.KV_CONFLICTING_WRITES_SQL),
     (keyvalue.kv_hot_keys, keyvalue.KV_HOT_KEYS_SQL),
     (keyvalue.kv_lookup_daily_hits, keyvalue.KV_LOOKUP_DAILY_HITS_SQL),
+    (words.word_weights_per_file, words.WORD_WEIGHTS_PER_FILE_SQL),
+    (words.word_collocations, words.WORD_COLLOCATIONS_SQL),
+    (words.text_search_index, words.TEXT_SEARCH_INDEX_SQL),
+    (articles.sort_by_metric_desc_query, articles.SORT_BY_METRIC_DESC_SQL),
+    (articles.similar_audiences, articles.SIMILAR_AUDIENCES_SQL),
+    (articles.article_audience_changes, articles.ARTICLE_AUDIENCE_CHANGES_SQL),
+    (articles.user_retention, articles.USER_RETENTION_SQL),
+    (costs.account_running_totals, costs.ACCOUNT_RUNNING_TOTALS_SQL),
+    (costs.account_cost_quantiles_exact, costs.ACCOUNT_COST_QUANTILES_EXACT_SQL),
+    (costs.unusual_costs, costs.UNUSUAL_COSTS_SQL),
+    (keyvalue.kv_get_as_of, keyvalue.KV_GET_AS_OF_SQL),
+    (keyvalue.kv_value_history, keyvalue.KV_VALUE_HISTORY_SQL),
+    (keyvalue.kv_store_versions, keyvalue.KV_STORE_VERSIONS_SQL),
+    (audit.source_file_coverage, audit.SOURCE_FILE_COVERAGE_SQL),
+    (streams.streaming_word_count_late_report, streams.LATE_REPORT_SQL),
     (streams.streaming_word_count, words.WORD_COUNT_SQL),
     (streams.streaming_daily_word_count, words.DAILY_WORD_COUNT_SQL),
     (streams.streaming_top_articles, articles.TOP_ARTICLES_JOB_SQL),
@@ -69,7 +84,7 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_query_matches_statement(spark, query, sql, scale):
     folder = scale_dir(scale)
-    assert_matches_sql(query(spark, folder), folder, sql)
+    assert_matches_sql(query(spark, folder), folder, sql, digits=9)
 
 
 @pytest.mark.parametrize("query", [costs.parse_cost_lines, costs.secondary_sort_job])

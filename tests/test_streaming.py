@@ -111,7 +111,7 @@ def test_kv_upsert_is_independent_of_arrival_order(spark, scratch):
         landing, state = os.path.join(scratch, label), os.path.join(scratch, label + "-state")
         for i, row in enumerate(order):
             land(landing, f"kv_updates-{i}.parquet", [row], UPDATE_SCHEMA)
-        jobs.run_to_end(jobs.start_kv_upsert(stream_of(spark, landing, "kv_updates-*.parquet", UPDATE_SCHEMA), store, state))
+        jobs.run_to_end(jobs.start_kv_upsert(stream_of(spark, landing, "kv_updates-*.parquet", UPDATE_SCHEMA), state))
         results.append(rows_of(jobs.kv_upsert_result(spark, state, store)))
     updates = spark.createDataFrame([w[:4] for w in writes], "update_id bigint, k string, v string, seq bigint")
     assert results[0] == results[1] == rows_of(kv_put(store, updates))
@@ -173,34 +173,34 @@ def test_windowed_counts_drop_rows_behind_the_watermark(spark, scratch):
     assert (19, "w") not in got
 
 
-def test_delta_table_compacts_and_reruns_idempotently(spark, scratch):
-    from linetally.operators import latest_per_key
-    from linetally.streaming.tables import MergedTable
-
-    initial = spark.createDataFrame([("k1", "old", 1), ("k2", "keep", 5)], "k string, v string, seq bigint")
-    table = MergedTable(spark, os.path.join(scratch, "store"), "k string, v string, seq bigint", latest_per_key, initial=initial, compact_every=2)
-    batches = [[("k1", "new", 2)], [("k3", "x", 4)], [("k3", "y", 4), ("k2", "stale", 3)], [("k4", "z", 1)], [("k1", "newest", 9)]]
-    for batch_id, rows in enumerate(batches):
-        table.write_batch(spark.createDataFrame(rows, "k string, v string, seq bigint"), batch_id)
-    table.write_batch(spark.createDataFrame(batches[3], "k string, v string, seq bigint"), 3)
-    expected = [("k1", "newest", 9), ("k2", "keep", 5), ("k3", "y", 4), ("k4", "z", 1)]
-    assert rows_of(table.read()) == expected
-    assert table.bases.versions() == [1, 3]
-    # Deltas 0 and 1 are covered by base 1, the predecessor of base 3; later ones stay.
-    assert rows_of(table.deltas.read_range(upto=1) or spark.createDataFrame([], "k string, v string, seq bigint")) == []
-    assert table.deltas.read_range(after=1) is not None
-
-
-def test_additive_delta_table_never_counts_a_batch_twice(spark, scratch):
-    from linetally.streaming.tables import MergedTable, summed
-
-    table = MergedTable(spark, os.path.join(scratch, "totals"), "word string, n bigint", summed(("word",), ("n",)), compact_every=2)
-    batches = [[("a", 1), ("b", 2)], [("a", 3)], [("c", 1), ("a", 1)], [("b", 5)], [("a", 10)]]
-    for batch_id, rows in enumerate(batches):
-        table.write_batch(spark.createDataFrame(rows, "word string, n bigint"), batch_id)
-    table.write_batch(spark.createDataFrame(batches[3], "word string, n bigint"), 3)
-    table.write_batch(spark.createDataFrame(batches[4], "word string, n bigint"), 4)
-    assert rows_of(table.read()) == [("a", 15), ("b", 7), ("c", 1)]
+def test_totals_cost_what_a_batch_changes(spark, scratch):
+    """A batch writes only the words it counted, with their totals over all batches so far."""
+    landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    when = dt.datetime(2026, 10, 1, tzinfo=UTC)
+    for i, line in enumerate(["a b", "a", "c"]):
+        land(landing, f"text_lines-{i}.parquet", text_rows(10 * i, [line], when), LINE_SCHEMA)
+    jobs.run_to_end(jobs.start_word_count(stream_of(spark, landing, "text_lines-*.parquet", LINE_SCHEMA), state))
+    written = [rows_of(spark.read.parquet(f"{state}/totals/batch={i}")) for i in range(3)]
+    assert written == [[("a", 1), ("b", 1)], [("a", 2)], [("c", 1)]]
+    assert rows_of(jobs.word_count_result(spark, state)) == [("a", 2), ("b", 1), ("c", 1)]
+
+
+def test_late_report_counts_each_row_once_across_restarts(spark, scratch):
+    """One file per arrival day; the second and third day bring lines of hours that are long over."""
+    landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    noon = dt.datetime(2026, 10, 5, 12, 30, tzinfo=UTC)
+    hours = lambda n: noon - dt.timedelta(hours=n)
+    days = [
+        [("/in/2026-10-05/a", 0, "on time", noon), ("/in/2026-10-05/a", 9, "old but first", hours(90))],
+        [("/in/2026-10-06/b", 0, "late  one", hours(25)), ("/in/2026-10-06/b", 9, "just in time", hours(24)), ("/in/2026-10-06/b", 9, "next", hours(-24))],
+        [("/in/2026-99-99/2026-10-07/c", 0, None, hours(25)), ("/in/2026-10-07/c", 1, "   ", hours(25)), ("/in/2026-10-07/c", 5, "", hours(24))],
+    ]
+    for i, rows in enumerate(days):
+        land(landing, f"text_lines-{i}.parquet", rows, LINE_SCHEMA)
+        for _ in range(2):
+            jobs.run_to_end(jobs.start_late_word_report(stream_of(spark, landing, "text_lines-*.parquet", LINE_SCHEMA), state))
+    found = {r.hour.astimezone(UTC): (r.lines, r.tokens) for r in jobs.late_word_report_result(spark, state).collect()}
+    assert found == {hours(25).replace(minute=0): (3, 3), hours(24).replace(minute=0): (1, 1)}
 
 
 @pytest.mark.parametrize("name, sql", [("streaming_word_count", words.WORD_COUNT_SQL), ("incremental_text_load", words.DISTINCT_LINES_SQL)])
