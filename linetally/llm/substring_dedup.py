@@ -11,11 +11,10 @@ one whole block of the earlier document. The search therefore takes three steps:
 3. A window stays in the earliest document that has it, and the words that any
    other copy covers are removed.
 
-Documents are processed in chunks of neighbouring ids, so the earliest document
-is in the lowest chunk and no id has to travel with a window. A chunk sends each
-distinct run once, however often it occurs there, packed by hash range; a hash
-range is a bounded share of all runs, and a frequent passage adds at most one
-entry per chunk to it. Probing compares short fingerprints, which can only let
+Documents are dealt to chunks by a hash of their id. A chunk sends each distinct
+run once, however often it occurs there, packed by hash range, and a window at a
+hit with the smallest id that has it there. A hash range is a bounded share of all
+runs, and a frequent passage adds at most one entry per chunk to it. Probing compares short fingerprints, which can only let
 too much through; the windows themselves are compared by hashes of 64 bits and more.
 """
 
@@ -26,7 +25,6 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +50,7 @@ def remove_repeats(
     unchanged one stays as it is, or is joined the same way with ``rejoin_all``.
     Windows are judged on the input. Rows with equal ids remove nothing from each
     other, null ids count as the latest, a null text has no words (and stays null
-    unless ``rejoin_all``), and an empty table gives no rows. Other columns pass
+    unless ``rejoin_all``), and an empty table gives no rows. Ids may be of any type that sorts. Other columns pass
     through; those named ``n_words`` or ``n_removed`` are replaced.
     """
     source = rows.drop("n_words", "n_removed")
@@ -60,31 +58,20 @@ def remove_repeats(
     chunks, ranges = (max(1, int(size) // share) for share in (CHUNK_BYTES, RANGE_BYTES))
     names = {f"c{i}": c for i, c in enumerate(source.columns)}
     id_name, text_name = (next(short for short, c in names.items() if c == column) for column in (id_column, text_column))
-    documents = _chunked(source.toDF(*names), id_name, chunks)
+    documents = source.toDF(*names).withColumn("chunk", F.pmod(F.xxhash64(id_name), F.lit(chunks)).cast("int"))
+    ids_packed = f"{PACKED}, ids array<{documents.schema[id_name].dataType.simpleString()}>"
     block = (window + 1) // 2
 
     by_chunk = documents.groupBy("chunk")
     runs = by_chunk.applyInArrow(_block_runs(text_name, block, ranges), PACKED)
     shared = runs.groupBy("hash_range").applyInArrow(_runs_in_other_blocks, PACKED)
-    windows = by_chunk.cogroup(shared.groupBy("chunk")).applyInArrow(_windows_at_hits(text_name, block, window, ranges), PACKED)
-    later = windows.groupBy("hash_range").applyInArrow(_all_but_first_chunk, PACKED)
+    windows = by_chunk.cogroup(shared.groupBy("chunk")).applyInArrow(_windows_at_hits(id_name, text_name, block, window, ranges), ids_packed)
+    later = windows.groupBy("hash_range").applyInArrow(_all_but_smallest_id, PACKED)
     kept_schema = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in documents.schema if f.name != "chunk"), "n_words long, n_removed long"])
     kept = by_chunk.cogroup(later.groupBy("chunk")).applyInArrow(_without_repeats(id_name, text_name, window, rejoin_all), kept_schema)
     return kept.toDF(*source.columns, "n_words", "n_removed")
 
 
-def _chunked(rows: DataFrame, id_name: str, chunks: int) -> DataFrame:
-    """``rows`` with a ``chunk`` number that never falls as ids grow; equal ids share a chunk."""
-    shares = F.array(*[F.lit(i / chunks) for i in range(1, chunks)]) if chunks > 1 else None
-    cuts = [] if shares is None else rows.agg(F.percentile_approx(id_name, shares, max(10_000, 20 * chunks))).first()[0] or []
-    splits = [-float("inf"), *sorted({float(c) for c in cuts}), float("inf")]
-    if len(splits) == 2:
-        return rows.withColumn("chunk", F.lit(0))
-    bucketizer = Bucketizer(splits=splits, inputCol="_id", outputCol="_chunk", handleInvalid="keep")
-    placed = bucketizer.transform(rows.withColumn("_id", F.col(id_name).cast("double")))
-    return placed.withColumn("chunk", F.col("_chunk").cast("int")).drop("_id", "_chunk")
-
-
 def _hashed_words(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """``(hashes, first)`` of the words of all texts of a chunk."""
     hashes, counts = [np.zeros(0, dtype=np.uint64)], [np.zeros(1, dtype=np.int64)]
@@ -152,14 +139,15 @@ def _runs_in_other_blocks(packed: pa.Table) -> pa.Table:
     return _packed((back >> np.uint64(32)).astype(np.int64), np.full(len(back), hash_ranges[0]), (back & np.uint64(0xFFFFFFFF)).astype(np.uint32))
 
 
-def _windows_at_hits(text_name: str, block: int, window: int, ranges: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """The distinct windows of a chunk that hold a run found in another chunk."""
+def _windows_at_hits(id_name: str, text_name: str, block: int, window: int, ranges: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The distinct windows of a chunk that hold a run found in another chunk, each with the smallest id that has it."""
 
     def windows(documents: pa.Table, shared: pa.Table) -> pa.Table:
         _, hash_ranges, prints = _unpacked(shared, np.uint32)
         known = np.sort(hash_ranges.astype(np.uint64) << np.uint64(32) | prints.astype(np.uint64))
+        documents = documents.select([id_name, text_name, "chunk"]).sort_by(id_name)
         if not len(known) or not documents.num_rows:
-            return _packed(*(np.zeros(0, dtype=np.int64),) * 2, np.zeros(0, dtype=np.uint64))
+            return _with_ids(_packed(*(np.zeros(0, dtype=np.int64),) * 2, np.zeros(0, dtype=np.uint64)), documents.column(id_name).slice(0, 0))
         words, first = _hashed_words(documents.column(text_name))
         starts, hashes = window_hashes(words, first, block)
         keys = _ranges_of(hashes, ranges) << np.uint64(32) | (hashes & np.uint64(0xFFFFFFFF)) >> np.uint64(1)
@@ -168,17 +156,26 @@ def _windows_at_hits(text_name: str, block: int, window: int, ranges: int) -> Ca
         hits = np.cumsum(hits)
         starts, hashes = window_hashes(words, first, window)
         near = hits[starts + window - block + 1] > hits[starts]
-        found = np.unique(hashes[near])
+        found, earliest = np.unique(hashes[near], return_index=True)
+        owner = np.searchsorted(first, starts[near][earliest], side="right") - 1
         chunk = documents.column("chunk")[0].as_py()
-        return _packed(np.full(len(found), chunk), _ranges_of(found, ranges), found)
+        return _with_ids(_packed(np.full(len(found), chunk), _ranges_of(found, ranges), found), documents.column(id_name).take(pa.array(owner)))
 
     return windows
 
 
-def _all_but_first_chunk(packed: pa.Table) -> pa.Table:
-    """The windows of a hash range that a lower chunk has too, back to the higher ones."""
-    chunks, hash_ranges, hashes = _unpacked(packed.sort_by("chunk"), np.uint64)
-    order = np.argsort(hashes, kind="stable")
+def _with_ids(packed: pa.Table, ids: pa.ChunkedArray) -> pa.Table:
+    """``packed`` with the id that belongs to each hash."""
+    sizes = [len(v.as_buffer()) // 8 for v in packed.column("hashes")]
+    offsets = pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32())
+    return packed.append_column("ids", pa.ListArray.from_arrays(offsets, ids.combine_chunks()))
+
+
+def _all_but_smallest_id(packed: pa.Table) -> pa.Table:
+    """The windows of a hash range that a document with a smaller id has in another chunk, back to the chunks where they are repeats."""
+    chunks, hash_ranges, hashes = _unpacked(packed, np.uint64)
+    ids = pc.rank(pc.list_flatten(packed.column("ids")), null_placement="at_end", tiebreaker="dense").to_numpy()
+    order = np.lexsort((ids, hashes))
     repeated = order[1:][hashes[order[1:]] == hashes[order[:-1]]]
     repeated = repeated[np.argsort(chunks[repeated], kind="stable")]
     return _packed(chunks[repeated], hash_ranges[repeated], hashes[repeated])
