@@ -95,10 +95,8 @@ def embedding_links(rows: DataFrame, id_column: str = "vec_id", vector_column: s
     forest = Forest(unit_vectors(sample.column(0), width), LEAF_ROWS * sample.num_rows / max(count, 1))
 
     placed = materialize(distinct.withColumn("leaves", F.arrow_udf(_placer(forest, width), "array<int>")("vector")))
-    # There are at most as many leaves as the sample allows, so their sizes fit in the driver.
-    sizes = {r.leaf: r["count"] for r in placed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().collect()}
-    blocks = F.array(*[F.lit(-(-sizes.get(leaf, 1) // BLOCK_ROWS)) for leaf in range(forest.leaves)])
-    in_leaf = placed.select("*", F.explode("leaves").alias("leaf")).withColumn("blocks", F.get(blocks, F.col("leaf")))
+    sizes = placed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+    in_leaf = placed.select("*", F.explode("leaves").alias("leaf")).join(sizes, "leaf")
     in_block = in_leaf.withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     met = in_block.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     pairs = met.select("id", "copies", "vector", "leaves", "leaf", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
