@@ -32,6 +32,8 @@ from linetally.session import materialize
 
 PART_BYTES = 16_000_000
 CODEC = "zstd"
+# Encoded words that a task keeps at hand.
+KNOWN_WORDS = 1_000_000
 
 
 def encode_and_decode(rows: DataFrame, merges: PairMerges, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -139,6 +141,7 @@ def _encoder(merges: PairMerges) -> Callable[[Iterator[pa.RecordBatch]], Iterato
         return pa.StringArray.from_buffers(count, pa.py_buffer(offsets), pa.py_buffer(listed[4 * count :]))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Words met before in this task; encoding one again gives the same ids, so they can be forgotten at any time.
         known: dict[str, bytes] = {}
         for batch in batches:
             for lists in text_slices(batch, column="body"):
@@ -146,6 +149,8 @@ def _encoder(merges: PairMerges) -> Callable[[Iterator[pa.RecordBatch]], Iterato
                 columns = (lists.column(c).to_pylist() for c in ("size", "body"))
                 words = pa.concat_arrays([words_of(*row) for row in zip(counts, *columns, strict=True)]).dictionary_encode()
                 distinct = words.dictionary.to_pylist()
+                if len(known) > KNOWN_WORDS:
+                    known.clear()
                 fresh = [word for word in distinct if word not in known]
                 data, offsets = text_bytes(pa.array(fresh, pa.string()))
                 ids, first = merges.merge(data, offsets[:-1], offsets[1:])
