@@ -7,7 +7,9 @@ array operations instead of Python objects.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,27 @@ def text_slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_
         start = stop
 
 
+def text_pieces(texts: pa.Array, limit: int) -> tuple[pa.Array, np.ndarray]:
+    """``(pieces, owner)``: texts over ``limit`` bytes cut about every ``limit`` bytes, and the text each piece belongs to.
+
+    Cuts lie before a single space between two ASCII characters, where tokenizers that
+    split at white space, or give a word the space before it, always start a new
+    token. A stretch without such a place stays whole. No text is copied.
+    """
+    data, offsets = text_bytes(texts)
+    bounds = [np.zeros(0, dtype=np.int64)]
+    for i in np.flatnonzero(np.diff(offsets) > limit):
+        at, view = int(offsets[i]) + limit, memoryview(data)
+        while at < offsets[i + 1] and (found := _BETWEEN_WORDS.search(view, at, int(offsets[i + 1]))):
+            bounds.append(np.array([found.start() + 1]))
+            at = found.start() + 1 + limit
+    cuts = np.concatenate(bounds)
+    all_offsets = np.insert(offsets, np.searchsorted(offsets, cuts, side="right"), cuts) if len(cuts) else offsets
+    pieces = pa.LargeStringArray.from_buffers(len(all_offsets) - 1, pa.py_buffer(np.ascontiguousarray(all_offsets)), pa.py_buffer(data))
+    sizes = np.bincount(np.searchsorted(offsets, cuts, side="right") - 1, minlength=len(texts)) + 1
+    return pieces, np.repeat(np.arange(len(texts)), sizes)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """``(data, offsets)``: the UTF-8 bytes of all texts, text ``i`` at ``offsets[i]:offsets[i + 1]``; null counts as empty."""
     filled = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -60,6 +83,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+_BETWEEN_WORDS = re.compile(rb"[!-~] (?=[!-~])")
+
+# Bytes from which a span is hashed by itself.
+LONG_SPAN = 64
+
 _BASE = 0x9E3779B97F4A7C13
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -79,11 +107,18 @@ def _powers(base: int, count: int) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte span; equal spans have equal hashes wherever they stand."""
+    """A 64-bit hash of each byte span; equal spans have equal hashes wherever they stand.
+
+    Sums of powers tell short spans apart in bulk. Long ones could be made to collide
+    that way, so they are hashed one by one.
+    """
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[data] * _powers(_BASE, len(data))[: len(data)], out=total[1:])
     values = (total[ends] - total[starts]) * _powers(_INVERSE, len(data) + 1)[starts]
-    return mix(values + (ends - starts).astype(np.uint64))
+    hashes = mix(values + (ends - starts).astype(np.uint64))
+    for i in np.flatnonzero(ends - starts > LONG_SPAN):
+        hashes[i] = int.from_bytes(blake2b(data[starts[i] : ends[i]], digest_size=8).digest(), "little")
+    return hashes
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

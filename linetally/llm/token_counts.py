@@ -16,16 +16,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.llm.bpe import EncodedSlice, PairMerges, load_merges
-from linetally.llm.textarrays import text_slices
+from linetally.llm.textarrays import text_pieces, text_slices
+
+PIECE_BYTES = 1_000_000
 
 
 def token_count(text: Column | str, merges: PairMerges) -> Column:
-    """The number of tokens of a whole text as a long, without added special tokens; null counts as empty."""
+    """The number of tokens of a whole text as a long, without added special tokens; null counts as empty.
+
+    A very long text is counted piece by piece, cut where no token can cross, so
+    that it takes little more memory than itself.
+    """
 
     def count(texts: pa.Array) -> pa.Array:
-        batch = pa.RecordBatch.from_arrays([texts], ["text"])
-        counts = [EncodedSlice(merges, part.column(0)).counts() for part in text_slices(batch)]
-        return pa.array(np.concatenate([np.zeros(0, dtype=np.int64), *counts]), pa.int64())
+        pieces, owner = text_pieces(texts, PIECE_BYTES)
+        batch = pa.RecordBatch.from_arrays([pieces], ["text"])
+        total = np.zeros(len(texts), dtype=np.int64)
+        np.add.at(total, owner, np.concatenate([np.zeros(0, dtype=np.int64), *(EncodedSlice(merges, part.column(0)).counts() for part in text_slices(batch))]))
+        return pa.array(total, pa.int64())
 
     return F.arrow_udf(count, "long")(text)
 

@@ -13,6 +13,7 @@ import corpus_pipeline
 from linetally.llm import embedding_neighbors, exact_dedup, language, minhash, packing, quality, substring_dedup, token_counts, toxicity, word_codec
 from linetally.llm.bpe import EncodedSlice, load_merges
 from linetally.llm.samples import balanced_sample, id_share
+from linetally.llm.textarrays import text_pieces
 
 WORDS = [f"word{i}" for i in range(4000)]
 LONG = " ".join(WORDS)
@@ -62,6 +63,17 @@ def test_token_counts(rows):
     assert dict(map(tuple, counted.collect())) == {i: len(library.encode(t or "").ids) for i, t in enumerate(TEXTS)}
 
 
+@pytest.mark.parametrize("piece_bytes", [1, 60])
+def test_long_texts_are_counted_in_pieces(piece_bytes):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    pieces, owner = text_pieces(pa.array([*TEXTS, "it's  two. Then (three)   4 x"]), piece_bytes)
+    found = np.bincount(owner, EncodedSlice(load_merges(tokenizer_file("byte_bpe_50k.json")), pieces).counts())
+    assert len(pieces) > 150
+    assert found.tolist() == [len(library.encode(t or "", add_special_tokens=False).ids) for t in [*TEXTS, "it's  two. Then (three)   4 x"]]
+
+
 def test_codec_round_trip(rows):
     from tokenizers import Tokenizer
 
@@ -140,6 +152,33 @@ def test_repeated_passages(rows, monkeypatch, chunk_bytes):
     assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in kept.collect()} == without_repeats(TEXTS)
 
 
+@pytest.mark.parametrize("chunk_bytes", [4_000_000, 20_000])
+def test_repeated_passages_of_documents_with_text_ids(spark, monkeypatch, chunk_bytes):
+    monkeypatch.setattr(substring_dedup, "CHUNK_BYTES", chunk_bytes)
+    monkeypatch.setattr(substring_dedup, "RANGE_BYTES", chunk_bytes)
+    texts = [*TEXTS, *(f"{PASSAGE} {' '.join(WORDS[i::40])} {PASSAGE}" for i in range(40))]
+    named = spark.createDataFrame([(f"doc-{i:03}", text) for i, text in enumerate(texts)], "doc_id string, text string").repartition(4)
+    kept = substring_dedup.remove_repeats(named, rejoin_all=True)
+    assert {int(r.doc_id[4:]): (r.n_words, r.n_removed, r.text) for r in kept.collect()} == without_repeats(texts)
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_long_words_made_to_collide_get_their_own_ids(name):
+    """Words of 1,024 letters, each the other with its letters swapped, in an order that cancels out in sums of powers."""
+    from tokenizers import Tokenizer
+
+    one = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    texts = [one, one.translate(str.maketrans("ab", "ba"))]
+    ids, first = EncodedSlice(load_merges(tokenizer_file(name)), pa.array(texts)).ids()
+    library = Tokenizer.from_file(tokenizer_file(name))
+    assert [ids[first[i] : first[i + 1]].tolist() for i in range(2)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_the_codec_forgets_words_without_changing_ids(rows, monkeypatch):
+    monkeypatch.setattr(word_codec, "KNOWN_WORDS", 10)
+    test_codec_round_trip(rows)
+
+
 def test_packing_fills_sequences_without_gaps(rows):
     merges = load_merges(tokenizer_file("byte_bpe_50k.json"))
     pieces = packing.pack(packing.token_pieces(rows, merges, 256, 1), 256).collect()
@@ -148,6 +187,8 @@ def test_packing_fills_sequences_without_gaps(rows):
         assert piece.offset == ends.get(piece.sequence_id, 0)
         ends[piece.sequence_id] = piece.offset + piece.length
     assert max(ends.values()) <= 256 and sorted(ends) == list(range(len(ends)))
+    # Little padding: at most one sequence more than the tokens fill.
+    assert len(ends) <= sum(ends.values()) // 256 + 2
     for i, text in enumerate(TEXTS):
         own = b"".join(p.ids for p in sorted((p for p in pieces if p.doc_id == i), key=lambda p: p.start))
         assert np.frombuffer(own, "<u4").tolist() == [*merges.library_ids(text or ""), 1]
@@ -168,6 +209,20 @@ def test_embedding_links(spark):
     assert all(found[len(vectors) + i].n_links == 0 and found[len(vectors) + i].kept for i in range(len(odd)))
 
 
+def test_embedding_links_across_splits(spark, monkeypatch):
+    """Leaves of 60 vectors and blocks of 25: most partners are told apart from thousands of others by splits."""
+    monkeypatch.setattr(embedding_neighbors, "LEAF_ROWS", 60)
+    monkeypatch.setattr(embedding_neighbors, "BLOCK_ROWS", 25)
+    random = np.random.default_rng(5)
+    vectors = random.standard_normal((1500, 32))
+    vectors[750:] = vectors[:750] + 0.25 * random.standard_normal((750, 32))
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (units @ units.T >= 0.95).sum(axis=1) - 1
+    found = np.array([r.n_links for r in embedding_neighbors.embedding_links(table).orderBy("vec_id").collect()])
+    assert links.sum() > 800 and (found <= links).all() and found.sum() >= 0.9 * links.sum()
+
+
 def test_models_learn_what_labels_mark(spark):
     # Made up: an invented insult marks toxic texts, runs of marks mark poor ones, and two invented languages differ in letters.
     random = np.random.default_rng(2)
