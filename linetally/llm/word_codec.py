@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -31,7 +32,7 @@ from linetally.llm.textarrays import ragged_positions, span_hashes, text_bytes,
 from linetally.session import materialize
 
 PART_BYTES = 16_000_000
-CODEC = "zstd"
+CODEC, COMPRESSION_LEVEL = "zstd", 9
 # Encoded words that a task keeps at hand.
 KNOWN_WORDS = 1_000_000
 
@@ -56,9 +57,15 @@ def encode_and_decode(rows: DataFrame, merges: PairMerges, id_column: str = "doc
     return coded.withColumnRenamed("id", id_column)
 
 
+@cache
+def _compressor() -> pa.Codec:
+    """Made once per Python process, since it can't be sent to one."""
+    return pa.Codec(CODEC, compression_level=COMPRESSION_LEVEL)
+
+
 def _pack(numbers: np.ndarray) -> bytes:
     """Unsigned 32-bit numbers, compressed with their first bytes together, then their second bytes, and so on."""
-    return pa.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), codec=CODEC, asbytes=True)
+    return _compressor().compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), asbytes=True)
 
 
 def _unpack(body: bytes, count: int) -> np.ndarray:
@@ -119,7 +126,7 @@ def _splitter(merges: PairMerges, buckets: int) -> Callable[[Iterator[pa.RecordB
                 order = np.argsort(places, kind="stable")
                 for members in np.split(order, np.flatnonzero(np.diff(places[order])) + 1) if len(order) else []:
                     listed = words.listed(members)
-                    body = pa.compress(listed, codec=CODEC, asbytes=True)
+                    body = _compressor().compress(listed, asbytes=True)
                     rows.append({"part": part, "bucket": int(places[members[0]]), "words": len(members), "size": len(listed), "body": body})
                 yield pa.RecordBatch.from_pylist(rows, schema=_split_schema(texts.column("id").type))
                 part += 1
