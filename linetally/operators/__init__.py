@@ -8,6 +8,7 @@ from linetally.operators.aggregate import (
     sum_by_key,
     value_summary,
 )
+from linetally.operators.coverage import greedy_cover
 from linetally.operators.graph import connected_components
 from linetally.operators.history import kv_get_as_of, kv_value_history
 from linetally.operators.keyed import (
@@ -40,6 +41,7 @@ from linetally.operators.records import (
     valid_costs,
     with_members,
 )
+from linetally.operators.recommend import recommend_by_walks
 from linetally.operators.running import with_number, with_running
 from linetally.operators.similarity import similar_sets
 from linetally.operators.sketches import approx_distinct, approx_distinct_by, approx_quantiles_by, frequent_items
@@ -62,6 +64,7 @@ __all__ = [
     "expand_counts",
     "file_coverage",
     "frequent_items",
+    "greedy_cover",
     "group_sorted_values",
     "kv_get",
     "kv_get_as_of",
@@ -73,6 +76,7 @@ __all__ = [
     "list_size",
     "lookup_hits",
     "parse_cost_lines",
+    "recommend_by_walks",
     "scan_id_lists",
     "scan_key_amounts",
     "similar_sets",

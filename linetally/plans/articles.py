@@ -27,7 +27,9 @@ from linetally.operators import (
     article_users,
     connected_components,
     distinct_lines,
+    greedy_cover,
     list_size,
+    recommend_by_walks,
     scan_id_lists,
     similar_sets,
     sort_by_metric_desc,
@@ -47,6 +49,8 @@ TOP_ARTICLES_N = 100
 LARGE_TOP_ARTICLES_N = 10_000
 PREFIX_TOP_N = 10
 TOP_USERS_N = 100
+REACH_PLAN_N = 100
+RECOMMENDATIONS_N = 10
 
 # ---------------------------------------------------------------------------
 # DataFrame-level jobs
@@ -264,6 +268,22 @@ def user_retention(spark: SparkSession, folder: str) -> DataFrame:
     return weekly_cohorts(_lines(spark, folder))
 
 
+def article_reach_plan(spark: SparkSession, folder: str, n: int = REACH_PLAN_N) -> DataFrame:
+    """``(step, article_id, added, reached)``: the ``n`` articles that reach the most users together, best first.
+
+    Each article adds the most users that no earlier one reached; ties go to the smallest id.
+    """
+    return greedy_cover(article_users(_lines(spark, folder)), "article_id", "user_id", n)
+
+
+def article_recommendations(spark: SparkSession, folder: str, n: int = RECOMMENDATIONS_N) -> DataFrame:
+    """``(user_id, rank, article_id, visits)``: up to ``n`` articles for each user whose audiences it is not in yet.
+
+    They are the articles most often found among users who share an article with it.
+    """
+    return recommend_by_walks(article_users(_lines(spark, folder)), "article_id", "user_id", n)
+
+
 # Rows landed from this instant on make up the second export of payload_export_overwrite.
 SECOND_EXPORT_FROM = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
 
