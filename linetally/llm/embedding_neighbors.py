@@ -8,12 +8,15 @@ can thin it stays one leaf, however large it is; large leaves are compared in
 blocks, each pair of blocks by a task of its own.
 
 The trees are grown on a bounded sample, which only decides where to split:
-every vector is placed and compared. Identical vectors are compared once and
-counted as often as they occur.
+every vector is placed and compared. Leaves that are still too large then grow a
+tree of their own, from a sample of their own vectors, until no large leaf can be
+split any more; so leaves stay small however many vectors there are. Identical
+vectors are compared once and counted as often as they occur.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable
 
 import numpy as np
@@ -29,13 +32,15 @@ TREES, LEAF_ROWS, BLOCK_ROWS = 5, 1000, 2000
 # Half the width of the zone around a split that belongs to both sides, for vectors of length one.
 OVERLAP = 0.025
 SAMPLE_ROWS = 20_000
+# A leaf needs this many sampled vectors, so that a split of them also halves the vectors they stand for.
+LEAF_SAMPLE_ROWS = 40
 
 
 class Forest:
     """Random splits as flat arrays; leaves are numbered across all trees."""
 
     def __init__(self, sample: np.ndarray, leaf_rows: float, trees: int = TREES, seed: int = 17):
-        self.random, self.leaf_rows, self.leaves = np.random.default_rng(seed), max(leaf_rows, 8), 0
+        self.random, self.leaf_rows, self.leaves = np.random.default_rng(seed), max(leaf_rows, LEAF_SAMPLE_ROWS), 0
         self.roots = [self._grow(sample) for _ in range(trees)]
 
     def _grow(self, rows: np.ndarray) -> int | tuple:
@@ -91,10 +96,7 @@ def embedding_links(rows: DataFrame, id_column: str = "vec_id", vector_column: s
     keyed = vectors.where(F.coalesce(usable, F.lit(False))).select("id", "vector", key)
     distinct = materialize(keyed.groupBy("key").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.any_value("vector").alias("vector")))
     count, width = distinct.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
-    sample = distinct.orderBy(F.xxhash64("key")).limit(sample_rows).select("vector").toArrow()
-    forest = Forest(unit_vectors(sample.column(0), width), LEAF_ROWS * sample.num_rows / max(count, 1))
-
-    placed = materialize(distinct.withColumn("leaves", F.arrow_udf(_placer(forest, width), "array<int>")("vector")))
+    placed = in_leaves(distinct, count, width, sample_rows)
     sizes = placed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     in_leaf = placed.select("*", F.explode("leaves").alias("leaf")).join(sizes, "leaf")
     in_block = in_leaf.withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
@@ -112,10 +114,68 @@ def embedding_links(rows: DataFrame, id_column: str = "vec_id", vector_column: s
     return result.select(F.col("id").alias(id_column), F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept"))
 
 
+def in_leaves(vectors: DataFrame, count: int, width: int, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """``vectors`` (``key, id, vector, ...``) with ``leaves``, the sorted numbers of all leaves each vector lies in.
+
+    A leaf holds about ``LEAF_ROWS`` vectors, and more than twice as many only if no split thins it.
+    """
+    sample = vectors.orderBy(F.xxhash64("key")).limit(sample_rows).select("vector").toArrow()
+    forest = Forest(unit_vectors(sample.column(0), width), LEAF_ROWS * sample.num_rows / max(count, 1))
+    placed = materialize(vectors.withColumn("leaves", F.arrow_udf(_placer(forest, width), "array<long>")("vector")))
+    while True:
+        sizes = placed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").agg(F.count("*").alias("size")).where(F.col("size") > 2 * LEAF_ROWS)
+        large = placed.select("id", "vector", F.explode("leaves").alias("leaf")).join(sizes, "leaf")
+        sampled = large.where(F.pmod(F.xxhash64("leaf", "id"), "size") < 50 * LEAF_SAMPLE_ROWS)
+        trees = materialize(sampled.groupBy("leaf").applyInArrow(_grower(width, LEAF_ROWS), "leaf long, blocks int, tree binary"))
+        if trees.isEmpty():
+            return placed
+        # A leaf may hold any share of the vectors, so its tree goes to each block of them.
+        blocks = large.join(trees.select("leaf", "blocks"), "leaf").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+        copies = trees.select("leaf", "tree", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+        split = blocks.select("leaf", "block", "id", "vector").groupBy("leaf", "block").cogroup(copies.groupBy("leaf", "block"))
+        moved = split.applyInArrow(_splitter(width), "id long, leaf long, below array<long>")
+        moved = moved.groupBy("id").agg(F.collect_list("leaf").alias("left"), F.flatten(F.collect_list("below")).alias("below"))
+        leaves = F.when(F.col("left").isNull(), F.col("leaves")).otherwise(F.array_sort(F.array_union(F.array_except("leaves", "left"), "below")))
+        placed = materialize(placed.join(moved, "id", "left").select(*vectors.columns, leaves.alias("leaves")))
+
+
+def _grower(width: int, leaf_rows: int) -> Callable[[pa.Table], pa.Table]:
+    """Grows a tree from the sampled vectors of a large leaf; gives nothing if they can't be split."""
+
+    def grow(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("id")
+        leaf, size = rows.column("leaf")[0].as_py(), rows.column("size")[0].as_py()
+        tree = Forest(unit_vectors(rows.column("vector"), width), leaf_rows * rows.num_rows / size, trees=1, seed=leaf)
+        found = [(leaf, -(-size // (5 * BLOCK_ROWS)), pickle.dumps(tree))] if tree.leaves > 1 else []
+        leaves, blocks, trees = zip(*found, strict=True) if found else ((), (), ())
+        return pa.table({"leaf": pa.array(leaves, pa.int64()), "blocks": pa.array(blocks, pa.int32()), "tree": pa.array(trees, pa.binary())})
+
+    return grow
+
+
+def _splitter(width: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Moves a block of a large leaf's vectors into the leaves of its tree."""
+
+    def split(rows: pa.Table, trees: pa.Table) -> pa.Table:
+        if not rows.num_rows:
+            return pa.table({"id": pa.array([], pa.int64()), "leaf": pa.array([], pa.int64()), "below": pa.array([], pa.list_(pa.int64()))})
+        leaf, tree = rows.column("leaf")[0].as_py(), pickle.loads(trees.column("tree")[0].as_py())
+        # New leaves are numbered from a number drawn for the old one; should two ever share a number, they are compared as one.
+        first = int(np.random.default_rng([leaf, 1]).integers(2**32, 2**62))
+        below = _leaf_lists(tree, unit_vectors(rows.column("vector"), width), first)
+        return pa.table({"id": rows.column("id"), "leaf": rows.column("leaf"), "below": below})
+
+    return split
+
+
+def _leaf_lists(forest: Forest, vectors: np.ndarray, first: int = 0) -> pa.Array:
+    rows, leaves = forest.place(vectors)
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(rows, np.arange(len(vectors) + 1)), pa.int32()), pa.array(leaves + first, pa.int64()))
+
+
 def _placer(forest: Forest, width: int) -> Callable[[pa.Array], pa.Array]:
     def place(vectors: pa.Array) -> pa.Array:
-        rows, leaves = forest.place(unit_vectors(vectors, width))
-        return pa.ListArray.from_arrays(pa.array(np.searchsorted(rows, np.arange(len(vectors) + 1)), pa.int32()), pa.array(leaves, pa.int32()))
+        return _leaf_lists(forest, unit_vectors(vectors, width))
 
     place.__annotations__ = {"vectors": pa.Array, "return": pa.Array}
     return place

@@ -209,8 +209,12 @@ def test_embedding_links(spark):
     assert all(found[len(vectors) + i].n_links == 0 and found[len(vectors) + i].kept for i in range(len(odd)))
 
 
-def test_embedding_links_across_splits(spark, monkeypatch):
-    """Leaves of 60 vectors and blocks of 25: most partners are told apart from thousands of others by splits."""
+@pytest.mark.parametrize("sample_rows", [20_000, 300])
+def test_embedding_links_across_splits(spark, monkeypatch, sample_rows):
+    """Leaves of 60 vectors and blocks of 25: most partners are told apart from thousands of others by splits.
+
+    A sample of 300 is too small for such leaves, so they are split again.
+    """
     monkeypatch.setattr(embedding_neighbors, "LEAF_ROWS", 60)
     monkeypatch.setattr(embedding_neighbors, "BLOCK_ROWS", 25)
     random = np.random.default_rng(5)
@@ -219,9 +223,24 @@ def test_embedding_links_across_splits(spark, monkeypatch):
     table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     links = (units @ units.T >= 0.95).sum(axis=1) - 1
-    found = np.array([r.n_links for r in embedding_neighbors.embedding_links(table).orderBy("vec_id").collect()])
+    found = np.array([r.n_links for r in embedding_neighbors.embedding_links(table, sample_rows=sample_rows).orderBy("vec_id").collect()])
     assert links.sum() > 800 and (found <= links).all() and found.sum() >= 0.9 * links.sum()
 
+    keyed = table.select(F.col("vec_id").alias("key"), F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    leaves = embedding_neighbors.in_leaves(keyed, 1500, 32, sample_rows)
+    sizes = [r["count"] for r in leaves.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().collect()]
+    assert leaves.count() == 1500 and max(sizes) <= 120
+
+
+def test_a_leaf_of_near_copies_stays_whole(spark, monkeypatch):
+    """No split thins 400 near copies; all their links are found, and the search for splits ends."""
+    monkeypatch.setattr(embedding_neighbors, "LEAF_ROWS", 60)
+    random = np.random.default_rng(6)
+    vectors = np.concatenate([np.ones(16) + 0.01 * random.standard_normal((400, 16)), random.standard_normal((600, 16))])
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = embedding_neighbors.embedding_links(table, sample_rows=300).where("vec_id < 400").collect()
+    assert {r.n_links for r in found} == {399} and {r.component_id for r in found} == {0}
+
 
 def test_models_learn_what_labels_mark(spark):
     # Made up: an invented insult marks toxic texts, runs of marks mark poor ones, and two invented languages differ in letters.
