@@ -37,7 +37,8 @@ from linetally.operators import (
 from linetally.plans.common import COST_LINES, COST_RECORDS_SQL, table
 from linetally.session import materialize, work_dir
 from linetally.operators.lines import LINE_ID
-from linetally.operators.ordering import spread_ties
+from linetally.operators.ordering import number_sorted, spread_ties
+from linetally.operators.records import parse_cost_lines as costs_or_reason
 from linetally.sinks import check_output_path, read_text_lines, sink_key_clustered, sink_overwrite, tab_line
 from linetally.sources import scan_text_lines
 
@@ -89,12 +90,20 @@ def load_costs(spark: SparkSession, path: str) -> DataFrame:
 
 
 def sort_with_quarantine(lines: DataFrame, output: str, quarantine: str) -> DataFrame:
-    """Write bad lines with their reason to the ``quarantine`` table and good records sorted to ``output``."""
+    """Write bad lines with their reason to the ``quarantine`` table and good records sorted to ``output``.
+
+    Good and bad lines go through one sort, bad ones last, so every line is parsed for one job only.
+    """
     check_output_path(lines, output)
     check_output_path(lines, quarantine)
-    bad = bad_cost_lines(lines)
-    bad.write.mode("overwrite").parquet(quarantine)
-    return write_sorted_costs(valid_costs(lines, keep=LINE_ID), output)
+    is_bad = F.col("reason").isNotNull()
+    bad = F.when(is_bad, F.struct(*LINE_ID, "line", "reason")).alias("bad")
+    ordered = costs_or_reason(lines).orderBy(is_bad, *spread_ties(["account", "cost"], LINE_ID)).select("account", "cost", bad)
+    placed = number_sorted(ordered)
+    placed.where("bad IS NOT NULL").select("bad.*").write.mode("overwrite").parquet(quarantine)
+    records = placed.where("bad IS NULL").select("account", "cost", "pos")
+    sink_overwrite(records.select(tab_line("account", "cost").alias("line")), output)
+    return records
 
 
 def lowest_costs(records: DataFrame, k: int = LOWEST_COSTS_K) -> DataFrame:
