@@ -262,7 +262,9 @@ def near_duplicate_classes(
     ``class_id`` is the smallest id that the row reaches through pairs of similar
     texts, ``kept`` whether that is the row itself. A null text or one without
     words, and a row with a null id, are similar to nothing. Rows that share an
-    id count as one document. An empty table gives no rows.
+    id count as one document. An empty table gives no rows. With ``counted``, shingles
+    weigh as often as they occur, so a text that repeats a passage many times differs
+    from one that has it once; otherwise only the sets of shingles are compared.
     """
     signed = materialize(signatures(rows, id_column, text_column, bands * band_width, counted))
     known = signed.where(F.col("signature").isNotNull() & F.col("id").isNotNull())

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -116,6 +117,31 @@ def test_near_duplicates_with_equal_signatures(spark):
     assert {r.doc_id: r.class_id for r in classes} == {0: 0, 1: 0, 2: 0}
 
 
+@pytest.mark.parametrize("counted", [False, True])
+def test_near_duplicates_equal_comparing_all_pairs(spark, counted):
+    """Made-up texts with edited copies of all degrees, some of which repeat a passage; counts matter only when asked for."""
+    random = np.random.default_rng(8)
+    texts = []
+    for base in range(40):
+        words = [f"b{base}w{i}" for i in range(random.integers(30, 120))]
+        for copy in range(6):
+            edited = [w if random.random() > 0.012 * copy else f"e{base}c{copy}i{i}" for i, w in enumerate(words)]
+            texts.append(" ".join(edited[:20] * (1 + 2 * (copy % 3 == 1)) + edited[20:]))
+    shingles = [Counter(tuple(w[i : i + 5]) for i in range(len(w) - 4)) for w in map(str.split, texts)]
+    if not counted:
+        shingles = [Counter(set(s)) for s in shingles]
+    expected = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a - a % 6, a):
+            if (shingles[a] & shingles[b]).total() >= 0.8 * (shingles[a] | shingles[b]).total():
+                low, high = sorted((expected[a], expected[b]))
+                expected = [low if x == high else x for x in expected]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = {r.doc_id: r.class_id for r in minhash.near_duplicate_classes(table, counted=counted).collect()}
+    assert 60 < len(set(expected)) < 200
+    assert found == dict(enumerate(expected))
+
+
 @pytest.mark.parametrize("together", [4096, 7])
 def test_common_elements(monkeypatch, together):
     monkeypatch.setattr(minhash, "COLUMNS_TOGETHER", together)
