@@ -7,13 +7,9 @@
 * Quantiles use ``percentile_approx`` (a Greenwald-Khanna summary); with
   ``accuracy`` A the rank error is at most n / A and the answer is always one
   of the input values.
-* Heavy hitters take two passes. A seeded sample proposes candidates: items
-  whose share of the sample is at least ``candidate_share`` (there are at most
-  ``1 / candidate_share`` of them). A full pass then counts every candidate
-  exactly, folding all other items into one bucket that also yields the
-  total, so each task sends at most ``1 / candidate_share + 1`` rows to the
-  shuffle whatever the vocabulary size. Only the candidate proposal is
-  sampled; the reported counts cover every row.
+* Heavy hitters come from one ``approx_top_k`` sketch over every row. It keeps a
+  bounded number of items with their counts, so what each task sends to the
+  shuffle doesn't grow with the vocabulary.
 """
 
 from __future__ import annotations

@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 # Session settings the jobs are tuned for. AQE re-plans joins and coalesces
 # shuffle partitions at run time and splits skewed join partitions; the session
 # time zone only affects display, since day boundaries are computed in UTC.
-# Streaming state (seen line ids, open hourly windows) lives in RocksDB, off the
+# Streaming state (running totals, open hourly windows) lives in RocksDB, off the
 # JVM heap, and is checkpointed with the query.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
