@@ -71,6 +71,17 @@ def test_recommendations_find_hidden_memberships(spark):
     assert sum(hidden[user] in [r.item for r in found] for user, found in by_user.items()) > 0.9 * 400
 
 
+def test_members_of_the_same_single_item_share_its_walks(spark):
+    """An item's onward ways are drawn once for all its members, not once for each."""
+    rnd = random.Random(7)
+    pairs = [(0, user) for user in range(300)] + [(item, user) for user in range(200) for item in rnd.sample(range(1, 60), 5)]
+    found = recommend_by_walks(spark.createDataFrame(pairs, "item int, member int"), "item", "member", n=5)
+    by_user = {user: [] for user in range(200, 300)}
+    for r in found.where("member >= 200").orderBy("rank").collect():
+        by_user[r.member].append((r.item, r.visits))
+    assert len(by_user[200]) == 5 and all(items == by_user[200] for items in by_user.values())
+
+
 def test_recommendations_of_audience_lines_are_new_to_the_user(spark):
     folder = scale_dir("odd")
     found = article_recommendations(spark, folder)
