@@ -45,7 +45,7 @@ from linetally.operators.recommend import recommend_by_walks
 from linetally.operators.running import with_number, with_running
 from linetally.operators.similarity import similar_sets
 from linetally.operators.sketches import approx_distinct, approx_distinct_by, approx_quantiles_by, frequent_items
-from linetally.operators.tokenize import tokenize_with_position, tokenize_words, word_count, word_file_frequency
+from linetally.operators.tokenize import tokenize_with_position, tokenize_words, word_count, word_file_frequency, word_positions
 
 __all__ = [
     "approx_distinct",
@@ -95,5 +95,6 @@ __all__ = [
     "with_running",
     "word_count",
     "word_file_frequency",
+    "word_positions",
     "write_counts",
 ]

@@ -16,9 +16,12 @@ from linetally.operators.running import with_running
 LINE_ID = ("source_file", "byte_offset")
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``(source_file, byte_offset)``: re-delivered copies are dropped."""
-    return lines.dropDuplicates(list(LINE_ID))
+def distinct_lines(lines: DataFrame, *derived: str) -> DataFrame:
+    """One row per ``(source_file, byte_offset)``: re-delivered copies are dropped.
+
+    ``derived`` names columns made from these two. Lines already partitioned by them are not shuffled again.
+    """
+    return lines.dropDuplicates([*LINE_ID, *derived])
 
 
 def line_replays(lines: DataFrame) -> DataFrame:

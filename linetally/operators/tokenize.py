@@ -12,7 +12,7 @@ sends one row per task, not one row per occurrence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linetally.functions import SPACE, fields
@@ -29,6 +29,24 @@ def tokenize_with_position(lines: DataFrame, line: str = "line", keep: tuple[str
     return exploded.select(*keep, (F.col("_pos") + 1).cast("long").alias("token_pos"), "word")
 
 
+def word_positions(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ("source_file", "byte_offset")) -> DataFrame:
+    """One row per different token of each line: ``(word, *keep, positions)``, its 1-based positions ascending.
+
+    A line's tokens are sorted and cut into runs of the same word within its row, so nothing is shuffled
+    or sorted across lines, and a very long line costs little more than its share.
+    """
+    tokens = F.transform(fields(line, SPACE), lambda word, i: F.struct(word.alias("word"), (i + 1).cast("long").alias("pos")))
+    placed = lines.select(*keep, F.sort_array(tokens).alias("_t")).where(F.size("_t") > 0)
+    begins = F.filter(F.sequence(F.lit(0), F.size("_t") - 1), lambda i: ~F.get("_t", i - 1)["word"].eqNullSafe(F.get("_t", i)["word"]))
+    cut = placed.select(*keep, "_t", begins.alias("_begins"))
+
+    def run(begin: Column, i: Column) -> Column:
+        end = F.coalesce(F.get("_begins", i + 1), F.size("_t"))
+        return F.struct(F.get("_t", begin)["word"].alias("word"), F.slice("_t", begin + 1, end - begin)["pos"].alias("positions"))
+
+    return cut.select(*keep, F.explode(F.transform("_begins", run)).alias("_run")).select("_run.word", *keep, "_run.positions")
+
+
 def word_count(lines: DataFrame, line: str = "line", by: tuple[str, ...] = ()) -> DataFrame:
     """Occurrences of each token, optionally per ``by`` group: ``(*by, word, n)``."""
     tokens = tokenize_words(lines, line, keep=by)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.functions import SPACE, fields, utc_day
+from linetally.functions import SPACE, field_count, fields, utc_day
 from linetally.operators import (
     approx_distinct,
     distinct_lines,
@@ -27,7 +27,9 @@ from linetally.operators import (
     with_position,
     word_count,
     word_file_frequency,
+    word_positions,
 )
+from linetally.operators.lines import LINE_ID
 from linetally.plans.common import TEXT_LINES, TOKENS_SQL, table
 from linetally.session import materialize, work_dir
 from linetally.sinks import check_output_path, sink_overwrite, tab_line
@@ -116,16 +118,25 @@ def collocations(lines: DataFrame) -> DataFrame:
     return counts.join(firsts, "first").join(seconds, "second").select("first", "second", "n", "first_n", "second_n", lift.alias("lift"))
 
 
+WORDS_PER_INDEX_FILE = 1_000_000
+
+
 def save_search_index(lines: DataFrame, output: str) -> None:
     """Save ``(word, source_file, byte_offset, positions)``: where each word stands in each line that has it.
 
     Files are sorted by word, so a search reads only the parts that can hold its words.
     Lines delivered more than once are indexed once.
+
+    The number of tasks follows the number of words, so each sorts its part in memory however
+    large the corpus is. Stretches of a file stay together until words are sorted: their
+    rows repeat the file's name, which compresses well.
     """
     check_output_path(lines, output)
-    tokens = tokenize_with_position(distinct_lines(lines))
-    entries = tokens.groupBy("word", "source_file", "byte_offset").agg(F.sort_array(F.collect_list("token_pos")).alias("positions"))
-    entries.repartitionByRange("word", "source_file", "byte_offset").sortWithinPartitions("word", "source_file", "byte_offset").write.mode("overwrite").parquet(output)
+    words = lines.agg(F.sum(field_count("line", SPACE))).first()[0] or 0
+    parts = words // WORDS_PER_INDEX_FILE + 1
+    stretches = lines.select(*LINE_ID, "line", F.shiftright("byte_offset", 20).alias("stretch")).repartition(parts, "source_file", "stretch")
+    entries = word_positions(distinct_lines(stretches, "stretch"))
+    entries.repartitionByRange(parts, "word", "source_file", "byte_offset").sortWithinPartitions("word", "source_file", "byte_offset").write.mode("overwrite").parquet(output)
 
 
 def lines_with_all_words(spark: SparkSession, index: str, words: list[str]) -> DataFrame:
