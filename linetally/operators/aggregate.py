unusual_costs: read and parse the records once, shuffle most accounts once

Symptom: unusual_costs shuffled about fifteen times the size of its table and parsed each line three times.
Evidence: Copies of lines were removed and the costs parsed anew for the quartiles, for the size of each account and for the last join. Running aggregates sent every row through a range sort and then through a second shuffle by group, although only a few groups are too large for one task.
Fix: Lines are parsed before copies are removed, and the records are saved once for both uses. with_running shuffles rows once by group and range-sorts only groups with more than a partition's share of the rows; it also gives totals of whole groups, so exact quantiles need no join for the sizes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1059 -> 531 s, shuffle 3.06 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.22 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 436 -> 403 MB; at 6 GB of input CPU 4970 -> 2158 s, shuffle 19.54 -> 13.40 GB, spill 0.11 -> 0.11 GB, read 2.68 -> 1.34 GB, longest task 23 -> 39 s, peak JVM execution memory of a task 1108 -> 1108 MB; with hot keys, at 1 GB of input CPU 1055 -> 588 s, shuffle 3.06 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.22 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 436 -> 403 MB.

@@ -57,9 +57,7 @@ def exact_quantiles(df: DataFrame, key: str, value: str, percents: Mapping[str,
     so no task holds all values of a key. NaN sorts last; -0.0 counts as 0.0.
     """
     counted = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_copies"))
-    reached = with_running(counted, [key], [value], including={"_upto": (F.sum, "_copies")})
-    sizes = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("n"))
-    placed = reached.join(sizes, F.col(key).eqNullSafe(F.col("_key")))
+    placed = with_running(counted, [key], [value], including={"_upto": (F.sum, "_copies")}, whole={"n": (F.sum, "_copies")})
     at = {name: F.when(F.col("_upto") * 100 >= F.col("n") * percent, F.col(value)) for name, percent in percents.items()}
     return placed.groupBy(key, "n").agg(*[F.min(found).alias(name) for name, found in at.items()])
 

@@ -149,10 +149,10 @@ def outlying_costs(records: DataFrame, spread: float = 1.5) -> DataFrame:
     beyond them. Infinite costs lie outside any range but have no part in it;
     NaN is left out, and so are accounts without finite costs.
     """
-    numbers = records.where(~F.isnan("cost"))
+    numbers = materialize(records.where(~F.isnan("cost")))
     quartiles = exact_quantiles(numbers.where(F.abs("cost") < float("inf")), "account", "cost", {"q1": 25, "q3": 75})
     reach = F.lit(spread) * (F.col("q3") - F.col("q1"))
-    usual = quartiles.select("account", (F.col("q1") - reach).alias("low"), (F.col("q3") + reach).alias("high"))
+    usual = materialize(quartiles.select("account", (F.col("q1") - reach).alias("low"), (F.col("q3") + reach).alias("high")))
     return numbers.join(usual, "account").where((F.col("cost") < F.col("low")) | (F.col("cost") > F.col("high"))).select(*records.columns, "low", "high")
 
 
@@ -266,7 +266,7 @@ def cost_quantiles_files(spark: SparkSession, path: str) -> DataFrame:
 
 def unusual_costs(spark: SparkSession, folder: str) -> DataFrame:
     """``(source_file, byte_offset, account, cost, low, high)``: records unusually low or high for their account, every line once."""
-    return outlying_costs(valid_costs(distinct_lines(_lines(spark, folder)), keep=("source_file", "byte_offset")))
+    return outlying_costs(distinct_lines(_records(spark, folder, keep=("source_file", "byte_offset"))))
 
 
 QUANTILES = (0.5, 0.9, 0.99)

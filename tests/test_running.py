@@ -1,6 +1,8 @@
 """Running aggregates and what is built on them, against plain Python on made-up rows with one group of a third of them."""
 
+import collections
 import datetime as dt
+import itertools
 import math
 import random
 
@@ -8,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linetally.operators import file_coverage, kv_get_as_of, kv_value_history, similar_sets, with_number, with_running
+from linetally.plans import costs
 from linetally.plans.articles import audience_changes
 
 UTC = dt.timezone.utc
@@ -29,18 +32,69 @@ def test_running_aggregates_of_groups_split_over_tasks(many_partitions):
     rnd, spark = random.Random(1), many_partitions
     rows = [("hot" if i % 3 == 0 else rnd.choice(["a", "b", None]), i, float(rnd.randint(-9, 9))) for i in range(3000)]
     df = spark.createDataFrame(rows, "g string, i int, x double").repartition(5)
-    result = with_running(df, ["g"], ["i"], including={"total": (F.sum, "x"), "place": (F.sum, F.lit(1))}, before={"high": (F.max, "x"), "low": (F.min, "x")})
-    assert result.columns == ["g", "i", "x", "total", "place", "high", "low"]
+    result = with_running(df, ["g"], ["i"], including={"total": (F.sum, "x"), "place": (F.sum, F.lit(1))}, before={"high": (F.max, "x"), "low": (F.min, "x")}, whole={"rows": (F.sum, F.lit(1))})
+    assert result.columns == ["g", "i", "x", "total", "place", "high", "low", "rows"]
     found = {r.i: r for r in result.collect()}
+    sizes = collections.Counter(g for g, *_ in rows)
     seen = {}
     for g, i, x in rows:
         before = seen.setdefault(g, [])
         assert (found[i].high, found[i].low) == ((max(before), min(before)) if before else (None, None))
         before.append(x)
-        assert (found[i].total, found[i].place) == (sum(before), len(before))
+        assert (found[i].total, found[i].place, found[i].rows) == (sum(before), len(before), sizes[g])
     assert result.where("g = 'hot'").select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_groups_that_fit_in_a_task_are_shuffled_once(many_partitions):
+    rows = many_partitions.range(900).withColumn("g", F.col("id") % 90)
+    result = with_running(rows, ["g"], ["id"], including={"place": (F.sum, F.lit(1))})
+    assert result._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert [r.place for r in result.where("g = 7").orderBy("id").collect()] == list(range(1, 11))
+
+
+@pytest.fixture()
+def cost_folder(many_partitions, scratch):
+    """Made-up cost lines: an account with half of them, one with a single cost, copies, and lines that are no records."""
+    rnd = random.Random(5)
+    texts = [f"{rnd.choice(['hot', 'a', 'b', ''])}\t{rnd.choice([0.0, 1.5, 2.0, 2.5, 3.0, 90.0])}" if i % 2 else f"hot\t{rnd.randint(1, 9)}" for i in range(600)]
+    texts += ["once\t5", "a\tInfinity", "b\t-Infinity", "b\tNaN", "endless\tInfinity", "a\t-70\tnote", "a", "a\tfive", "", "\t\t", None]
+    rows = [(f"f{i % 3}", i, text, moment(i % 7)) for i, text in enumerate(texts)]
+    rows += rows[::4] + rows[600:]
+    many_partitions.createDataFrame(rows, "source_file string, byte_offset bigint, line string, file_time timestamp").repartition(3).write.parquet(f"{scratch}/cost_lines.parquet")
+    records = {}
+    for file, offset, text, time in sorted(set(rows), key=lambda r: (r[3], r[0], r[1])):
+        account, cost, *_ = [*(text or "").split("\t"), "", ""]
+        if cost not in ("", "five"):
+            records.setdefault(account, []).append((file, offset, float(cost)))
+    return scratch, records
+
+
+def test_unusual_costs_take_every_line_once(many_partitions, cost_folder):
+    folder, records = cost_folder
+    expected = {}
+    for account, costs_of in records.items():
+        usual = sorted(c for *_, c in costs_of if math.isfinite(c))
+        if usual:
+            q1, q3 = usual[math.ceil(len(usual) / 4) - 1], usual[math.ceil(len(usual) * 3 / 4) - 1]
+            low, high = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+            expected |= {(file, offset): (account, c, low, high) for file, offset, c in costs_of if c < low or c > high}
+    result = costs.unusual_costs(many_partitions, folder)
+    assert "parquet" not in result._jdf.queryExecution().executedPlan().toString().lower()  # the table is not read again
+    found = result.collect()
+    assert len(found) == len(expected) > 10 and {(r.source_file, r.byte_offset): tuple(r)[2:] for r in found} == expected
+
+
+def test_account_statements_take_every_line_once(many_partitions, cost_folder):
+    folder, records = cost_folder
+    found = collections.defaultdict(list)
+    for r in costs.account_running_totals(many_partitions, folder).orderBy("account", "entry").collect():
+        found[r.account].append((r.source_file, r.byte_offset, str(r.cost), r.entry, str(r.total)))
+    for account, costs_of in records.items():
+        totals = itertools.accumulate(c for *_, c in costs_of)
+        assert found.pop(account) == [(file, offset, str(c), i, str(total)) for i, ((file, offset, c), total) in enumerate(zip(costs_of, totals, strict=True), 1)]
+    assert not found
+
+
 def test_running_sums_carry_what_is_not_a_number(many_partitions):
     rows = [("g", i, math.inf if i == 40 else -math.inf if i == 60 else 1.0) for i in range(90)]
     df = many_partitions.createDataFrame(rows, "g string, i int, x double")
