account_running_totals: parse lines once, before copies are removed

Symptom: account_running_totals shuffled ten times the size of its table and parsed every cost twice.
Evidence: Costs were parsed after the shuffle that removes copies, so the range sort of all records parsed them once to sample and once to sort. All rows were then shuffled a third time, by group.
Fix: Lines are parsed where they are read, and the parsed records are shuffled to remove copies. The range sort of all rows went with the change to with_running just before this one; only accounts with more than a partition's share of the records are still sorted that way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 638 -> 390 s, shuffle 2.38 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 470 -> 369 MB; at 6 GB of input CPU 2504 -> 1871 s, shuffle 15.48 -> 10.64 GB, spill 0.06 -> 0.00 GB, read 1.34 -> 1.34 GB, longest task 17 -> 26 s, peak JVM execution memory of a task 705 -> 738 MB; with hot keys, at 1 GB of input CPU 551 -> 466 s, shuffle 2.38 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 470 -> 369 MB.

@@ -250,7 +250,7 @@ def cluster_costs_by_account(spark: SparkSession, folder: str, num_files: int =
 
 def account_running_totals(spark: SparkSession, folder: str) -> DataFrame:
     """``(account, entry, source_file, byte_offset, file_time, cost, total)``: a statement for each account, every line once."""
-    records = valid_costs(distinct_lines(_lines(spark, folder)), keep=("source_file", "byte_offset", "file_time"))
+    records = distinct_lines(_records(spark, folder, keep=("source_file", "byte_offset", "file_time")))
     return account_statement(records).select("account", "entry", "source_file", "byte_offset", "file_time", "cost", "total")
 
 
