@@ -5,6 +5,7 @@ from linetally.operators.aggregate import (
     exact_quantiles,
     expand_counts,
     group_sorted_values,
+    join_totals,
     sum_by_key,
     value_summary,
 )
@@ -66,6 +67,7 @@ __all__ = [
     "frequent_items",
     "greedy_cover",
     "group_sorted_values",
+    "join_totals",
     "kv_get",
     "kv_get_as_of",
     "kv_put",

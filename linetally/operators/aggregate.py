@@ -62,6 +62,26 @@ def exact_quantiles(df: DataFrame, key: str, value: str, percents: Mapping[str,
     return placed.groupBy(key, "n").agg(*[F.min(found).alias(name) for name, found in at.items()])
 
 
+# A key is common if it has more than this part of everything, so there are always fewer common keys.
+COMMON_KEYS = 100_000
+
+
+def join_totals(df: DataFrame, totals: Mapping[str, tuple[str, DataFrame]], everything: int | None, common_keys: int = COMMON_KEYS) -> DataFrame:
+    """``df`` with the total of each row's keys; rows with a key that has none are dropped.
+
+    ``totals`` maps a key column to the name of its total and a table of both with one row
+    per key, and ``everything`` is the sum of the totals. The few keys that make up much of
+    it are broadcast, which takes fewer than ``common_keys`` rows at any data size; only rows
+    of other keys are shuffled, so a common key never gathers in one task either.
+    """
+    for key, (total, per_key) in totals.items():
+        df = df.join(F.broadcast(per_key.where(F.col(total) * common_keys > F.lit(everything))), key, "left")
+    for key, (total, per_key) in totals.items():
+        others = df.where(F.col(total).isNull()).drop(total)
+        df = df.where(F.col(total).isNotNull()).unionByName(others.join(per_key, key))
+    return df
+
+
 # Largest number of rows one generated array may hold when expanding counts.
 EXPAND_CHUNK = 10_000
 

@@ -20,6 +20,7 @@ from linetally.operators import (
     approx_distinct,
     distinct_lines,
     frequent_items,
+    join_totals,
     line_replays,
     tokenize_with_position,
     tokenize_words,
@@ -110,12 +111,15 @@ def collocations(lines: DataFrame) -> DataFrame:
     pairs = words.where(F.size("words") > 1).select(
         F.explode(F.arrays_zip(F.slice("words", 1, F.size("words") - 1).alias("first"), F.slice("words", 2, F.size("words") - 1).alias("second"))).alias("pair")
     )
-    counts = materialize(pairs.groupBy("pair.first", "pair.second").agg(F.count("*").alias("n")))
+    # Words hold no space, so a pair is counted as its text: one column is shuffled instead of two.
+    texts = pairs.select(F.concat_ws(SPACE, "pair.first", "pair.second").alias("text")).groupBy("text").agg(F.count("*").alias("n"))
+    counts = materialize(texts.select(F.substring_index("text", SPACE, 1).alias("first"), F.substring_index("text", SPACE, -1).alias("second"), "n"))
     total = counts.agg(F.sum("n")).first()[0]
     firsts = counts.groupBy("first").agg(F.sum("n").alias("first_n"))
     seconds = counts.groupBy("second").agg(F.sum("n").alias("second_n"))
     lift = F.col("n") * F.lit(total).cast("double") / (F.col("first_n").cast("double") * F.col("second_n"))
-    return counts.join(firsts, "first").join(seconds, "second").select("first", "second", "n", "first_n", "second_n", lift.alias("lift"))
+    known = join_totals(counts, {"first": ("first_n", firsts), "second": ("second_n", seconds)}, total)
+    return known.select("first", "second", "n", "first_n", "second_n", lift.alias("lift"))
 
 
 WORDS_PER_INDEX_FILE = 1_000_000
